@@ -58,38 +58,45 @@ def left_join_suffixed(spark: SparkSession, source_dir: str) -> DataFrame:
 def species_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Species report written as ``species_report.csv``; returns the counts."""
     folder = run_dir(spark, "species_counts")
-    return report_plans.write_species_report(wide_table(spark, source_dir), f"{folder}/reports")
+    counts = reports.species_counts_from_sources(read_sources(spark, source_dir))
+    return report_plans.write_count_report(counts, "species", f"{folder}/reports")
 
 
 def taxon_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.taxon_counts(wide_table(spark, source_dir), "species", TAXON_REPORT_MIN_COUNT)
+    return reports.taxon_counts_from_sources(read_sources(spark, source_dir), "species",
+                                             TAXON_REPORT_MIN_COUNT)
 
 
 def genus_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.genus_counts(wide_table(spark, source_dir))
+    return reports.genus_counts_from_sources(read_sources(spark, source_dir))
 
 
 def sample_counts_per_species(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sample_counts_per_species(wide_table(spark, source_dir))
+    return reports.sample_counts_per_species_from_sources(read_sources(spark, source_dir))
 
 
 def approx_samples_per_species(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_samples_per_species(wide_table(spark, source_dir))
+    return reports.approx_samples_per_species_from_sources(read_sources(spark, source_dir))
 
 
 def approx_genome_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_genome_length_quantiles(wide_table(spark, source_dir))
+    return reports.genome_length_medians_from_sources(read_sources(spark, source_dir))
 
 
 def taxon_counts_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Taxon report over a warehouse holding ``atb_tables`` and the given tables."""
-    warehouse, folder = new_warehouse(spark, "taxon_counts_all_tables")
-    warehouse.replace(warehouse_plans.WIDE_TABLE, wide_table(spark, source_dir))
+    """Taxon report over ``atb_tables`` and the eight given tables, as one TSV.
+
+    The counts of ``atb_tables`` come from the source tables without building
+    the wide table; the other tables are counted directly.
+    """
+    folder = run_dir(spark, "taxon_counts_all_tables")
+    sources = read_sources(spark, source_dir)
     given = ("assembly", "assembly_stats", "checkm2", "run", "sylph",
              "genome_files", "genomes", "genome_requests")
-    extra = {name: read_table(spark, source_dir, name) for name in given}
-    return report_plans.report_taxa_counts(warehouse, f"{folder}/species_counts.tsv",
-                                           extra_tables=extra)
+    tables = {name: read_table(spark, source_dir, name) for name in given}
+    wide = {warehouse_plans.WIDE_TABLE: reports.taxon_counts_from_sources(sources, "species")}
+    return report_plans.write_taxa_report(tables, f"{folder}/species_counts.tsv",
+                                          precounted=wide)
 
 
 def curated_species_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,22 +44,25 @@ _RIGHT_SALT = "__right_salt"
 _MATCHED = "__matched"
 
 
-def _renamed_columns(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     suffixes: tuple[str, str]) -> tuple[list[str], list[str], list[str]]:
-    """Output names for the left columns and the right non-key columns."""
+def plan_column_names(left_columns: Sequence[str], right_columns: Sequence[str],
+                      left_key: str, right_key: str, suffixes: tuple[str, str]
+                      ) -> tuple[list[str], list[str], list[str]]:
+    """Output names of a suffixed join: (new left names, right non-key columns,
+    their new names). Clashes are found ignoring case; a name that would still
+    appear twice raises."""
     left_suffix, right_suffix = suffixes
-    right_cols = [c for c in right.columns if c != right_key]
-    left_lower = {c.lower() for c in left.columns if c != left_key}
+    right_cols = [c for c in right_columns if c != right_key]
+    left_lower = {c.lower() for c in left_columns if c != left_key}
     clashes = {c.lower() for c in right_cols} & left_lower
     if clashes and not (left_suffix or right_suffix):
         raise ValueError(f"columns {sorted(clashes)} clash and no suffix was given")
-    new_left = [c + left_suffix if c.lower() in clashes else c for c in left.columns]
+    new_left = [c + left_suffix if c.lower() in clashes else c for c in left_columns]
     new_right = [c + right_suffix if c.lower() in clashes else c for c in right_cols]
-    seen: dict[str, str] = {}
+    seen: set[str] = set()
     for name in new_left + new_right:
         if name.lower() in seen:
             raise ValueError(f"column {name!r} would appear twice after the join")
-        seen[name.lower()] = name
+        seen.add(name.lower())
     return new_left, right_cols, new_right
 
 
@@ -80,7 +83,8 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: str = KEY,
     """
     left_key = require_column(left, on)
     right_key = require_column(right, on)
-    new_left, right_cols, new_right = _renamed_columns(left, right, left_key, right_key, suffixes)
+    new_left, right_cols, new_right = plan_column_names(left.columns, right.columns,
+                                                        left_key, right_key, suffixes)
     out_key = new_left[left.columns.index(left_key)]
 
     lhs = left.select([col(c).alias(n) for c, n in zip(left.columns, new_left)])
@@ -139,24 +143,43 @@ def hot_keys_by_table(tables: Mapping[str, DataFrame], on: str = KEY,
 WIDE_RIGHT_TABLES = ("assembly_stats", "checkm2", "run", "sylph")
 
 
+def wide_suffixes(position: int, name: str) -> tuple[str, str]:
+    """Suffixes of the join of the ``position``-th right table, named ``name``."""
+    return ("_x", "_y") if position == 0 else ("", f"_{name}")
+
+
 def sample_wide_table(sources: Mapping[str, DataFrame], on: str = KEY,
                       hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
                       salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """The wide table: ``assembly`` left-joined to the other four source tables.
 
     ``sources`` maps table names to frames. Set ``hot_key_rows`` to None to skip
-    the search for hot keys (for instance on a micro-batch).
+    the search for hot keys.
     """
     rights = {name: sources[name] for name in WIDE_RIGHT_TABLES}
     hot = hot_keys_by_table(rights, on, hot_key_rows) if hot_key_rows else {}
     wide = sources["assembly"]
     for position, name in enumerate(WIDE_RIGHT_TABLES):
-        suffixes = ("_x", "_y") if position == 0 else ("", f"_{name}")
-        wide = left_join_suffixed(wide, rights[name], on, suffixes,
+        wide = left_join_suffixed(wide, rights[name], on, wide_suffixes(position, name),
                                   hot_keys=hot.get(name), salt_buckets=salt_buckets)
     return wide
 
 
+def wide_column_origins(sources: Mapping[str, DataFrame], on: str = KEY
+                        ) -> dict[str, tuple[str, str]]:
+    """For each wide-table column, the source table and column it comes from."""
+    left_key = require_column(sources["assembly"], on)
+    origins = [(c, "assembly", c) for c in sources["assembly"].columns]
+    for position, name in enumerate(WIDE_RIGHT_TABLES):
+        right = sources[name]
+        new_left, right_cols, new_right = plan_column_names(
+            [o[0] for o in origins], right.columns, left_key, require_column(right, on),
+            wide_suffixes(position, name))
+        origins = [(n, t, c) for n, (_, t, c) in zip(new_left, origins)] + \
+            [(n, name, c) for n, c in zip(new_right, right_cols)]
+    return {n: (t, c) for n, t, c in origins}
+
+
 # Reference SQL (DuckDB or Spark SQL) for the wide table over views named
 # after the five source tables.
 SAMPLE_WIDE_TABLE_SQL = """

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genomeframe.functions.columns import col, find_column, require_column
+from genomeframe.operators.fanout import (KEY_IS_NULL, KEY_VALUE, WEIGHT, wide_counts,
+                                          wide_value_weights)
+from genomeframe.operators.joins import wide_column_origins
 from genomeframe.sources.schemas import KEY
 
 SPECIES_COLUMN = "Species"
@@ -111,21 +114,28 @@ def approx_genome_length_quantiles(wide: DataFrame, accuracy: int = 10_000) -> D
 
 
 def taxon_counts_all_tables(tables: Mapping[str, DataFrame], taxon_level: str = "species",
-                            min_count: int = 1) -> DataFrame:
+                            min_count: int = 1,
+                            precounted: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Rows per taxon value in every table that has the taxon column.
 
     A table qualifies when one of its columns equals ``taxon_level`` ignoring
     case. The result is ``(table_name, taxon, count)`` with the value cast to
     string; groups below ``min_count`` are dropped, so a table with no
     qualifying group contributes nothing. All tables are counted in one
-    aggregate over the union of their single taxon column.
+    aggregate over the union of their single taxon column. ``precounted``
+    adds tables given as ``(taxon, count)`` frames.
     """
     parts = []
     for name, df in tables.items():
         found = find_column(df, taxon_level)
         if found is not None:
             parts.append(df.select(F.lit(name).alias("table_name"),
-                                   col(found).cast("string").alias("taxon")))
+                                   col(found).cast("string").alias("taxon"),
+                                   F.lit(1).cast("bigint").alias("rows")))
+    for name, counts in (precounted or {}).items():
+        parts.append(counts.select(F.lit(name).alias("table_name"),
+                                   F.col(counts.columns[0]).cast("string").alias("taxon"),
+                                   F.col("count").alias("rows")))
     if not parts:
         spark = next(iter(tables.values())).sparkSession if tables else None
         if spark is None:
@@ -134,12 +144,118 @@ def taxon_counts_all_tables(tables: Mapping[str, DataFrame], taxon_level: str =
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    counts = union.groupBy("table_name", "taxon").agg(F.count(F.lit(1)).alias("count"))
+    counts = union.groupBy("table_name", "taxon").agg(F.sum("rows").alias("count"))
     if min_count > 1:
         counts = counts.where(F.col("count") >= min_count)
     return counts
 
 
+# Reports straight from the five source tables. These give the same results as
+# the functions above applied to the wide table, but never build it: each table
+# is counted per key first and the per-key counts are multiplied.
+
+def find_wide_column(sources: Mapping[str, DataFrame], name: str) -> str | None:
+    """The wide-table column equal to ``name`` ignoring case, if any."""
+    wanted = name.lower()
+    for column in wide_column_origins(sources):
+        if column.lower() == wanted:
+            return column
+    return None
+
+
+def _species_column(sources: Mapping[str, DataFrame]) -> str:
+    found = find_wide_column(sources, SPECIES_COLUMN)
+    if found is None:
+        raise ValueError("the source tables have no species column")
+    return found
+
+
+def species_counts_from_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`species_counts` of the wide table of ``sources``."""
+    return wide_counts(sources, _species_column(sources), "species")
+
+
+def taxon_counts_from_sources(sources: Mapping[str, DataFrame], taxon_level: str = "species",
+                              min_count: int = 1) -> DataFrame:
+    """:func:`taxon_counts` of the wide table of ``sources``."""
+    found = find_wide_column(sources, taxon_level)
+    if found is None:
+        spark = sources["assembly"].sparkSession
+        return spark.createDataFrame([], f"{_ddl_name(taxon_level)} string, count bigint")
+    return wide_counts(sources, found, taxon_level, min_count)
+
+
+def genus_counts_from_sources(sources: Mapping[str, DataFrame], min_count: int = 1) -> DataFrame:
+    """:func:`genus_counts` of the wide table of ``sources``."""
+    weights = wide_value_weights(sources, {"species": _species_column(sources)})
+    counts = (weights.groupBy(F.substring_index(F.col("species"), " ", 1).alias("genus"))
+              .agg(F.sum(WEIGHT).alias("count")))
+    return counts.where(F.col("count") >= min_count) if min_count > 1 else counts
+
+
+def sample_counts_per_species_from_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`sample_counts_per_species` of the wide table of ``sources``.
+
+    Each (key, species) pair appears once among the weights, so the distinct
+    samples of a species are its pairs with a non-NULL key.
+    """
+    weights = wide_value_weights(sources, {"species": _species_column(sources)})
+    return weights.groupBy("species").agg(
+        F.count(F.when(~F.col(KEY_IS_NULL), True)).alias("samples"),
+        F.sum(WEIGHT).alias("rows"))
+
+
+def approx_samples_per_species_from_sources(sources: Mapping[str, DataFrame],
+                                            relative_sd: float = 0.02) -> DataFrame:
+    """:func:`approx_samples_per_species` of the wide table of ``sources``."""
+    weights = wide_value_weights(sources, {"species": _species_column(sources)})
+    sample = F.when(~F.col(KEY_IS_NULL), F.col(KEY_VALUE))
+    return weights.groupBy("species").agg(
+        F.approx_count_distinct(sample, relative_sd).alias("samples"))
+
+
+def genome_length_medians_from_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per species, known genome lengths counted over wide rows and their median.
+
+    The weighted median is taken from the distinct ``(species, length)`` pairs
+    with their wide-row counts, so fan-out counts without being built. The
+    weighted percentile interpolates between the two middle values; the
+    result is snapped to the largest length not above it, which has a middle
+    rank. ``(species, n_lengths, median_length)``.
+    """
+    weights = wide_value_weights(sources, {"species": _species_column(sources),
+                                           "length": require_column_wide(sources, "total_length")})
+    pairs = weights.groupBy("species", "length").agg(F.sum(WEIGHT).alias(WEIGHT))
+    known = pairs.where(F.col("length").isNotNull())
+    middle = known.groupBy("species").agg(
+        F.sum(WEIGHT).alias("n_lengths"),
+        F.percentile(F.col("length"), F.lit(0.5), F.col(WEIGHT)).alias("__middle"))
+    snapped = (known.join(middle.select("species", "__middle").withColumnRenamed("species", "__s"),
+                          F.col("species").eqNullSafe(F.col("__s")))
+               .where(F.col("length") <= F.col("__middle"))
+               .groupBy("species").agg(F.max("length").alias("median_length")))
+    groups = pairs.select("species").distinct()
+    joined = _null_safe_left(groups, [middle.drop("__middle"), snapped])
+    return joined.select("species", F.coalesce("n_lengths", F.lit(0).cast("bigint")).alias("n_lengths"),
+                         "median_length")
+
+
+def require_column_wide(sources: Mapping[str, DataFrame], name: str) -> str:
+    found = find_wide_column(sources, name)
+    if found is None:
+        raise ValueError(f"the wide table has no column {name!r}")
+    return found
+
+
+def _null_safe_left(left: DataFrame, rights: list[DataFrame], on: str = "species") -> DataFrame:
+    """Left-join frames keyed by ``on`` where NULL matches NULL."""
+    result = left
+    for right in rights:
+        renamed = right.withColumnRenamed(on, "__on")
+        result = result.join(renamed, F.col(on).eqNullSafe(F.col("__on")), "left").drop("__on")
+    return result
+
+
 # Reference SQL for the reports, over a view ``atb_tables`` holding the wide table.
 SPECIES_COUNTS_SQL = """
 SELECT Species AS species, COUNT(*) AS count FROM atb_tables GROUP BY Species

@@ -8,41 +8,53 @@ instead of changing the warehouse.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BinaryType, BooleanType, DoubleType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 KEY = "sample_accession"
 
-ASSEMBLY = StructType.fromDDL(
-    "sample_accession string, status string, assembler string, assembler_args string, "
-    "dataset string, assembled_at timestamp")
+_string, _long, _double = StringType(), LongType(), DoubleType()
+_timestamp, _binary, _boolean = TimestampType(), BinaryType(), BooleanType()
 
-ASSEMBLY_STATS = StructType.fromDDL(
-    "sample_accession string, total_length bigint, number_of_contigs bigint, n50 bigint, "
-    "status string")
 
-CHECKM2 = StructType.fromDDL(
-    "sample_accession string, completeness double, contamination double, status string, "
-    "checkm2_version string")
+def _schema(*fields) -> StructType:
+    return StructType([StructField(name, data_type, True) for name, data_type in fields])
 
-RUN = StructType.fromDDL(
-    "sample_accession string, run_accession string, instrument_platform string, "
-    "instrument_model string, read_count bigint, base_count bigint, first_public timestamp")
 
-SYLPH = StructType.fromDDL(
-    "sample_accession string, run_accession string, Species string, "
-    "taxonomic_abundance double, adjusted_ani double, eff_cov double")
+ASSEMBLY = _schema(
+    ("sample_accession", _string), ("status", _string), ("assembler", _string),
+    ("assembler_args", _string), ("dataset", _string), ("assembled_at", _timestamp))
 
-GENOME_FILES = StructType.fromDDL(
-    "path string, modification_time timestamp, length bigint, content binary")
+ASSEMBLY_STATS = _schema(
+    ("sample_accession", _string), ("total_length", _long), ("number_of_contigs", _long),
+    ("n50", _long), ("status", _string))
 
-GENOMES = StructType.fromDDL("sample_accession string, file_path string, md5 string")
+CHECKM2 = _schema(
+    ("sample_accession", _string), ("completeness", _double), ("contamination", _double),
+    ("status", _string), ("checkm2_version", _string))
 
-GENOME_REQUESTS = StructType.fromDDL(
-    "request_id bigint, batch_id bigint, sample_accession string, requested_at timestamp")
+RUN = _schema(
+    ("sample_accession", _string), ("run_accession", _string), ("instrument_platform", _string),
+    ("instrument_model", _string), ("read_count", _long), ("base_count", _long),
+    ("first_public", _timestamp))
 
-NF_STATS = StructType.fromDDL(
-    "sample_accession string, run_accession string, gc_content double, passed_qc boolean, "
-    "mlst_st string, mlst_alleles string")
+SYLPH = _schema(
+    ("sample_accession", _string), ("run_accession", _string), ("Species", _string),
+    ("taxonomic_abundance", _double), ("adjusted_ani", _double), ("eff_cov", _double))
+
+GENOME_FILES = _schema(
+    ("path", _string), ("modification_time", _timestamp), ("length", _long),
+    ("content", _binary))
+
+GENOMES = _schema(("sample_accession", _string), ("file_path", _string), ("md5", _string))
+
+GENOME_REQUESTS = _schema(
+    ("request_id", _long), ("batch_id", _long), ("sample_accession", _string),
+    ("requested_at", _timestamp))
+
+NF_STATS = _schema(
+    ("sample_accession", _string), ("run_accession", _string), ("gc_content", _double),
+    ("passed_qc", _boolean), ("mlst_st", _string), ("mlst_alleles", _string))
 
 # The source tables in the order the wide table joins them.
 SOURCE_TABLES = ("assembly", "assembly_stats", "checkm2", "run", "sylph")

@@ -85,9 +85,11 @@ def _checker(data_type: DataType):
 
 class SQLiteReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: StructType):
+        # Spark passes option names in lower case.
+        options = {key.lower(): value for key, value in options.items()}
         self.path = options["path"]
         self.table = options["table"]
-        self.partition_count = int(options.get("numPartitions", DEFAULT_PARTITIONS))
+        self.partition_count = int(options.get("numpartitions", DEFAULT_PARTITIONS))
         self.schema = schema
 
     def partitions(self) -> list[InputPartition]:

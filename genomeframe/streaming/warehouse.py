@@ -4,7 +4,8 @@
   arrival to the static source tables and appended to ``atb_tables``.
 * ``append_new_sample_runs``: each new (sample, run) pair of a run stream is
   emitted once and appended to ``nf_stats`` with empty QC columns.
-* ``maintain_species_counts``: a running count of wide rows per species.
+* ``maintain_species_counts``: a running count of wide rows per species,
+  kept without building the wide rows.
 
 Every query keeps its progress in a checkpoint folder. The file sink commits
 each micro-batch through its own log, so a restart after a stop neither loses
@@ -23,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from genomeframe.functions.columns import require_column
 from genomeframe.operators.curation import RUN_KEY, distinct_sample_runs
+from genomeframe.operators.fanout import KEY_COLUMNS, WEIGHT, key_columns, right_key_factors
 from genomeframe.operators.joins import sample_wide_table
-from genomeframe.operators.reports import species_counts
+from genomeframe.session import shared_dir
 from genomeframe.sources.schemas import KEY, NF_STATS
 
 # Session setting that keeps streaming state in RocksDB on local disk with
@@ -74,11 +77,21 @@ def maintain_species_counts(assembly: DataFrame, static_sources: Mapping[str, Da
                             available_now: bool = True) -> StreamingQuery:
     """Start a query keeping ``(species, count)`` of the wide rows current at ``output_path``.
 
-    Counts are aggregate state; after each micro-batch the complete table of
-    counts replaces the previous one, so replaying a batch after a restart
-    writes the same result and never double counts.
+    The static tables are reduced once, at start, to the number of wide rows
+    per species that one assembly row of each key yields; that table is
+    checkpointed to the shared folder. Each arriving assembly row then joins
+    one small table instead of four, and the running sums are aggregate state.
+    After each micro-batch the complete table of counts replaces the previous
+    one, so replaying a batch after a restart writes the same result.
     """
-    counts = species_counts(sample_wide_table({"assembly": assembly, **static_sources}))
+    sylph = static_sources["sylph"]
+    shared_dir(assembly.sparkSession)
+    factors = right_key_factors(static_sources, "sylph", require_column(sylph, "Species"),
+                                "species").checkpoint(eager=True)
+    rows = assembly.select(*key_columns(assembly))
+    counts = (rows.join(factors, KEY_COLUMNS, "left")
+              .groupBy("species")
+              .agg(F.sum(F.coalesce(F.col(WEIGHT), F.lit(1).cast("bigint"))).alias("count")))
 
     def replace_counts(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)
