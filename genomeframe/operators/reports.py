@@ -20,6 +20,7 @@ from genomeframe.functions.columns import col, find_column, require_column
 from genomeframe.operators.fanout import (KEY_IS_NULL, KEY_VALUE, WEIGHT, wide_counts,
                                           wide_value_weights)
 from genomeframe.operators.joins import wide_column_origins
+from genomeframe.session import shared_dir
 from genomeframe.sources.schemas import KEY
 
 SPECIES_COLUMN = "Species"
@@ -225,19 +226,18 @@ def genome_length_medians_from_sources(sources: Mapping[str, DataFrame]) -> Data
     """
     weights = wide_value_weights(sources, {"species": _species_column(sources),
                                            "length": require_column_wide(sources, "total_length")})
-    pairs = weights.groupBy("species", "length").agg(F.sum(WEIGHT).alias(WEIGHT))
-    known = pairs.where(F.col("length").isNotNull())
-    middle = known.groupBy("species").agg(
-        F.sum(WEIGHT).alias("n_lengths"),
+    shared_dir(weights.sparkSession)
+    pairs = (weights.groupBy("species", "length").agg(F.sum(WEIGHT).alias(WEIGHT))
+             .checkpoint(eager=True))
+    middle = pairs.groupBy("species").agg(
+        F.coalesce(F.sum(F.when(F.col("length").isNotNull(), F.col(WEIGHT))),
+                   F.lit(0).cast("bigint")).alias("n_lengths"),
         F.percentile(F.col("length"), F.lit(0.5), F.col(WEIGHT)).alias("__middle"))
-    snapped = (known.join(middle.select("species", "__middle").withColumnRenamed("species", "__s"),
-                          F.col("species").eqNullSafe(F.col("__s")))
-               .where(F.col("length") <= F.col("__middle"))
-               .groupBy("species").agg(F.max("length").alias("median_length")))
-    groups = pairs.select("species").distinct()
-    joined = _null_safe_left(groups, [middle.drop("__middle"), snapped])
-    return joined.select("species", F.coalesce("n_lengths", F.lit(0).cast("bigint")).alias("n_lengths"),
-                         "median_length")
+    below = (pairs.join(middle.select(F.col("species").alias("__s"), "__middle"),
+                        F.col("species").eqNullSafe(F.col("__s")))
+             .where(F.col("length") <= F.col("__middle"))
+             .groupBy("species").agg(F.max("length").alias("median_length")))
+    return _null_safe_left(middle.drop("__middle"), [below])
 
 
 def require_column_wide(sources: Mapping[str, DataFrame], name: str) -> str:

@@ -18,6 +18,7 @@ import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -94,20 +95,25 @@ def fetch_file(sample_id: str, url: str, target: str, timeout: float) -> int:
 
 
 def fetch_genomes(pending: DataFrame, status_path: str, root: str | None = None,
-                  partitions: int | None = None, timeout: float = 600.0) -> DataFrame:
+                  partitions: int | None = None, timeout: float = 600.0,
+                  downloads_per_task: int = 4) -> DataFrame:
     """Download every pending file and return one status row per copied file.
 
     ``pending`` has ``sample_accession``, ``url`` and ``local_path``; relative
     local paths are taken below ``root``. The downloads run once, while the
     status rows are written to ``status_path``; a failed download fails the job.
+    Each task keeps ``downloads_per_task`` downloads in flight, as they wait on
+    the network rather than the CPU.
     """
     spark = pending.sparkSession
     tasks = partitions or spark.sparkContext.defaultParallelism
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lengths = [fetch_file(sid, url, resolve(path, root), timeout)
-                       for sid, url, path in zip(batch[KEY], batch["url"], batch["local_path"])]
+            jobs = list(zip(batch[KEY], batch["url"], batch["local_path"]))
+            with ThreadPoolExecutor(max_workers=max(1, downloads_per_task)) as pool:
+                lengths = list(pool.map(
+                    lambda job: fetch_file(job[0], job[1], resolve(job[2], root), timeout), jobs))
             yield pd.DataFrame({KEY: batch[KEY], "local_path": batch["local_path"],
                                 "length": pd.Series(lengths, dtype="int64")})
 
