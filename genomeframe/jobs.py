@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genomeframe.functions.accessions import genome_local_path
-from genomeframe.operators import curation, joins, profiling, registry, reports
+from genomeframe.operators import curation, fanout, joins, profiling, registry, reports
 from genomeframe.plans import reports as report_plans
 from genomeframe.plans import warehouse as warehouse_plans
 from genomeframe.session import run_dir
@@ -192,6 +192,16 @@ def sample_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.sample_fan_out(read_sources(spark, source_dir))
 
 
+def wide_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows the wide table will have, from per-key counts, without building it."""
+    return fanout.wide_row_count(read_sources(spark, source_dir))
+
+
+def hot_join_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten keys with the most rows in each source table."""
+    return profiling.hot_join_keys(read_sources(spark, source_dir))
+
+
 # Genome registry
 
 def _genome_listing(spark: SparkSession, source_dir: str) -> DataFrame:

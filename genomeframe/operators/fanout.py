@@ -145,3 +145,20 @@ def right_key_factors(sources: Mapping[str, DataFrame], value_table: str, value_
     result = result.join(per_value, KEY_COLUMNS, "left")
     weight = factor * F.coalesce(F.col("__rows_value"), F.lit(1).cast("bigint"))
     return result.select(*KEY_COLUMNS, alias, weight.alias(WEIGHT))
+
+
+# Reference SQL for :func:`wide_row_count` over views of the five source tables.
+WIDE_ROW_COUNT_SQL = """
+WITH a AS (SELECT sample_accession k, COUNT(*) n FROM assembly GROUP BY 1),
+s AS (SELECT sample_accession k, COUNT(*) n FROM assembly_stats GROUP BY 1),
+c AS (SELECT sample_accession k, COUNT(*) n FROM checkm2 GROUP BY 1),
+r AS (SELECT sample_accession k, COUNT(*) n FROM run GROUP BY 1),
+y AS (SELECT sample_accession k, COUNT(*) n FROM sylph GROUP BY 1)
+SELECT COALESCE(SUM(a.n * GREATEST(1, COALESCE(s.n, 0)) * GREATEST(1, COALESCE(c.n, 0))
+                    * GREATEST(1, COALESCE(r.n, 0)) * GREATEST(1, COALESCE(y.n, 0))), 0) AS rows
+FROM a
+LEFT JOIN s ON a.k IS NOT DISTINCT FROM s.k
+LEFT JOIN c ON a.k IS NOT DISTINCT FROM c.k
+LEFT JOIN r ON a.k IS NOT DISTINCT FROM r.k
+LEFT JOIN y ON a.k IS NOT DISTINCT FROM y.k
+"""

@@ -156,3 +156,30 @@ SOURCE_KEY_PROFILE_SQL = " UNION ALL ".join(
        COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name})) AS duplicate_rows
 FROM {name}"""
     for name in SOURCE_TABLES)
+
+
+def hot_join_keys(sources: Mapping[str, DataFrame], top: int = 10, key: str = KEY) -> DataFrame:
+    """Per source table, the ``top`` keys holding the most rows.
+
+    ``(table_name, sample_accession, rows)``; ties are broken by key, NULL
+    first. Each table is counted per key, then Spark keeps the ``top`` largest
+    per task and merges those, so no task sees more than ``top`` rows per
+    partition.
+    """
+    parts = []
+    for name in [n for n in SOURCE_TABLES if n in sources]:
+        counts = rows_per_key(sources[name], "rows", key)
+        largest = counts.orderBy(F.desc("rows"), F.asc(_KEY_VALUE), F.desc(_KEY_IS_NULL)).limit(top)
+        parts.append(largest.select(F.lit(name).alias("table_name"), _original_key(key), "rows"))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+HOT_JOIN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT table_name, sample_accession, rows FROM (
+    SELECT '{name}' AS table_name, sample_accession, COUNT(*) AS rows,
+           ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, sample_accession ASC NULLS FIRST) AS rank
+    FROM {name} GROUP BY sample_accession) WHERE rank <= 10"""
+    for name in SOURCE_TABLES)

@@ -71,8 +71,8 @@ def duckdb_rows(folder: Path, sql: str, tables=None):
     return con.execute(sql).fetchall()
 
 
-# Small source tables with unmatched samples, duplicate runs, many-to-many
-# fan-out, NULL keys on both sides and two name clashes.
+# Small source tables, made up for the tests, with unmatched samples, duplicate
+# runs, many-to-many fan-out, NULL keys on both sides and two name clashes.
 SOURCES = {
     "assembly": ("sample_accession string, status string", [
         ("SAMN1", "ok"), ("SAMN2", "ok"), ("SAMN3", "ok"), ("SAMN4", "failed"),

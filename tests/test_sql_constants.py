@@ -23,6 +23,9 @@ CASES = {
     "source_key_profile": (jobs.source_key_profile, profiling.SOURCE_KEY_PROFILE_SQL),
     "orphan_source_rows": (jobs.orphan_source_rows, profiling.ORPHAN_SOURCE_ROWS_SQL),
     "sample_fan_out": (jobs.sample_fan_out, profiling.SAMPLE_FAN_OUT_SQL),
+    "wide_row_count": (jobs.wide_row_count, joins.with_wide_table(
+        "SELECT COUNT(*) AS rows FROM atb_tables")),
+    "hot_join_keys": (jobs.hot_join_keys, profiling.HOT_JOIN_KEYS_SQL),
     "accession_check": (jobs.accession_check, registry.ACCESSION_CHECK_SQL),
     "assembly_manifest": (jobs.assembly_manifest,
                           registry.assembly_manifest_sql(jobs.ASSEMBLY_BASE_URL)),
