@@ -62,6 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if configured:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(configured)
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) leave
+            # checkpoint folders to their server.
+            pass
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(

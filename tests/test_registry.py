@@ -4,7 +4,6 @@ import sqlite3
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import multiset
 from genomeframe.operators import registry
@@ -186,5 +185,6 @@ def test_sqlite_empty_and_without_rowid(spark, scratch):
 
 def test_sqlite_type_mismatch_fails(spark, scratch):
     path = sqlite_file(scratch, ["CREATE TABLE t (n INTEGER)", "INSERT INTO t VALUES (1), ('x')"])
-    with pytest.raises(Exception, match="contradicts"):
+    with pytest.raises(Exception, match="contradicts") as failure:
         read_sqlite(spark, path, "t").collect()
+    assert SQLiteTypeError.__name__ in str(failure.value)

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators import reports

@@ -1,7 +1,5 @@
 """Streams over two input files with a stop in between equal the batch results."""
 
-import uuid
-
 from conftest import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs
 from genomeframe.operators.reports import species_counts_from_sources
