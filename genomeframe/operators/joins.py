@@ -150,18 +150,21 @@ def wide_suffixes(position: int, name: str) -> tuple[str, str]:
 
 def sample_wide_table(sources: Mapping[str, DataFrame], on: str = KEY,
                       hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-                      salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                      salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                      hot_keys: Mapping[str, Sequence[object]] | None = None) -> DataFrame:
     """The wide table: ``assembly`` left-joined to the other four source tables.
 
-    ``sources`` maps table names to frames. Set ``hot_key_rows`` to None to skip
-    the search for hot keys.
+    ``sources`` maps table names to frames. Hot keys of the right tables are
+    searched for unless ``hot_keys`` gives them (per table) or ``hot_key_rows``
+    is None.
     """
     rights = {name: sources[name] for name in WIDE_RIGHT_TABLES}
-    hot = hot_keys_by_table(rights, on, hot_key_rows) if hot_key_rows else {}
+    if hot_keys is None:
+        hot_keys = hot_keys_by_table(rights, on, hot_key_rows) if hot_key_rows else {}
     wide = sources["assembly"]
     for position, name in enumerate(WIDE_RIGHT_TABLES):
         wide = left_join_suffixed(wide, rights[name], on, wide_suffixes(position, name),
-                                  hot_keys=hot.get(name), salt_buckets=salt_buckets)
+                                  hot_keys=hot_keys.get(name), salt_buckets=salt_buckets)
     return wide
 
 

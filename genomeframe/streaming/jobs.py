@@ -22,14 +22,14 @@ def _static_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
 
 
 def stream_sample_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Streams ``assembly`` into ``atb_tables``; returns the appended table."""
+    """Streams ``assembly`` into ``atb_tables``; returns the appended rows."""
     _, folder = new_warehouse(spark, "stream_sample_wide_table")
     output = f"{folder}/atb_tables"
-    query = streams.append_wide_rows(stream_table(spark, source_dir, "assembly"),
-                                     _static_sources(spark, source_dir), output,
-                                     f"{folder}/checkpoint")
+    assembly = stream_table(spark, source_dir, "assembly")
+    static = _static_sources(spark, source_dir)
+    query = streams.append_wide_rows(assembly, static, output, f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(output)
+    return streams.read_appended(spark, output, streams.wide_schema(assembly, static))
 
 
 def stream_distinct_sample_runs(spark: SparkSession, source_dir: str) -> DataFrame:

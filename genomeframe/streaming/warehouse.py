@@ -7,10 +7,11 @@
 * ``maintain_species_counts``: a running count of wide rows per species,
   kept without building the wide rows.
 
-Every query keeps its progress in a checkpoint folder. The file sink commits
-each micro-batch through its own log, so a restart after a stop neither loses
-nor repeats rows; aggregate and de-duplication state lives in the state store
-and is restored from the checkpoint. No watermark is used: the data carries
+Every query keeps its progress in a checkpoint folder. Sinks are exactly
+once: the file sink commits each micro-batch through its own log, and the
+per-batch writers replace the output of a replayed batch, so a restart after a
+stop neither loses nor repeats rows; aggregate and de-duplication state lives
+in the state store and is restored from the checkpoint. No watermark is used: the data carries
 no event time that bounds lateness, and no row may be dropped for arriving
 late, so de-duplication state grows with the number of distinct pairs. Use
 the RocksDB state store provider for large state (see ``STATE_STORE_CONF``).
@@ -23,11 +24,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from genomeframe.functions.columns import require_column
 from genomeframe.operators.curation import RUN_KEY, distinct_sample_runs
 from genomeframe.operators.fanout import KEY_COLUMNS, WEIGHT, key_columns, right_key_factors
-from genomeframe.operators.joins import sample_wide_table
+from genomeframe.operators.joins import (DEFAULT_HOT_KEY_ROWS, WIDE_RIGHT_TABLES,
+                                         hot_keys_by_table, sample_wide_table)
 from genomeframe.session import shared_dir
 from genomeframe.sources.schemas import KEY, NF_STATS
 
@@ -44,20 +47,58 @@ def _start(writer, available_now: bool, path: str | None = None) -> StreamingQue
     return writer.start(path) if path else writer.start()
 
 
+def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows of ``df`` whose key (NULL matching NULL) is among ``keys``.
+
+    ``keys`` holds the key pair columns of :func:`key_columns`. It is the small
+    side of a semi-join, which Spark broadcasts when its measured size allows;
+    the large side is then filtered where it is read instead of shuffled.
+    """
+    pairs = key_columns(df, key)
+    tagged = df.select("*", *pairs)
+    return tagged.join(keys, KEY_COLUMNS, "left_semi").drop(*KEY_COLUMNS)
+
+
 def append_wide_rows(assembly: DataFrame, static_sources: Mapping[str, DataFrame],
-                     output_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start a query appending the wide rows of arriving assembly rows to ``output_path``.
+                     output_path: str, checkpoint: str, available_now: bool = True,
+                     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> StreamingQuery:
+    """Start a query appending the wide rows of arriving assembly rows below ``output_path``.
 
     ``static_sources`` holds ``assembly_stats``, ``checkm2``, ``run`` and
     ``sylph``. Matching, column names and fan-out are those of the batch wide
-    table; keys that are hot in a static table are found once at start and
-    salted in every micro-batch.
+    table. Each micro-batch first cuts the static tables down to the keys it
+    carries, so only matching static rows are shuffled; keys that are hot in a
+    static table are found once, at start, and salted in every micro-batch.
+
+    Micro-batch ``n`` is written to its own folder ``batch-<n>``, replaced when
+    the batch is replayed after a restart, so every row lands exactly once.
+    Read the result with :func:`read_appended`.
     """
-    wide = sample_wide_table({"assembly": assembly, **static_sources})
-    writer = (wide.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, output_path)
+    rights = {name: static_sources[name] for name in WIDE_RIGHT_TABLES}
+    hot = hot_keys_by_table(rights, KEY, hot_key_rows) if hot_key_rows else {}
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        keys = batch.select(*key_columns(batch)).distinct()
+        cut = {name: restrict_to_keys(df, keys) for name, df in rights.items()}
+        wide = sample_wide_table({"assembly": batch, **cut}, hot_keys=hot)
+        wide.write.mode("overwrite").parquet(f"{output_path}/batch-{batch_id:012d}")
+
+    writer = assembly.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
+
+
+def wide_schema(assembly: DataFrame, static_sources: Mapping[str, DataFrame]):
+    """Schema of the wide rows of ``assembly`` (resolved without running a job)."""
+    empty = assembly.sparkSession.createDataFrame([], assembly.schema)
+    return sample_wide_table({"assembly": empty, **static_sources}, hot_keys={}).schema
+
+
+def read_appended(spark, output_path: str, schema) -> DataFrame:
+    """Everything :func:`append_wide_rows` has written below ``output_path``."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(output_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def append_new_sample_runs(run: DataFrame, output_path: str, checkpoint: str,

@@ -2,6 +2,7 @@
 
 from conftest import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs
+from genomeframe.operators.joins import sample_wide_table
 from genomeframe.operators.reports import species_counts_from_sources
 from genomeframe.sources.schemas import SCHEMAS
 from genomeframe.streaming import warehouse as streams
@@ -25,7 +26,20 @@ def test_wide_rows_stream_survives_a_restart(spark, scratch):
     stream = spark.readStream.schema(ASSEMBLY_SCHEMA).parquet(inbox)
     streams.append_wide_rows(stream, static, out, ckpt).awaitTermination()
     streams.append_wide_rows(stream, static, out, ckpt).awaitTermination()
-    assert multiset(spark.read.parquet(out).collect()) == multiset(brute_force_wide())
+    back = streams.read_appended(spark, out, streams.wide_schema(stream, static))
+    assert back.columns == sample_wide_table(sources).columns
+    assert multiset(back.collect()) == multiset(brute_force_wide())
+
+
+def test_wide_rows_stream_with_salted_keys(spark, scratch):
+    sources = make_sources(spark)
+    static = {n: sources[n] for n in ("assembly_stats", "checkm2", "run", "sylph")}
+    inbox, out, ckpt = str(scratch / "in"), str(scratch / "out"), str(scratch / "ckpt")
+    write_part(spark, SOURCES["assembly"][1], ASSEMBLY_SCHEMA, inbox)
+    stream = spark.readStream.schema(ASSEMBLY_SCHEMA).parquet(inbox)
+    streams.append_wide_rows(stream, static, out, ckpt, hot_key_rows=2).awaitTermination()
+    back = streams.read_appended(spark, out, streams.wide_schema(stream, static))
+    assert multiset(back.collect()) == multiset(brute_force_wide())
 
 
 def test_species_counts_stream_does_not_double_count(spark, scratch):
