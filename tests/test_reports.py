@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators import reports
@@ -161,3 +162,22 @@ def test_taxa_report_picks_tables_by_column_ignoring_case(spark, scratch):
     assert all(c >= 2 for c in got.values())
     [part] = (scratch / "taxa.tsv").glob("part-*.csv")
     assert part.read_text().splitlines()[0] == "table_name\ttaxon\tcount"
+
+
+def test_counts_sum_to_the_wide_row_count_on_odd_tables(spark, data_dir):
+    from conftest import duckdb_rows
+    from genomeframe.operators.fanout import WIDE_ROW_COUNT_SQL
+    from genomeframe.operators.profiling import sample_fan_out
+    from genomeframe.sources.tables import read_sources
+    folder = data_dir / "odd"
+    sources = read_sources(spark, str(folder))
+    rows = wide_row_count(sources).first()["rows"]
+    assert rows == duckdb_rows(folder, WIDE_ROW_COUNT_SQL)[0][0]
+    sums = [
+        reports.species_counts_from_sources(sources).agg(F.sum("count")).first()[0],
+        reports.genus_counts_from_sources(sources).agg(F.sum("count")).first()[0],
+        reports.sample_counts_per_species_from_sources(sources).agg(F.sum("rows")).first()[0],
+        reports.taxon_counts_from_sources(sources, "run_accession").agg(F.sum("count")).first()[0],
+        sample_fan_out(sources).agg(F.sum("wide_rows")).first()[0],
+    ]
+    assert sums == [rows] * len(sums)
