@@ -57,7 +57,7 @@ def empty_stats_scaffold(spark) -> DataFrame:
     return spark.createDataFrame([], NF_STATS)
 
 
-# Reference SQL over a view ``run``.
+# Equivalent SQL over a view ``run``.
 DISTINCT_SAMPLE_RUNS_SQL = """
 SELECT DISTINCT sample_accession, run_accession FROM run
 """

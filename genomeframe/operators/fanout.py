@@ -147,7 +147,7 @@ def right_key_factors(sources: Mapping[str, DataFrame], value_table: str, value_
     return result.select(*KEY_COLUMNS, alias, weight.alias(WEIGHT))
 
 
-# Reference SQL for :func:`wide_row_count` over views of the five source tables.
+# Equivalent SQL for :func:`wide_row_count` over views of the five source tables.
 WIDE_ROW_COUNT_SQL = """
 WITH a AS (SELECT sample_accession k, COUNT(*) n FROM assembly GROUP BY 1),
 s AS (SELECT sample_accession k, COUNT(*) n FROM assembly_stats GROUP BY 1),

@@ -183,7 +183,7 @@ def wide_column_origins(sources: Mapping[str, DataFrame], on: str = KEY
     return {n: (t, c) for n, t, c in origins}
 
 
-# Reference SQL (DuckDB or Spark SQL) for the wide table over views named
+# Equivalent SQL (DuckDB or Spark SQL) for the wide table over views named
 # after the five source tables.
 SAMPLE_WIDE_TABLE_SQL = """
 SELECT a.sample_accession, a.status AS status_x, a.assembler, a.assembler_args, a.dataset,
@@ -206,7 +206,7 @@ def with_wide_table(sql: str) -> str:
     return f"WITH atb_tables AS ({SAMPLE_WIDE_TABLE_SQL}) {sql}"
 
 
-# Reference SQL for ``left_join_suffixed(assembly, checkm2)``.
+# Equivalent SQL for ``left_join_suffixed(assembly, checkm2)``.
 LEFT_JOIN_SUFFIXED_SQL = """
 SELECT a.sample_accession, a.status AS status_x, a.assembler, a.assembler_args, a.dataset,
        a.assembled_at, c.completeness, c.contamination, c.status AS status_y, c.checkm2_version

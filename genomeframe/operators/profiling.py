@@ -116,7 +116,7 @@ def sample_fan_out(sources: Mapping[str, DataFrame], key: str = KEY) -> DataFram
     return result.withColumn("wide_rows", wide_rows)
 
 
-# Reference SQL over views of the five source tables.
+# Equivalent SQL over views of the five source tables.
 SAMPLE_FAN_OUT_SQL = """
 WITH a AS (SELECT sample_accession k, COUNT(*) n FROM assembly GROUP BY 1),
 s AS (SELECT sample_accession k, COUNT(*) n FROM assembly_stats GROUP BY 1),

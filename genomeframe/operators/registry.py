@@ -133,7 +133,7 @@ def orphan_genome_files(listing: DataFrame, registry: DataFrame) -> DataFrame:
         .select("file_name", KEY, "length")
 
 
-# Reference SQL over views ``genome_requests``, ``genome_files`` and ``genomes``.
+# Equivalent SQL over views ``genome_requests``, ``genome_files`` and ``genomes``.
 ACCESSION_CHECK_SQL = """
 SELECT request_id, sample_accession,
        COALESCE(lower(substr(sample_accession, 1, 3)) = 'sam', false) AS valid
@@ -166,7 +166,7 @@ WHERE sample_accession NOT IN (SELECT sample_accession FROM genomes)
 
 
 def assembly_manifest_sql(base_url: str, genome_dir: str = DEFAULT_GENOME_DIR) -> str:
-    """Reference SQL for :func:`assembly_manifest` over ``genome_requests``."""
+    """Equivalent SQL for :func:`assembly_manifest` over ``genome_requests``."""
     directory = genome_dir.rstrip("/") + "/"
     return f"""
 SELECT DISTINCT sample_accession, '{base_url}' || sample_accession || '.fa.gz' AS url,
@@ -177,7 +177,7 @@ WHERE COALESCE(lower(substr(sample_accession, 1, 3)) = 'sam', false)
 
 
 def pending_genomes_sql(base_url: str, genome_dir: str = DEFAULT_GENOME_DIR) -> str:
-    """Reference SQL for :func:`pending_genomes` over ``genome_requests`` and ``genome_files``."""
+    """Equivalent SQL for :func:`pending_genomes` over ``genome_requests`` and ``genome_files``."""
     return f"""
 WITH manifest AS ({assembly_manifest_sql(base_url, genome_dir)})
 SELECT * FROM manifest
@@ -187,7 +187,7 @@ WHERE sample_accession || '.fa.gz' NOT IN (
 
 
 def genome_upsert_sql(genome_dir: str = DEFAULT_GENOME_DIR) -> str:
-    """Reference SQL for the registry after upserting every non-NULL request."""
+    """Equivalent SQL for the registry after upserting every non-NULL request."""
     directory = genome_dir.rstrip("/") + "/"
     return f"""
 WITH m AS ({GENOME_MD5_SQL}),

@@ -256,7 +256,7 @@ def _null_safe_left(left: DataFrame, rights: list[DataFrame], on: str = "species
     return result
 
 
-# Reference SQL for the reports, over a view ``atb_tables`` holding the wide table.
+# Equivalent SQL for the reports, over a view ``atb_tables`` holding the wide table.
 SPECIES_COUNTS_SQL = """
 SELECT Species AS species, COUNT(*) AS count FROM atb_tables GROUP BY Species
 """

@@ -1,4 +1,4 @@
-"""Each operator with reference SQL agrees with it on the smallest tables."""
+"""Each operator with equivalent SQL agrees with it on the smallest tables."""
 
 import pytest
 
