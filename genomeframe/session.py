@@ -7,6 +7,7 @@ names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -24,6 +25,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+                min_partitions: int = 8) -> dict[str, str]:
+    """Partition settings for jobs reading ``input_bytes`` of source data.
+
+    Scans split files into ``partition_bytes`` pieces; the first shuffle gets
+    one partition per piece, and adaptive execution merges small ones back to
+    the same size and splits join partitions that grow past four times it.
+    Every task then holds a few hundred megabytes, which fits an executor
+    core's memory share with room to spare, whatever the total size.
+    """
+    partitions = max(min_partitions, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "genomeframe", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -73,3 +73,10 @@ def test_key_match_is_exact(spark):
     right = spark.createDataFrame([("SAMN1", 1)], "sample_accession string, v int")
     rows = left_join_suffixed(left, right).where(F.col("v").isNotNull()).collect()
     assert [r.sample_accession for r in rows] == ["SAMN1"]
+
+
+def test_sizing_grows_with_input():
+    from genomeframe.session import sizing_conf
+    small, large = sizing_conf(10 << 20), sizing_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
