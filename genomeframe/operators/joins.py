@@ -16,9 +16,10 @@ sort-merge join on ``(coalesce(key, ''), isnull(key))``. The chain keeps the
 left side partitioned by that key, so each further table costs one shuffle of
 its own rows only. A key that holds a large share of a right table would put
 all its matches into one task; such keys are found up front (one aggregate over
-the key columns) and their right rows are spread over salt buckets while the
-few left rows with that key are replicated to every bucket. Skew on the left
-side is split by adaptive execution (``spark.sql.adaptive.skewJoin``).
+the key columns), their right rows are collapsed to distinct rows with copy
+counts and spread over salt buckets by a hash of their content, and the few
+left rows with that key are replicated to every bucket. Skew on the left side
+is split by adaptive execution (``spark.sql.adaptive.skewJoin``).
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ _RIGHT_KEY = "__right_key"
 _LEFT_SALT = "__left_salt"
 _RIGHT_SALT = "__right_salt"
 _MATCHED = "__matched"
+_COPIES = "__copies"
+_CHUNK = "__chunk"
+_COPY = "__copy"
 
 
 def plan_column_names(left_columns: Sequence[str], right_columns: Sequence[str],
@@ -96,21 +100,46 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: str = KEY,
     if not hot_keys:
         return lhs.join(rhs, condition, "left").select(output)
 
-    # Hot keys: replicate their left rows to every bucket and deal their right
-    # rows round-robin over the buckets. A hot key has right rows, so an
-    # unmatched replica is an artefact of the split and is dropped.
+    return _salted_left_join(lhs, rhs, out_key, condition, output, hot_keys, salt_buckets)
+
+
+def _salted_left_join(lhs: DataFrame, rhs: DataFrame, out_key: str, condition, output,
+                      hot_keys: Sequence[object], buckets: int) -> DataFrame:
+    """The left join with the right rows of ``hot_keys`` spread over ``buckets``.
+
+    Right rows of hot keys are first collapsed into distinct rows with a copy
+    count (combined map-side), so a hot group of identical copies crosses the
+    network as one row. A row with many copies is cut into at most ``buckets``
+    chunks. Each chunk goes to the bucket given by a hash of its content and
+    chunk number, which a re-run task computes again identically. Left rows of
+    hot keys are replicated to every bucket; after the join the copies are
+    expanded again. A hot key has right rows, so a replica without a match is
+    an artefact of the split and is dropped. Rows of other keys join as usual.
+    """
     left_hot = in_keys(col(out_key), hot_keys)
     right_hot = in_keys(F.col(_RIGHT_KEY), hot_keys)
-    buckets = F.when(left_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    lhs = lhs.withColumn(_LEFT_SALT, F.explode(buckets))
-    rhs = (rhs.withColumn(_RIGHT_SALT,
-                          F.when(right_hot, F.pmod(F.monotonically_increasing_id(),
-                                                   F.lit(salt_buckets)))
-                          .otherwise(F.lit(0)).cast("int"))
-           .withColumn(_MATCHED, F.lit(True)))
-    joined = lhs.join(rhs, condition & (F.col(_LEFT_SALT) == F.col(_RIGHT_SALT)), "left")
-    return joined.where(~(left_hot & F.col(_MATCHED).isNull())).select(output)
+    right_columns = [col(c) for c in rhs.columns]
+
+    cold = rhs.where(~right_hot).select(*right_columns, F.lit(0).alias(_RIGHT_SALT),
+                                        F.lit(1).cast("bigint").alias(_COPIES))
+    distinct = rhs.where(right_hot).groupBy(*right_columns).agg(F.count(F.lit(1)).alias(_COPIES))
+    chunks = F.least(F.col(_COPIES), F.lit(buckets).cast("bigint"))
+    chunked = distinct.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1))
+                              .alias(_CHUNK))
+    per_chunk = (F.floor(F.col(_COPIES) / chunks)
+                 + F.when(F.col(_CHUNK) < F.pmod(F.col(_COPIES), chunks), 1).otherwise(0))
+    content = F.xxhash64(*right_columns)
+    hot = chunked.select(*right_columns,
+                         F.pmod(content + F.col(_CHUNK), F.lit(buckets)).cast("int").alias(_RIGHT_SALT),
+                         per_chunk.cast("bigint").alias(_COPIES))
+    right = cold.unionByName(hot).withColumn(_MATCHED, F.lit(True))
+
+    spread = F.when(left_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    left = lhs.withColumn(_LEFT_SALT, F.explode(spread))
+    joined = left.join(right, condition & (F.col(_LEFT_SALT) == F.col(_RIGHT_SALT)), "left")
+    kept = joined.where(~(left_hot & F.col(_MATCHED).isNull()))
+    copies = F.sequence(F.lit(1).cast("bigint"), F.coalesce(F.col(_COPIES), F.lit(1).cast("bigint")))
+    return kept.select(*output, F.explode(copies).alias(_COPY)).select(output)
 
 
 def hot_keys_by_table(tables: Mapping[str, DataFrame], on: str = KEY,

@@ -80,3 +80,15 @@ def test_sizing_grows_with_input():
     small, large = sizing_conf(10 << 20), sizing_conf(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_hot_group_of_copies_is_split_and_expanded(spark):
+    left = spark.createDataFrame([("K", 1), ("K", 2), (None, 3), ("J", 4)],
+                                 "sample_accession string, a int")
+    rows = [("K", "same")] * 10 + [("K", "other"), (None, "n"), (None, "n"), ("Z", "z")]
+    right = spark.createDataFrame(rows, "sample_accession string, b string")
+    joined = left_join_suffixed(left, right, hot_keys=["K", None], salt_buckets=3)
+    expected = [(lk, a, b) for lk, a in [("K", 1), ("K", 2), (None, 3), ("J", 4)]
+                for b in ([rb for rk, rb in rows if rk == lk] or [None])]
+    assert multiset(joined.collect()) == multiset(expected)
+    assert joined.count() == 2 * 11 + 2 + 1
