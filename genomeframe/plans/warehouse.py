@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from genomeframe.operators.curation import drop_species, empty_stats_scaffold, stats_scaffold
+from genomeframe.operators.fanout import wide_row_count
 from genomeframe.operators.joins import DEFAULT_HOT_KEY_ROWS, sample_wide_table
 from genomeframe.sinks.delimited import check_exportable, write_delimited
 from genomeframe.sinks.warehouse import Warehouse
@@ -38,16 +39,32 @@ class BuildResult:
     gzip_path: str
 
 
+class WideTableTooLarge(RuntimeError):
+    """The wide table would have more rows than the caller allows."""
+
+
 def build_warehouse(warehouse: Warehouse, sources: Mapping[str, DataFrame], csv_path: str,
                     gzip_path: str | None = None, replace_exports: bool = False,
-                    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> BuildResult:
+                    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                    max_rows: int | None = None) -> BuildResult:
     """Store the wide table and the run table, then export the wide table.
 
     ``sources`` maps the five source table names to frames read with their
     declared schemas. The gzip copy goes to ``gzip_path`` (default: the CSV
     path with ``.gz`` appended). Each table is replaced only after its new
     contents are completely written.
+
+    The number of wide rows is computed first from per-key counts and logged;
+    with ``max_rows`` set, a larger wide table raises
+    :class:`WideTableTooLarge` before anything is written.
     """
+    if max_rows is not None:
+        planned = wide_row_count(sources).first()["rows"]
+        log.info("%s will have %d rows", WIDE_TABLE, planned)
+        if planned > max_rows:
+            raise WideTableTooLarge(
+                f"{WIDE_TABLE} would have {planned} rows, more than the {max_rows} allowed; "
+                "see sample_fan_out for the keys that multiply")
     wide = sample_wide_table(sources, hot_key_rows=hot_key_rows)
     stored = warehouse.replace(WIDE_TABLE, wide)
     warehouse.replace(RUN_TABLE, sources["run"])

@@ -4,7 +4,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_sources, multiset
+from conftest import brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs, drop_species, stats_scaffold
 from genomeframe.plans import warehouse as plans
 from genomeframe.sinks.delimited import ExportRefused, read_delimited, write_delimited
@@ -113,3 +113,13 @@ def test_build_then_curate_twice_is_stable(spark, scratch):
     assert multiset(once) == multiset(twice)
     assert not any(r.Species in ("Salmonella diarizonae", "Sarcina perfringens") for r in once)
     assert warehouse.read("nf_stats").count() == 4
+
+
+def test_build_refuses_a_wide_table_over_the_limit(spark, scratch):
+    warehouse = fresh(spark, scratch)
+    with pytest.raises(plans.WideTableTooLarge):
+        plans.build_warehouse(warehouse, make_sources(spark), str(scratch / "atb.csv"), max_rows=5)
+    assert warehouse.tables() == []
+    result = plans.build_warehouse(warehouse, make_sources(spark), str(scratch / "atb.csv"),
+                                   max_rows=1000)
+    assert result.rows == len(brute_force_wide())
