@@ -1,5 +1,7 @@
 """Streams over two input files with a stop in between equal the batch results."""
 
+import uuid
+
 from conftest import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs
 from genomeframe.operators.joins import sample_wide_table
@@ -70,3 +72,29 @@ def test_new_pairs_are_emitted_once(spark, scratch):
     everything = spark.createDataFrame(base + later, schema)
     assert multiset(got) == multiset(distinct_sample_runs(everything).collect())
     assert len(got) == 4
+
+
+def test_registration_stream_across_a_restart_equals_one_registration(spark, scratch):
+    from genomeframe.plans.registry import ensure_registry, register_genomes
+    from genomeframe.sinks.warehouse import Warehouse
+    from genomeframe.streaming.registry import register_stream
+    from test_registry import make_store
+
+    local, base = make_store(scratch)
+    schema = "request_id bigint, sample_accession string"
+    parts = [[(1, "SAMN1"), (2, "SAMN2"), (3, "ERR1")],
+             [(4, "SAMN3"), (5, "SAMN2"), (4, "SAMN3"), (6, None)]]
+    streamed = Warehouse(spark, f"stream_{uuid.uuid4().hex[:8]}", str(scratch / "wh1"))
+    ensure_registry(streamed)
+    inbox = str(scratch / "requests")
+    for part in parts:
+        write_part(spark, part, schema, inbox)
+        stream = spark.readStream.schema(schema).parquet(inbox)
+        register_stream(stream, streamed, base, str(scratch / "runs"), str(scratch / "ckpt"),
+                        root=str(scratch)).awaitTermination()
+    once = Warehouse(spark, f"once_{uuid.uuid4().hex[:8]}", str(scratch / "wh2"))
+    everything = spark.createDataFrame(parts[0] + parts[1], schema)
+    expected = register_genomes(once, everything, base, str(scratch / "run"),
+                                root=str(scratch)).registry.collect()
+    assert multiset(streamed.read("genomes").collect()) == multiset(expected)
+    assert len(expected) == 3
