@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from genomeframe.functions.columns import require_column
-from genomeframe.operators.curation import RUN_KEY, distinct_sample_runs
+from genomeframe.functions.columns import col, require_column
+from genomeframe.operators.curation import RUN_KEY
 from genomeframe.operators.fanout import KEY_COLUMNS, WEIGHT, key_columns, right_key_factors
 from genomeframe.operators.joins import (DEFAULT_HOT_KEY_ROWS, WIDE_RIGHT_TABLES,
                                          hot_keys_by_table, sample_wide_table)
@@ -104,7 +104,8 @@ def read_appended(spark, output_path: str, schema) -> DataFrame:
 def append_new_sample_runs(run: DataFrame, output_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Start a query appending each new (sample, run) pair once, with NULL QC columns."""
-    pairs = distinct_sample_runs(run).dropDuplicates([KEY, RUN_KEY])
+    pairs = run.select(col(require_column(run, KEY)).alias(KEY),
+                       col(require_column(run, RUN_KEY)).alias(RUN_KEY)).dropDuplicates()
     extra = [F.lit(None).cast(f.dataType).alias(f.name)
              for f in NF_STATS.fields if f.name not in (KEY, RUN_KEY)]
     rows = pairs.select(KEY, RUN_KEY, *extra)
