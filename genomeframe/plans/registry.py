@@ -26,6 +26,8 @@ from genomeframe.sources.schemas import GENOMES, KEY
 log = logging.getLogger(__name__)
 
 REGISTRY_TABLE = "genomes"
+# Column of the registration log ordering registrations of one key.
+SEQUENCE = "sequence"
 
 
 @dataclass(frozen=True)
@@ -65,13 +67,20 @@ def split_requests(requests: DataFrame, quarantine_path: str | None, strict: boo
 def register_genomes(warehouse: Warehouse, requests: DataFrame, base_url: str, work_dir: str,
                      genome_dir: str = DEFAULT_GENOME_DIR, root: str | None = None,
                      strict: bool = False, listing: DataFrame | None = None,
-                     table: str = REGISTRY_TABLE) -> Registration:
+                     table: str = REGISTRY_TABLE, log_sequence: int | None = None
+                     ) -> Registration:
     """Register every accepted requested id with the MD5 of its stored file.
 
     ``genome_dir`` is the folder written into the registry's paths; relative
     paths are taken below ``root``. ``work_dir`` receives the quarantine of
     rejected ids and the status tables of this run. ``listing`` describes the
     genome folder before the run (default: a live listing of it).
+
+    By default the registry table is replaced with the upserted rows. With
+    ``log_sequence`` the new rows are appended to the registration log
+    instead, tagged with that sequence number, which costs only the size of
+    this run; :func:`current_registry` reads the result and
+    :func:`compact_registry` folds the log into the table.
     """
     spark = requests.sparkSession
     accepted, rejected = split_requests(requests, f"{work_dir}/quarantine", strict)
@@ -86,6 +95,34 @@ def register_genomes(warehouse: Warehouse, requests: DataFrame, base_url: str, w
     batch = sums.select(KEY, F.col("local_path").alias("file_path"), "md5")
 
     registry = ensure_registry(warehouse, table)
-    updated = warehouse.replace(table, upsert_registry(registry, batch))
-    log.info("registered genomes; registry now in %s.%s", warehouse.database, table)
+    if log_sequence is not None:
+        warehouse.append(log_table(table), batch.withColumn(SEQUENCE, F.lit(log_sequence)
+                                                            .cast("bigint")))
+        updated = current_registry(warehouse, table)
+    else:
+        updated = warehouse.replace(table, upsert_registry(registry, batch))
+    log.info("registered genomes in %s.%s", warehouse.database, table)
     return Registration(updated, fetched, rejected)
+
+
+def log_table(table: str = REGISTRY_TABLE) -> str:
+    """Name of the registration log kept beside registry ``table``."""
+    return f"{table}_log"
+
+
+def current_registry(warehouse: Warehouse, table: str = REGISTRY_TABLE) -> DataFrame:
+    """The registry with its log applied: for each key in the log, its row
+    with the highest sequence replaces the table's row whole."""
+    registry = ensure_registry(warehouse, table)
+    if not warehouse.exists(log_table(table)):
+        return registry
+    return upsert_registry(registry, warehouse.read(log_table(table)), SEQUENCE)
+
+
+def compact_registry(warehouse: Warehouse, table: str = REGISTRY_TABLE) -> DataFrame:
+    """Fold the registration log into the registry table and drop the log."""
+    if not warehouse.exists(log_table(table)):
+        return ensure_registry(warehouse, table)
+    compacted = warehouse.replace(table, current_registry(warehouse, table))
+    warehouse.drop(log_table(table))
+    return compacted

@@ -79,6 +79,10 @@ class Warehouse:
         """Add the rows of ``df`` to table ``name``, creating it when absent."""
         df.write.format("parquet").mode("append").saveAsTable(self.qualified(name))
 
+    def drop(self, name: str) -> None:
+        """Remove table ``name`` and, for a table it stores, its files."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
     def shape(self, name: str) -> tuple[int, int]:
         """Rows and columns of a stored table."""
         table = self.read(name)

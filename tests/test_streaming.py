@@ -75,7 +75,8 @@ def test_new_pairs_are_emitted_once(spark, scratch):
 
 
 def test_registration_stream_across_a_restart_equals_one_registration(spark, scratch):
-    from genomeframe.plans.registry import ensure_registry, register_genomes
+    from genomeframe.plans.registry import (compact_registry, current_registry,
+                                            ensure_registry, register_genomes)
     from genomeframe.sinks.warehouse import Warehouse
     from genomeframe.streaming.registry import register_stream
     from test_registry import make_store
@@ -96,5 +97,6 @@ def test_registration_stream_across_a_restart_equals_one_registration(spark, scr
     everything = spark.createDataFrame(parts[0] + parts[1], schema)
     expected = register_genomes(once, everything, base, str(scratch / "run"),
                                 root=str(scratch)).registry.collect()
-    assert multiset(streamed.read("genomes").collect()) == multiset(expected)
-    assert len(expected) == 3
+    assert multiset(current_registry(streamed).collect()) == multiset(expected)
+    assert multiset(compact_registry(streamed).collect()) == multiset(expected)
+    assert not streamed.exists("genomes_log") and len(expected) == 3
