@@ -65,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--table", required=True)
     export.add_argument("--output", default="export.csv")
     export.add_argument("--gzip", action="store_true", help="gzip-compress the export")
+    export.add_argument("--single-file", action="store_true",
+                        help="write one file through one task (small tables only)")
 
     report = commands.add_parser("report", help="counts per taxon of every table, as TSV")
     report.add_argument("--taxon-level", default="species", help="column to count, any case")
@@ -104,7 +106,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> DataFrame | None:
         return warehouse_plans.curate_warehouse(warehouse, args.rebuild_table, args.species)
     if args.command == "export":
         warehouse_plans.export_table(warehouse, args.table, args.output,
-                                     compression="gzip" if args.gzip else None)
+                                     compression="gzip" if args.gzip else None,
+                                     single_file=args.single_file)
         return None
     if args.command == "report":
         return report_plans.report_taxa_counts(warehouse, args.output, args.taxon_level,

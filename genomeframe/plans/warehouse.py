@@ -103,11 +103,14 @@ def curate_warehouse(warehouse: Warehouse, rebuild_table: bool = False,
 
 
 def export_table(warehouse: Warehouse, table: str | None, output: str,
-                 compression: str | None = None, replace: bool = False) -> str:
+                 compression: str | None = None, replace: bool = False,
+                 single_file: bool = False) -> str:
     """Export an allow-listed table (``atb_tables`` or ``nf_stats``) as headed CSV.
 
-    Other names are refused before anything is written.
+    Other names are refused before anything is written. The export is a
+    folder of headed part files written in parallel; ``single_file`` writes
+    one file through one task instead, for tables small enough for that.
     """
     name = check_exportable(table)
     return write_delimited(warehouse.read(name), output, compression=compression,
-                           replace=replace)
+                           replace=replace, single_file=single_file)

@@ -36,7 +36,9 @@ def test_build_curate_export_and_report(spark, scratch):
     assert warehouse.read("nf_stats").count() == 4
     curated = warehouse.read("atb_tables").collect()
     assert not any(r.Species in ("Salmonella diarizonae", "Sarcina perfringens") for r in curated)
-    main(base + ["export", "--table", "nf_stats", "--output", str(scratch / "nf.csv")])
+    main(base + ["export", "--table", "nf_stats", "--output", str(scratch / "nf.csv"),
+                 "--single-file"])
+    assert len(list((scratch / "nf.csv").glob("part-*"))) == 1
     back = read_delimited(spark, str(scratch / "nf.csv"), warehouse.read("nf_stats").schema)
     assert back.count() == 4
     with pytest.raises(ExportRefused):
