@@ -45,10 +45,12 @@ def wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
 # Joins
 
 def sample_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table of the five source tables."""
     return wide_table(spark, source_dir)
 
 
 def left_join_suffixed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``assembly`` left-joined to ``checkm2`` with suffixed clashing names."""
     return joins.left_join_suffixed(read_table(spark, source_dir, "assembly"),
                                     read_table(spark, source_dir, "checkm2"))
 
@@ -63,23 +65,28 @@ def species_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def taxon_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide-table rows per species, groups of at least ten rows."""
     return reports.taxon_counts_from_sources(read_sources(spark, source_dir), "species",
                                              TAXON_REPORT_MIN_COUNT)
 
 
 def genus_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide-table rows per genus, the first word of the species name."""
     return reports.genus_counts_from_sources(read_sources(spark, source_dir))
 
 
 def sample_counts_per_species(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct samples and rows of the wide table per species."""
     return reports.sample_counts_per_species_from_sources(read_sources(spark, source_dir))
 
 
 def approx_samples_per_species(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct samples of the wide table per species."""
     return reports.approx_samples_per_species_from_sources(read_sources(spark, source_dir))
 
 
 def approx_genome_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known genome lengths and their median per species, over wide rows."""
     return reports.genome_length_medians_from_sources(read_sources(spark, source_dir))
 
 
@@ -126,6 +133,7 @@ def curate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_sample_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (sample, run) pairs of the run table."""
     return curation.distinct_sample_runs(read_table(spark, source_dir, "run"))
 
 
@@ -181,14 +189,17 @@ def csv_gzip_export(spark: SparkSession, source_dir: str) -> DataFrame:
 # Profiling
 
 def source_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, key and duplicate counts of each source table."""
     return profiling.source_key_profile(read_sources(spark, source_dir))
 
 
 def orphan_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows whose sample is absent from ``assembly``, per table and key."""
     return profiling.orphan_source_rows(read_sources(spark, source_dir))
 
 
 def sample_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matching rows per table and wide rows per assembly key."""
     return profiling.sample_fan_out(read_sources(spark, source_dir))
 
 
@@ -205,6 +216,7 @@ def hot_join_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # Genome registry
 
 def _genome_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The genome store listing given as a table."""
     return read_table(spark, source_dir, "genome_files")
 
 
@@ -217,17 +229,20 @@ def accession_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assembly_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """URL and local path of every accepted requested id."""
     checked = registry.check_accessions(read_table(spark, source_dir, "genome_requests"))
     return registry.assembly_manifest(checked.where(F.col("valid")), ASSEMBLY_BASE_URL,
                                       GENOME_DIR)
 
 
 def pending_genomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted requested ids whose genome file is not stored yet."""
     return registry.pending_genomes(assembly_manifest(spark, source_dir),
                                     _genome_listing(spark, source_dir))
 
 
 def genome_md5(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MD5 of every stored genome file."""
     return registry.genome_md5(_genome_listing(spark, source_dir))
 
 
@@ -251,10 +266,12 @@ def genome_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def verify_genome_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each registry row checked against the MD5 of its stored file."""
     return registry.verify_checksums(read_table(spark, source_dir, "genomes"),
                                      registry.genome_md5(_genome_listing(spark, source_dir)))
 
 
 def orphan_genome_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored genome files without a registry row."""
     return registry.orphan_genome_files(_genome_listing(spark, source_dir),
                                         read_table(spark, source_dir, "genomes"))
