@@ -1,18 +1,28 @@
 """Warehouse tables: Parquet tables of one catalog database.
 
-A table is replaced by writing the new contents to a staging table first and
-swapping names only after that write has finished. A failed write therefore
-leaves the previous table readable, and a frame may read the very table it
-replaces. The swap (drop, then rename) assumes a single writer per table; it is
-not a transaction.
+Every version of a table is written to a folder of its own below the
+database's location, and the catalog table is then pointed at the finished
+folder. The swap is a catalog update, not a file move, so it costs the same
+for a kilobyte and for a hundred terabytes, also on object stores where a
+rename is a copy. A failed write leaves the previous version in place and
+readable, and a frame may read the very table it replaces. With an unchanged
+schema the swap is one ``ALTER TABLE ... SET LOCATION``; a new schema
+re-creates the table definition (two catalog calls, one writer per table).
+
+Tables are external, so dropping a table definition never deletes data. A
+previous version is deleted only when this ``Warehouse`` object wrote it
+itself in the same run (say a build followed by a curation); versions left by
+earlier runs stay on storage for their owner to remove.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from genomeframe.functions.columns import quoted
 
@@ -26,6 +36,14 @@ class TableNotFound(LookupError):
     """A warehouse table that was asked for does not exist."""
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 class Warehouse:
     """The warehouse: one catalog database whose tables are stored as Parquet."""
 
@@ -34,8 +52,10 @@ class Warehouse:
         self.database = database
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
-            statement += " LOCATION '" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            statement += f" LOCATION {_sql_string(location)}"
         spark.sql(statement)
+        self.location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        self._written: set[str] = set()
 
     def qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
@@ -46,7 +66,7 @@ class Warehouse:
     def tables(self) -> list[str]:
         """Names of the stored tables; temporary views are not warehouse tables."""
         return sorted(t.name for t in self.spark.catalog.listTables(self.database)
-                      if not t.isTemporary and "__staging_" not in t.name)
+                      if not t.isTemporary)
 
     def read(self, name: str, allow_missing: bool = False,
              missing_schema: str = MISSING_TABLE_SCHEMA) -> DataFrame:
@@ -62,26 +82,74 @@ class Warehouse:
             return self.spark.createDataFrame([], missing_schema)
         raise TableNotFound(f"table {self.database}.{name} does not exist")
 
+    def table_location(self, name: str) -> str | None:
+        """The folder a stored table reads from, or None when it is absent."""
+        if not self.exists(name):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        for row in rows:
+            if row[0] == "Location":
+                return row[1]
+        return None
+
+    def _new_version(self, name: str) -> str:
+        return f"{self.location}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def _remove_own(self, path: str | None) -> None:
+        """Delete a folder this object wrote in this run; leave anything else."""
+        if path is None or path not in self._written:
+            return
+        self._written.discard(path)
+        try:
+            jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            jvm_path.getFileSystem(conf).delete(jvm_path, True)
+        except Exception as error:
+            log.warning("could not remove superseded version %s: %s", path, error)
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as table ``name``, replacing any previous contents and schema."""
-        staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
+        target = self._new_version(name)
+        self._written.add(target)
         try:
-            df.write.format("parquet").saveAsTable(self.qualified(staging))
+            df.write.parquet(target)
         except Exception:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
+            self._remove_own(target)
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
-        log.info("replaced table %s.%s", self.database, name)
+        previous = self.table_location(name)
+        table = self.qualified(name)
+        if previous is not None and _columns(self.read(name).schema) == _columns(df.schema):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_string(target)}")
+        else:
+            if previous is not None:
+                self.spark.sql(f"DROP TABLE {table}")
+            self.spark.catalog.createTable(table, path=target, source="parquet",
+                                           schema=df.schema)
+        self._remove_own(self._normal(previous))
+        log.info("table %s.%s now reads %s", self.database, name, target)
         return self.read(name)
 
+    def _normal(self, location: str | None) -> str | None:
+        """``location`` as this object recorded it, if it wrote it."""
+        if location is None:
+            return None
+        for path in self._written:
+            if location.rstrip("/").endswith(path.split(":", 1)[-1].rstrip("/")):
+                return path
+        return None
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to table ``name``, creating it when absent."""
+        if not self.exists(name):
+            self.replace(name, df)
+            return
         df.write.format("parquet").mode("append").saveAsTable(self.qualified(name))
 
     def drop(self, name: str) -> None:
-        """Remove table ``name`` and, for a table it stores, its files."""
+        """Remove table ``name``; its files go too only if this object wrote them."""
+        previous = self._normal(self.table_location(name))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self._remove_own(previous)
 
     def shape(self, name: str) -> tuple[int, int]:
         """Rows and columns of a stored table."""

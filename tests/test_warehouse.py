@@ -123,3 +123,25 @@ def test_build_refuses_a_wide_table_over_the_limit(spark, scratch):
     result = plans.build_warehouse(warehouse, make_sources(spark), str(scratch / "atb.csv"),
                                    max_rows=1000)
     assert result.rows == len(brute_force_wide())
+
+
+def test_replace_points_the_table_at_a_new_version(spark, scratch):
+    from pathlib import Path
+    warehouse = fresh(spark, scratch)
+    schema = "sample_accession string, run_accession string"
+    warehouse.replace("run", spark.createDataFrame([("a", "r")], schema))
+    first = warehouse.table_location("run")
+    warehouse.replace("run", spark.createDataFrame([("b", "r"), ("c", "r")], schema))
+    second = warehouse.table_location("run")
+    assert first != second and warehouse.read("run").count() == 2
+    assert not Path(first.split(":", 1)[-1]).exists()
+
+    widened = warehouse.replace("run", spark.createDataFrame([("d", "r", 1)],
+                                                             schema + ", n int"))
+    assert widened.columns == ["sample_accession", "run_accession", "n"]
+
+    other = Warehouse(spark, warehouse.database)
+    kept = warehouse.table_location("run")
+    other.replace("run", spark.createDataFrame([("e", "r", 2)], schema + ", n int"))
+    assert Path(kept.split(":", 1)[-1]).exists()
+    assert [r.sample_accession for r in other.read("run").collect()] == ["e"]
