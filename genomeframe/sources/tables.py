@@ -41,9 +41,14 @@ def stream_path(path: str) -> str:
     return path
 
 
+# Files one micro-batch takes at most, so a backlog is worked off in bounded
+# batches rather than one batch of everything.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream of appended Parquet files."""
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """A table read as a stream of appended Parquet files, in bounded micro-batches."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

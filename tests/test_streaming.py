@@ -100,3 +100,19 @@ def test_registration_stream_across_a_restart_equals_one_registration(spark, scr
     assert multiset(current_registry(streamed).collect()) == multiset(expected)
     assert multiset(compact_registry(streamed).collect()) == multiset(expected)
     assert not streamed.exists("genomes_log") and len(expected) == 3
+
+
+def test_wide_rows_over_several_bounded_batches(spark, scratch):
+    sources = make_sources(spark)
+    static = {n: sources[n] for n in ("assembly_stats", "checkm2", "run", "sylph")}
+    rows = SOURCES["assembly"][1]
+    inbox, out, ckpt = str(scratch / "in"), str(scratch / "out"), str(scratch / "ckpt")
+    for part in (rows[:2], rows[2:4], rows[4:]):
+        write_part(spark, part, ASSEMBLY_SCHEMA, inbox)
+    stream = (spark.readStream.schema(ASSEMBLY_SCHEMA).option("maxFilesPerTrigger", 1)
+              .parquet(inbox))
+    query = streams.append_wide_rows(stream, static, out, ckpt)
+    query.awaitTermination()
+    assert len([p for p in (scratch / "out").iterdir() if p.name.startswith("batch-")]) == 3
+    back = streams.read_appended(spark, out, streams.wide_schema(stream, static))
+    assert multiset(back.collect()) == multiset(brute_force_wide())
