@@ -275,3 +275,10 @@ def orphan_genome_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored genome files without a registry row."""
     return registry.orphan_genome_files(_genome_listing(spark, source_dir),
                                         read_table(spark, source_dir, "genomes"))
+
+
+def request_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each requested id stands: rejected, pending, unregistered, registered or stale."""
+    return registry.request_status(read_table(spark, source_dir, "genome_requests"),
+                                   _genome_listing(spark, source_dir),
+                                   read_table(spark, source_dir, "genomes"))

@@ -133,6 +133,30 @@ def orphan_genome_files(listing: DataFrame, registry: DataFrame) -> DataFrame:
         .select("file_name", KEY, "length")
 
 
+def request_status(requests: DataFrame, listing: DataFrame, registry: DataFrame,
+                   column: str = KEY) -> DataFrame:
+    """Where each distinct requested id stands.
+
+    ``(sample_accession, status, file_md5, registered_md5)``: ``rejected`` when
+    the id is not a sample accession; else ``pending`` without a non-empty
+    stored file; else ``unregistered`` without a registry row; else
+    ``registered`` when the registered checksum equals the file's MD5 and
+    ``stale`` when it does not. Repeated requests collapse map-side before any
+    join, and every join side holds one row per id.
+    """
+    ids = requests.select(col(column).alias(KEY)).distinct()
+    files = genome_md5(listing).select(KEY, F.col("md5").alias("file_md5"))
+    rows = registry.select(KEY, F.col("md5").alias("registered_md5"),
+                           F.lit(True).alias("__registered"))
+    joined = ids.join(files, KEY, "left").join(rows, KEY, "left")
+    status = (F.when(~is_sample_accession(F.col(KEY)), "rejected")
+              .when(F.col("file_md5").isNull(), "pending")
+              .when(F.col("__registered").isNull(), "unregistered")
+              .when(F.col("registered_md5") == F.col("file_md5"), "registered")
+              .otherwise("stale"))
+    return joined.select(KEY, status.alias("status"), "file_md5", "registered_md5")
+
+
 # Equivalent SQL over views ``genome_requests``, ``genome_files`` and ``genomes``.
 ACCESSION_CHECK_SQL = """
 SELECT request_id, sample_accession,
@@ -165,6 +189,22 @@ WHERE sample_accession NOT IN (SELECT sample_accession FROM genomes)
 """
 
 
+REQUEST_STATUS_SQL = f"""
+WITH m AS ({GENOME_MD5_SQL}),
+ids AS (SELECT DISTINCT sample_accession FROM genome_requests)
+SELECT i.sample_accession,
+       CASE WHEN NOT COALESCE(lower(substr(i.sample_accession, 1, 3)) = 'sam', false) THEN 'rejected'
+            WHEN m.md5 IS NULL THEN 'pending'
+            WHEN g.sample_accession IS NULL THEN 'unregistered'
+            WHEN g.md5 = m.md5 THEN 'registered'
+            ELSE 'stale' END AS status,
+       m.md5 AS file_md5, g.md5 AS registered_md5
+FROM ids i
+LEFT JOIN m ON i.sample_accession = m.sample_accession
+LEFT JOIN genomes g ON i.sample_accession = g.sample_accession
+"""
+
+
 def assembly_manifest_sql(base_url: str, genome_dir: str = DEFAULT_GENOME_DIR) -> str:
     """Equivalent SQL for :func:`assembly_manifest` over ``genome_requests``."""
     directory = genome_dir.rstrip("/") + "/"

@@ -188,3 +188,20 @@ def test_sqlite_type_mismatch_fails(spark, scratch):
     with pytest.raises(Exception, match="contradicts") as failure:
         read_sqlite(spark, path, "t").collect()
     assert SQLiteTypeError.__name__ in str(failure.value)
+
+
+def test_request_status(spark):
+    stored = {"SAMN1.fa.gz": b"one", "SAMN5.fa.gz": b"five", "SAMN6.fa.gz": b"six",
+              "SAMN7.fa.gz": b"", "SAMN8.fa.gz.part": b"x"}
+    files = listing(spark, stored)
+    regs = spark.createDataFrame(
+        [("SAMN1", "p", hashlib.md5(b"one").hexdigest()), ("SAMN5", "p", "old")],
+        "sample_accession string, file_path string, md5 string")
+    requests = spark.createDataFrame(
+        [("SAMN1",), ("SAMN1",), ("SAMN5",), ("SAMN2",), ("ERR1",), (None,), ("SAMN7",),
+         ("SAMN6",), ("SAMN8",)], "sample_accession string")
+    got = {r.sample_accession: r.status
+           for r in registry.request_status(requests, files, regs).collect()}
+    assert got == {"SAMN1": "registered", "SAMN5": "stale", "SAMN2": "pending",
+                   "ERR1": "rejected", None: "rejected", "SAMN7": "pending",
+                   "SAMN6": "unregistered", "SAMN8": "pending"}

@@ -34,6 +34,7 @@ CASES = {
     "genome_upsert": (jobs.genome_upsert, registry.genome_upsert_sql()),
     "verify_genome_checksums": (jobs.verify_genome_checksums, registry.VERIFY_GENOME_CHECKSUMS_SQL),
     "orphan_genome_files": (jobs.orphan_genome_files, registry.ORPHAN_GENOME_FILES_SQL),
+    "request_status": (jobs.request_status, registry.REQUEST_STATUS_SQL),
 }
 
 
