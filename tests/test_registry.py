@@ -205,3 +205,29 @@ def test_request_status(spark):
     assert got == {"SAMN1": "registered", "SAMN5": "stale", "SAMN2": "pending",
                    "ERR1": "rejected", None: "rejected", "SAMN7": "pending",
                    "SAMN6": "unregistered", "SAMN8": "pending"}
+
+
+def test_accession_check_agrees_with_the_plain_rule(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up ids: random text around the 'sam' prefix, with odd letters and spacing.
+    prefix = st.sampled_from(["sam", "SAM", "SaM", "sAm", " sam", "\tSAM", "ＳＡＭ", "sa", "",
+                              "İsam", "ſam", "SRR", "ERR"])
+    tail = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
+    ids = st.lists(st.one_of(st.none(), st.builds(lambda p, t: p + t, prefix, tail)),
+                   min_size=1, max_size=60)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(ids)
+    def agree(values):
+        frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)],
+                                      "request_id bigint, sample_accession string")
+        got = {r.request_id: r.valid for r in registry.check_accessions(frame).collect()}
+        for i, value in enumerate(values):
+            expected = value is not None and value.lower().startswith("sam")
+            assert got[i] == expected, repr(value)
+            if value is not None and len(value) > 3:
+                assert got[i] == (value[:3].lower() == "sam"), repr(value)
+
+    agree()
