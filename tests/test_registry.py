@@ -231,3 +231,32 @@ def test_accession_check_agrees_with_the_plain_rule(spark):
                 assert got[i] == (value[:3].lower() == "sam"), repr(value)
 
     agree()
+
+
+def test_upsert_agrees_with_a_dictionary_model(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.sampled_from(["SAMN1", "SAMN2", "SAMN3", "samn1", "SAMN1 "])
+    values = st.one_of(st.none(), st.sampled_from(["a", "b", "c", ""]))
+    registries = st.dictionaries(keys, st.tuples(values, values), max_size=5)
+    batches = st.lists(st.tuples(keys, values, values), max_size=8)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(registries, batches, st.randoms())
+    def agree(old, batch, rng):
+        order = list(range(len(batch)))
+        rng.shuffle(order)
+        rows = [(k, p, m, seq) for (k, p, m), seq in zip(batch, order)]
+        schema = "sample_accession string, file_path string, md5 string"
+        registry_frame = spark.createDataFrame([(k, p, m) for k, (p, m) in old.items()], schema)
+        batch_frame = spark.createDataFrame(rows, schema + ", seq bigint")
+        expected = dict(old)
+        for key, path, md5, _ in sorted(rows, key=lambda r: r[3]):
+            expected[key] = (path, md5)
+        once = registry.upsert_registry(registry_frame, batch_frame, "seq").collect()
+        assert multiset(once) == multiset([(k, p, m) for k, (p, m) in expected.items()])
+        twice = registry.upsert_registry(spark.createDataFrame(once, schema), batch_frame, "seq")
+        assert multiset(twice.collect()) == multiset(once)
+
+    agree()
