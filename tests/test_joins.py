@@ -92,3 +92,28 @@ def test_hot_group_of_copies_is_split_and_expanded(spark):
                 for b in ([rb for rk, rb in rows if rk == lk] or [None])]
     assert multiset(joined.collect()) == multiset(expected)
     assert joined.count() == 2 * 11 + 2 + 1
+
+
+def test_salted_join_agrees_with_nested_loops(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.sampled_from(["K", "k", "K ", None, "J"])
+    left_rows = st.lists(st.tuples(keys, st.integers(0, 3)), min_size=1, max_size=6)
+    right_rows = st.lists(st.tuples(keys, st.sampled_from(["x", "y", None])), max_size=12)
+    hot = st.lists(keys, max_size=3)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(left_rows, right_rows, hot, st.integers(1, 5))
+    def agree(lefts, rights, hot_keys, buckets):
+        left = spark.createDataFrame(lefts, "sample_accession string, a int")
+        right = spark.createDataFrame(rights, "sample_accession string, b string")
+        # A hot key must hold right rows; keep only those that do.
+        hot_keys = [k for k in hot_keys if any(r[0] == k for r in rights)]
+        joined = left_join_suffixed(left, right, hot_keys=hot_keys or None,
+                                    salt_buckets=buckets)
+        expected = [(lk, a, b) for lk, a in lefts
+                    for b in ([rb for rk, rb in rights if rk == lk] or [None])]
+        assert multiset(joined.collect()) == multiset(expected)
+
+    agree()
