@@ -99,6 +99,15 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster, or the shuffle partition count where the
+    session has no local SparkContext (Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from genomeframe.session import local_path
+from genomeframe.session import default_parallelism, local_path
 from genomeframe.sources.schemas import KEY
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
@@ -106,7 +106,7 @@ def fetch_genomes(pending: DataFrame, status_path: str, root: str | None = None,
     the network rather than the CPU.
     """
     spark = pending.sparkSession
-    tasks = partitions or spark.sparkContext.defaultParallelism
+    tasks = partitions or default_parallelism(spark)
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -143,7 +143,7 @@ def checksum_files(manifest: DataFrame, status_path: str, root: str | None = Non
     ``status_path`` and read back.
     """
     spark = manifest.sparkSession
-    tasks = partitions or spark.sparkContext.defaultParallelism
+    tasks = partitions or default_parallelism(spark)
 
     def hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
