@@ -83,7 +83,9 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: str = KEY,
     ``suffixes[1]`` on the right; an empty suffix keeps the name.
 
     ``hot_keys`` lists keys that hold many right rows; their matches are spread
-    over ``salt_buckets`` tasks. The result is the same with or without them.
+    over ``salt_buckets`` tasks. The result is the same with or without them,
+    provided every listed key has rows in ``right``, as keys found by
+    :func:`hot_keys_by_table` on the same table do.
     """
     left_key = require_column(left, on)
     right_key = require_column(right, on)
