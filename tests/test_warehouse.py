@@ -145,3 +145,20 @@ def test_replace_points_the_table_at_a_new_version(spark, scratch):
     other.replace("run", spark.createDataFrame([("e", "r", 2)], schema + ", n int"))
     assert Path(kept.split(":", 1)[-1]).exists()
     assert [r.sample_accession for r in other.read("run").collect()] == ["e"]
+
+
+def test_append_and_drop_keep_foreign_files(spark, scratch):
+    from pathlib import Path
+    warehouse = fresh(spark, scratch)
+    schema = "sample_accession string, md5 string"
+    warehouse.append("log", spark.createDataFrame([("a", "1")], schema))
+    warehouse.append("log", spark.createDataFrame([("b", "2"), ("a", "3")], schema))
+    assert warehouse.read("log").count() == 3
+    own = Path(warehouse.table_location("log").split(":", 1)[-1])
+    warehouse.drop("log")
+    assert not warehouse.exists("log") and not own.exists()
+
+    warehouse.append("log", spark.createDataFrame([("c", "4")], schema))
+    foreign = Path(warehouse.table_location("log").split(":", 1)[-1])
+    Warehouse(spark, warehouse.database).drop("log")
+    assert not warehouse.exists("log") and foreign.exists()
