@@ -162,3 +162,26 @@ def test_append_and_drop_keep_foreign_files(spark, scratch):
     foreign = Path(warehouse.table_location("log").split(":", 1)[-1])
     Warehouse(spark, warehouse.database).drop("log")
     assert not warehouse.exists("log") and foreign.exists()
+
+
+def test_csv_round_trip_property(spark, scratch):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(['"', ",", "\t", "\n", " ", "x", "é", " ", "'", "\\", "a b"])
+    texts = st.one_of(st.none(), st.lists(pieces, max_size=6).map("".join))
+    rows = st.lists(st.tuples(texts, texts), min_size=1, max_size=10)
+    counter = iter(range(10_000))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows)
+    def agree(values):
+        frame = spark.createDataFrame(values, "a string, b string")
+        path = str(scratch / f"round-{next(counter)}")
+        write_delimited(frame, path)
+        back = read_delimited(spark, path, frame.schema).collect()
+        # An empty string reads back as NULL, as it does from any headed CSV.
+        expected = [tuple(v if v != "" else None for v in row) for row in values]
+        assert multiset(back) == multiset(expected)
+
+    agree()
