@@ -54,6 +54,14 @@ LABELLED_URLS = (
     ("http://town-council.test/chat", 0), ("https://weather-station.test/en/2", 0),
     ("http://www.thesaurus.test/apply", 0), ("https://blog.nation.test/en/4", 0),
     ("http://m.theology.test/en/8", 0), ("http://m.mathematics.test/en/1.html", 0),
+    ("http://www.old-maps.test/en/14", 0), ("https://blog.winter-hikes.test/en/21", 0),
+    ("http://m.thunderstorm.test/en/305", 0), ("https://www.north-south.test/de/44.html", 0),
+    ("http://archive.test/en/1999", 0), ("https://theatre-notes.test/en/67", 0),
+    ("http://blog.other-thoughts.test/en/581", 0), ("https://m.earth-science.test/fr/90", 0),
+    ("http://www.birds-and-trees.test/es/7", 0), ("https://stone-bridge.test/en/412", 0),
+    ("http://mouth-organ.test/en/73.html", 0), ("https://www.thirty-stories.test/en/36", 0),
+    ("http://m.the-thistle.test/en/118", 0), ("https://blog.table-tennis.test/en/960", 0),
+    ("http://southern-trains.test/de/55", 0), ("https://www.math-notebook.test/en/27", 0),
     ("http://software-manual.test/en/1", 0), ("https://tennis-club.test/fr/2", 0),
 )
 
@@ -89,7 +97,7 @@ def grams(host: Column, path: Column) -> Column:
     return F.concat(of(F.concat(F.lit("."), host), "host"), of(path, "path"))
 
 
-def train(labelled: DataFrame, regularisation: float = 0.01) -> tuple[float, list[float]]:
+def train(labelled: DataFrame, regularisation: float = 0.003) -> tuple[float, list[float]]:
     """Intercept and one weight for each bucket, from columns ``url`` and ``label``.
 
     The table is meant to be small. Rows without a label are left out.
