@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genomeframe.llm import license_scan, main_text, quality, sharding, top_k, url_filter
+from genomeframe.llm import (decontaminate, license_scan, main_text, near_duplicates, packing,
+                             quality, repeats, sharding, top_k, url_filter)
 from genomeframe.llm.tables import read
 
 
@@ -38,3 +39,24 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps without the passages that stand elsewhere too."""
+    return repeats.repeat_digest(read(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces packed into training sequences."""
+    return packing.pack_documents(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontaminate.find_leaks(read(spark, folder, "documents"),
+                                    read(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with at least 90 % of their three-word shingles in common."""
+    return near_duplicates.find_groups(read(spark, folder, "documents"), n=3, percent=90)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GRAM = 4
 BUCKETS = 2048
+# Score from which an address is blocked; most of the labelled ones are ordinary.
+BLOCKED = 0.4
 
 # Hosts and paths with their verdicts; the longest rule that fits an address wins.
 RULES = (
@@ -119,7 +121,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame,
 
     ``rule`` is the longest rule that fits, as host and path together, and gives
     the verdict; else it is NULL and the verdict is ``block`` where the trained
-    score is at least 0.5. An address without a host scores 0 and is allowed.
+    score is at least ``BLOCKED``. An address without a host scores 0 and is allowed.
     Repeated rows are judged each; other columns are not read.
     """
     intercept, weights = train(labelled)
@@ -140,7 +142,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame,
             .select("page_id", "host", "path", rule.alias("rule"), verdict.alias("__verdict"),
                     score.alias("score"))
             .select("page_id", "host", "path", "rule",
-                    F.coalesce("__verdict", F.when(F.col("score") >= 0.5, "block")
+                    F.coalesce("__verdict", F.when(F.col("score") >= BLOCKED, "block")
                                .otherwise("allow")).alias("verdict"), "score"))
 
 
