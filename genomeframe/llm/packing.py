@@ -3,10 +3,10 @@
 Documents are cut into pieces of the sequence length, one shorter piece of whole
 grains (64 tokens) and a tail of less than a grain. Which pieces share a sequence
 is a cutting-stock problem over the histogram of piece lengths. There are only
-about 80 lengths whatever the corpus, and tails fill what other pieces leave. Column generation solves its
-linear program: the program's prices go into a knapsack, whose best filling is
-the next pattern. The rounded patterns are then filled with the pieces of each
-length in the order of their numbers.
+about 80 lengths whatever the corpus, and tails fill what other pieces leave.
+Column generation solves the problem's linear program: the program's prices go
+into a knapsack, whose best filling is the next pattern. The rounded patterns are
+then filled with the pieces of each length in the order of their numbers.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from genomeframe.llm.tables import kept, numbered
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 0
+# Parts of a sequence whose multiples are the usual piece lengths.
 GRAINS = 16
 # The linear program stops within this part of its lower bound.
 GAP = 0.0005
@@ -80,7 +81,6 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, size: int = SEQUENC
     """``doc_id, start, length, ids_crc32, doc_tokens``, one row for each piece."""
     with open(tokenizer_file, encoding="utf-8") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
-
     grain = max(1, size // GRAINS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
