@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
-from genomeframe.llm.textbytes import byte_codes, mix, text_bytes, text_slices
+from genomeframe.llm.textbytes import binary_bytes, byte_codes, mix, text_bytes, text_slices
 
 PASSAGE = 200
 ANCHOR = 32
@@ -31,7 +31,9 @@ _CODES = np.where(byte_codes(b"") == 0, np.uint64(1), byte_codes(b""))
 _CODES[65:91] = mix(_CODES[97:123])  # letters keep their case here
 _BLOCK = 1 << 17
 _PLACE = np.uint64((1 << 18) - 1)
-KEY = ["__id", "__text"]
+# What tells documents apart: their id, which also orders them, and a text hash.
+KEY = ["__place", "__hash"]
+KEY_TYPES = "__place bigint, __hash int"
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -102,70 +104,72 @@ def suffix_order(text: np.ndarray, starts: np.ndarray, depth: int
     return order, np.diff(keys[order], prepend=-1) == 0
 
 
-def repeated_starts(segments: list[bytes], copies: np.ndarray, first_only: bool) -> list[np.ndarray]:
-    """For each distinct segment, which of its passages occur elsewhere: before it
-    (``first_only``) or anywhere. Segments come in the order of their first place."""
-    text = np.frombuffer(b"".join(segments), np.uint8)
-    sizes = np.array([len(s) for s in segments])
-    begin = np.cumsum(sizes) - sizes
-    counts = sizes - PASSAGE + 1
-    starts = np.repeat(begin - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+def repeated_spans(segments: pa.Array, copies: np.ndarray, first_only: bool
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of passages that occur elsewhere: before (``first_only``) or anywhere.
+
+    Gives for each run its segment, its first start there and the one past its
+    last. Segments are distinct and come in the order of their first places.
+    """
+    text, bounds = binary_bytes(segments)
+    begin, counts = bounds[:-1], np.diff(bounds) - PASSAGE + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    first = np.cumsum(counts) - counts
+    starts = np.arange(len(owner)) - first[owner] + begin[owner]
     order, same = suffix_order(text, starts, PASSAGE)
     # Equal passages stand side by side in the order of their positions, so the
     # previous smaller position that matches a passage is the one just before it.
-    repeated = np.zeros(len(starts), bool)
+    repeated = np.zeros(len(starts) + 1, bool)
     repeated[order] = same
     if not first_only:
         repeated[order[:-1]] |= same[1:]
-        repeated |= np.repeat(copies > 1, counts)
-    return np.split(repeated, np.cumsum(counts)[:-1])
-
-
-def _spans(marked: np.ndarray) -> np.ndarray:
-    """First and past-the-last place of each run of marked starts."""
-    return np.flatnonzero(np.diff(marked.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+        repeated[:-1] |= (copies > 1)[owner]
+    opens, ends = repeated[:-1].copy(), repeated[:-1].copy()
+    opens[1:] &= ~repeated[:-2] | (owner[1:] != owner[:-1])
+    ends[:-1] &= ~repeated[1:-1] | (owner[1:] != owner[:-1])
+    opens, ends = np.flatnonzero(opens), np.flatnonzero(ends)
+    return owner[opens], opens - first[owner[opens]], ends + 1 - first[owner[opens]]
 
 
 def _compare(table: pa.Table, first_only: bool) -> pa.RecordBatch:
     """Spans to remove, from the segments of whole anchors."""
-    order = np.lexsort([table[c].to_numpy() for c in ("start", "__text", "__id", "place")])
+    order = np.lexsort([table[c].to_numpy() for c in ("start", "__hash", "__place")])
     table = table.take(pa.array(order))
-    places = np.stack([table[c].to_numpy() for c in ("__id", "__text", "start")])
+    places = np.stack([table[c].to_numpy() for c in (*KEY, "start")])
     fresh = np.ones(len(order), bool)
     fresh[1:] = (places[:, 1:] != places[:, :-1]).any(0)
     table = table.filter(pa.array(fresh))
     coded = table["segment"].combine_chunks().dictionary_encode()
     number = coded.indices.to_numpy()
     copies = np.bincount(number)
-    repeated = repeated_starts(coded.dictionary.to_pylist(), copies, first_only)
-    starts = table["start"].to_numpy()
-    first = np.zeros(len(number), bool)
-    first[np.unique(number, return_index=True)[1]] = True
-    rows, spans = [], []
-    for row, segment in enumerate(number):
-        if first_only and not first[row]:
-            found = np.array([[0, len(repeated[segment])]])
-        else:
-            found = _spans(repeated[segment])
-        rows.extend([row] * len(found))
-        spans.extend(found + starts[row])
-    spans = np.array(spans, np.int64).reshape(-1, 2)
-    taken = table.take(pa.array(rows, pa.int64()))
+    owner, begin, past = repeated_spans(coded.dictionary, copies, first_only)
+    times = np.bincount(owner, minlength=len(copies))
+    lead = np.cumsum(times) - times
+    whole = np.zeros(len(number), bool)
+    if first_only:  # each passage of a later copy of a segment has come before
+        whole[:] = True
+        whole[np.unique(number, return_index=True)[1]] = False
+    own = np.where(whole, 0, times[number])
+    rows = np.repeat(np.arange(len(number)), own)
+    span = np.arange(len(rows)) - np.repeat(np.cumsum(own) - own, own) + lead[number[rows]]
+    later = np.flatnonzero(whole)
+    sizes = np.diff(binary_bytes(coded.dictionary)[1]) - PASSAGE + 1
+    rows = np.append(rows, later)
+    starts = table["start"].to_numpy()[rows].astype(np.int64)
+    begin = starts + np.append(begin[span], np.zeros(len(later), np.int64))
+    past = starts + np.append(past[span], sizes[number[later]]) + PASSAGE - 1
+    taken = table.select(KEY).take(pa.array(rows))
     return pa.RecordBatch.from_arrays(
-        [taken["__id"].combine_chunks(), taken["__text"].combine_chunks(),
-         pa.array(spans[:, 0]), pa.array(spans[:, 1] + PASSAGE - 1)],
+        [*(taken[c].combine_chunks() for c in KEY), pa.array(begin), pa.array(past)],
         names=[*KEY, "begin", "past"])
 
 
-def find_repeats(documents: DataFrame, first_only: bool, common: int = COMMON_ANCHOR) -> DataFrame:
-    """``__id, __text, begin, past``: bytes to remove from the keyed documents.
+def find_repeats(keyed: DataFrame, first_only: bool, common: int = COMMON_ANCHOR) -> DataFrame:
+    """``__place, __hash, begin, past``: bytes to remove from each keyed document.
 
-    ``documents`` holds the two key columns, ``place`` (a number that orders the
-    documents) and ``text``. With ``first_only`` the first occurrence of each
-    passage stays, else none does.
+    ``keyed`` holds the two key columns and a struct ``row`` with the text. With
+    ``first_only`` the first occurrence of each passage stays, else none does.
     """
-    long = documents.select(*KEY, "place", "text").where(F.octet_length("text") >= PASSAGE)
-
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
@@ -173,36 +177,39 @@ def find_repeats(documents: DataFrame, first_only: bool, common: int = COMMON_AN
                 doc = np.searchsorted(offsets, start, side="right") - 1
                 own = pa.array(doc + row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), batch.column("__id").take(own),
-                     batch.column("__text").take(own),
+                    [pa.array(anchor.view(np.int64)), *(batch.column(c).take(own) for c in KEY),
                      pa.array((start - offsets[doc]).astype(np.int32)),
                      pa.array(count.astype(np.int32))],
                     names=["anchor", *KEY, "start", "count"])
 
-    found = long.mapInArrow(runs, "anchor bigint, __id bigint, __text bigint, start int, count int")
+    found = keyed.select(*KEY, F.col("row.text").alias("text")).where(
+        F.octet_length("text") >= PASSAGE).mapInArrow(
+        runs, f"anchor bigint, {KEY_TYPES}, start int, count int")
     twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     shared = (found.join(twice, "anchor").groupBy(*KEY)
               .agg(F.collect_set(F.struct("anchor", "start", "count", "places")).alias("runs")))
-    around = long.join(shared, KEY)
+    # The whole row goes along, so that this join and the one that cuts the texts
+    # read the same shuffle of the documents.
+    around = keyed.join(shared, KEY)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
+            data, offsets = text_bytes(batch.column("row").field("text"))
             runs = batch.column("runs")
             rows = np.repeat(np.arange(batch.num_rows), np.diff(runs.offsets.to_numpy()))
-            anchor, start, count, places = runs.flatten().flatten()
-            few = places.to_numpy() <= common
-            rows, start, count = rows[few], start.to_numpy()[few], count.to_numpy()[few]
+            anchor, start, count, places = (x.to_numpy() for x in runs.flatten().flatten())
+            few = places <= common
+            rows, anchor, start, count = rows[few], anchor[few], start[few], count[few]
             begin = offsets[rows] + start
             for part in range(0, len(rows), 20_000):
                 own = slice(part, part + 20_000)
                 taken = pa.array(rows[own])
                 yield pa.RecordBatch.from_arrays(
-                    [anchor.filter(pa.array(few))[own], batch.column("place").take(taken),
-                     *(batch.column(c).take(taken) for c in KEY), pa.array(start[own]),
+                    [pa.array(anchor[own]), *(batch.column(c).take(taken) for c in KEY),
+                     pa.array(start[own]),
                      pa.array([data[a:a + n + PASSAGE - 1].tobytes()
                                for a, n in zip(begin[own], count[own])], pa.binary())],
-                    names=["anchor", "place", *KEY, "start", "segment"])
+                    names=["anchor", *KEY, "start", "segment"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -222,10 +229,9 @@ def find_repeats(documents: DataFrame, first_only: bool, common: int = COMMON_AN
         if waiting:
             yield _compare(pa.Table.from_batches(waiting), first_only)
 
-    spans = "__id bigint, __text bigint, begin bigint, past bigint"
-    rare = (around.mapInArrow(segments, "anchor bigint, place bigint, __id bigint, __text bigint, "
-                                        "start int, segment binary")
-            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, spans))
+    rare = (around.mapInArrow(segments, f"anchor bigint, {KEY_TYPES}, start int, segment binary")
+            .repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(compare, f"{KEY_TYPES}, begin bigint, past bigint"))
     return rare.unionAll(_common_repeats(around, first_only, common))
 
 
@@ -237,7 +243,7 @@ def _common_repeats(around: DataFrame, first_only: bool, common: int) -> DataFra
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
+            data, offsets = text_bytes(batch.column("row").field("text"))
             for row, runs in enumerate(batch.column("runs").to_pylist()):
                 text = data[offsets[row]:offsets[row + 1]]
                 starts = np.unique(np.concatenate(
@@ -247,12 +253,11 @@ def _common_repeats(around: DataFrame, first_only: bool, common: int) -> DataFra
                 own = pa.array(np.full(len(starts), row))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                     *(batch.column(c).take(own) for c in ("place", *KEY)), pa.array(starts)],
-                    names=["one", "two", "place", *KEY, "start"])
+                     *(batch.column(c).take(own) for c in KEY), pa.array(starts)],
+                    names=["one", "two", *KEY, "start"])
 
-    every = often.select("place", *KEY, "text", "runs").mapInArrow(
-        passages, "one bigint, two bigint, place bigint, __id bigint, __text bigint, start bigint"
-    ).withColumn("at", F.struct("place", *KEY, "start"))
+    every = often.mapInArrow(passages, f"one bigint, two bigint, {KEY_TYPES}, start bigint"
+                             ).withColumn("at", F.struct(*KEY, "start"))
     known = (every.groupBy("one", "two").agg(F.min("at").alias("first"), F.max("at").alias("last"))
              .where("first != last"))
     repeated = every.join(known, ["one", "two"])
@@ -266,20 +271,17 @@ DIGEST = [StructField("n_bytes", LongType()), StructField("n_removed", LongType(
           StructField("n_spans", LongType()), StructField("kept_sha256", StringType())]
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.withColumns({
-        "__id": F.xxhash64("doc_id"), "__text": F.xxhash64("text"),
-        "place": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63))})
-
-
 def _with_cuts(documents: DataFrame, first_only: bool, common: int) -> DataFrame:
-    """One struct ``row`` of the given columns for each document, with its cuts."""
-    keyed = _keyed(documents.select("doc_id", "text"))
+    """Each document as a struct ``row`` with the bytes to cut from its text."""
+    number = (F.col("doc_id").cast("bigint")
+              if isinstance(documents.schema["doc_id"].dataType, IntegralType)
+              else F.xxhash64("doc_id"))
+    keyed = documents.select(
+        F.coalesce(number, F.lit(-2**63)).alias("__place"),
+        F.hash("text").alias("__hash"), F.struct("*").alias("row"))
     cuts = (find_repeats(keyed, first_only, common).groupBy(*KEY)
-            .agg(F.collect_list(F.struct("begin", "past")).alias("__cuts")))
-    return (documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("__id"),
-                             F.xxhash64("text").alias("__text"))
-            .join(cuts, KEY, "left").select("row.*", "__cuts"))
+            .agg(F.collect_list(F.struct("begin", "past")).alias("cuts")))
+    return keyed.join(cuts, KEY, "left")
 
 
 def _kept_parts(text: bytes, cuts: list[dict] | None) -> tuple[list[bytes], int]:
@@ -306,7 +308,8 @@ def repeat_digest(documents: DataFrame, first_only: bool = False, common: int =
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, cuts in zip(batch.column("text"), batch.column("__cuts")):
+            document = batch.column("row")
+            for text, cuts in zip(document.field("text"), batch.column("cuts")):
                 data = (text.as_py() or "").encode()
                 parts, spans = _kept_parts(data, cuts.as_py())
                 kept = b"".join(parts)
@@ -314,7 +317,7 @@ def repeat_digest(documents: DataFrame, first_only: bool = False, common: int =
                              hashlib.sha256(kept).hexdigest()))
             columns = list(zip(*rows)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
+                [document.field("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
                  pa.array(columns[3], pa.string())],
                 names=["doc_id", *(field.name for field in DIGEST)])
 
@@ -332,13 +335,14 @@ def remove_repeats(documents: DataFrame, first_only: bool = True, common: int =
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
+            document = batch.column("row")
+            columns, names = document.flatten(), [f.name for f in document.type]
+            at = names.index("text")
             texts = [text.as_py() if cuts.as_py() is None else
-                     b"".join(p.decode(errors="ignore").encode() for p in
-                              _kept_parts(text.as_py().encode(), cuts.as_py())[0]).decode()
-                     for text, cuts in zip(batch.column("text"), batch.column("__cuts"))]
-            columns = batch.columns[:-1]
+                     "".join(part.decode(errors="ignore")
+                             for part in _kept_parts(text.as_py().encode(), cuts.as_py())[0])
+                     for text, cuts in zip(columns[at], batch.column("cuts"))]
             columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return _with_cuts(documents, first_only, common).mapInArrow(cut, documents.schema)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from genomeframe.session import shared_dir
+from genomeframe.session import run_dir
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,12 +16,14 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """The rows computed once and stored in the cluster's checkpoint folder.
+    """The rows computed once and stored below the cluster's checkpoint folder.
 
     Later steps then agree on them, and a lost executor costs no recomputation.
+    The table reads back with a plan of its own, free of how it came about.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str,

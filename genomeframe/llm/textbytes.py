@@ -36,7 +36,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         column = column.combine_chunks()
     if column.null_count:
         column = pc.fill_null(column, "")
-    column = column.cast(pa.large_string()).cast(pa.large_binary())
+    return binary_bytes(column.cast(pa.large_string()).cast(pa.large_binary()))
+
+
+def binary_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column without NULLs and where each value begins."""
+    column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     starts = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None:
