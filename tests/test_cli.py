@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from conftest import SOURCES, brute_force_wide, multiset
+from warehouse_examples import SOURCES, brute_force_wide, multiset
 from genomeframe.cli import main
 from genomeframe.sinks.delimited import ExportRefused, read_delimited
 from genomeframe.sinks.warehouse import Warehouse

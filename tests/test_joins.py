@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import brute_force_wide, make_sources, multiset
+from warehouse_examples import brute_force_wide, make_sources, multiset
 from genomeframe.operators.joins import (hot_keys_by_table, left_join_suffixed,
                                          sample_wide_table, wide_column_origins)
 

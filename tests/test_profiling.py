@@ -1,6 +1,6 @@
 from collections import Counter
 
-from conftest import SOURCES, brute_force_wide, make_sources, multiset
+from warehouse_examples import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators.profiling import (hot_join_keys, orphan_source_rows, sample_fan_out,
                                              source_key_profile)
 

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from conftest import multiset
+from warehouse_examples import multiset
 from genomeframe.operators import registry
 from genomeframe.plans.registry import register_genomes
 from genomeframe.sinks.warehouse import Warehouse

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SOURCES, brute_force_wide, make_sources, multiset
+from warehouse_examples import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators import reports
 from genomeframe.operators.fanout import wide_row_count
 from genomeframe.operators.joins import sample_wide_table
@@ -165,7 +165,7 @@ def test_taxa_report_picks_tables_by_column_ignoring_case(spark, scratch):
 
 
 def test_counts_sum_to_the_wide_row_count_on_odd_tables(spark, data_dir):
-    from conftest import duckdb_rows
+    from warehouse_examples import duckdb_rows
     from genomeframe.operators.fanout import WIDE_ROW_COUNT_SQL
     from genomeframe.operators.profiling import sample_fan_out
     from genomeframe.sources.tables import read_sources

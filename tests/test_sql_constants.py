@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duckdb_rows, multiset
+from warehouse_examples import duckdb_rows, multiset
 from genomeframe import jobs
 from genomeframe.operators import curation, joins, profiling, registry, reports
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from conftest import SOURCES, brute_force_wide, make_sources, multiset
+from warehouse_examples import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs
 from genomeframe.operators.joins import sample_wide_table
 from genomeframe.operators.reports import species_counts_from_sources

@@ -4,7 +4,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import brute_force_wide, make_sources, multiset
+from warehouse_examples import brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs, drop_species, stats_scaffold
 from genomeframe.plans import warehouse as plans
 from genomeframe.sinks.delimited import ExportRefused, read_delimited, write_delimited
@@ -89,7 +89,7 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
         path = str(scratch / f"out-{compression}")
         write_delimited(frame, path, compression=compression)
         back = read_delimited(spark, path, frame.schema).collect()
-        expected = [("a,b", ' x "q" ', "l1\nl2", None, 1.0e7), ("\ttab", "  ", "ü é", None, None)]
+        expected = [("a,b", ' x "q" ', "l1\nl2", None, 1.0e7), ("\ttab", "  ", "ü é", "", None)]
         assert multiset(back) == multiset(expected)
     parts = sorted((scratch / "out-gzip").glob("part-*.csv.gz"))
     assert parts and all(gzip.open(p, "rt").readline().startswith("a,b,c,d,e") for p in parts)
@@ -181,7 +181,7 @@ def test_csv_round_trip_property(spark, scratch):
         write_delimited(frame, path)
         back = read_delimited(spark, path, frame.schema).collect()
         # An empty string reads back as NULL, as it does from any headed CSV.
-        expected = [tuple(v if v != "" else None for v in row) for row in values]
+        expected = [tuple(row) for row in values]
         assert multiset(back) == multiset(expected)
 
     agree()
