@@ -23,6 +23,11 @@ CSV_DIALECT = {
 }
 
 
+# Unquoted empty fields are NULL and quoted ones are empty strings. A reader keeps
+# them apart only if NULL has a spelling of its own; no export contains this one.
+NULL_ON_READ = "\u0001null\u0001"
+
+
 class ExportRefused(ValueError):
     """The table asked for is not on the export allow-list."""
 
@@ -51,7 +56,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
                    sep: str = ",") -> DataFrame:
     """Read back an export written by :func:`write_delimited` (gzip included)."""
     return (spark.read.options(**CSV_DIALECT).option("sep", sep)
-            .option("multiLine", "true").option("mode", "FAILFAST")
+            .option("nullValue", NULL_ON_READ).option("multiLine", "true").option("mode", "FAILFAST")
             .schema(schema).csv(path))
 
 

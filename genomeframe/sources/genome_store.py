@@ -87,6 +87,10 @@ def fetch_file(sample_id: str, url: str, target: str, timeout: float) -> int:
         with urllib.request.urlopen(_request_url(url), timeout=timeout) as response, \
                 open(temporary, "wb") as out:
             shutil.copyfileobj(response, out, _CHUNK)
+            # A dropped connection ends the copy without an error.
+            announced = response.headers.get("Content-Length")
+            if announced is not None and out.tell() != int(announced):
+                raise OSError(f"{url!r} sent {out.tell()} of {announced} bytes")
         os.replace(temporary, target)
     finally:
         if os.path.exists(temporary):
@@ -123,10 +127,8 @@ def fetch_genomes(pending: DataFrame, status_path: str, root: str | None = None,
     return spark.read.schema(FETCH_SCHEMA).parquet(status_path)
 
 
-def file_md5(path: str) -> tuple[int, str] | None:
-    """Size and lower-case hex MD5 of a file, read in chunks; None if absent."""
-    if not os.path.isfile(path):
-        return None
+def file_md5(path: str) -> tuple[int, str]:
+    """Size and lower-case hex MD5 of a file, read in chunks."""
     digest = hashlib.md5()
     with open(path, "rb") as handle:
         for chunk in iter(lambda: handle.read(_CHUNK), b""):
@@ -139,8 +141,9 @@ def checksum_files(manifest: DataFrame, status_path: str, root: str | None = Non
     """MD5 of the file at each manifest row's ``local_path``, hashed as stored.
 
     Files are streamed through the hash in chunks, so their size does not
-    matter. A missing or empty file gets a NULL md5. The result is written to
-    ``status_path`` and read back.
+    matter. An empty file gets a NULL md5; a missing one fails the job, since it
+    may lie on another machine. The result is written to ``status_path`` and read
+    back.
     """
     spark = manifest.sparkSession
     tasks = partitions or default_parallelism(spark)
@@ -149,8 +152,7 @@ def checksum_files(manifest: DataFrame, status_path: str, root: str | None = Non
         for batch in batches:
             sizes, digests = [], []
             for path in batch["local_path"]:
-                found = file_md5(resolve(path, root))
-                size, digest = found if found else (None, None)
+                size, digest = file_md5(resolve(path, root))
                 sizes.append(size)
                 digests.append(digest if size else None)
             yield pd.DataFrame({KEY: batch[KEY], "local_path": batch["local_path"],

@@ -83,6 +83,12 @@ def _checker(data_type: DataType):
     raise TypeError(f"unsupported column type {data_type}")
 
 
+def _row_number(names: list[str]) -> str | None:
+    """A name for SQLite's own row number that no column hides, if one is left."""
+    taken = {name.lower() for name in names}
+    return next((name for name in ("rowid", "_rowid_", "oid") if name not in taken), None)
+
+
 class SQLiteReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: StructType):
         # Spark passes option names in lower case.
@@ -91,12 +97,16 @@ class SQLiteReader(DataSourceReader):
         self.table = options["table"]
         self.partition_count = int(options.get("numpartitions", DEFAULT_PARTITIONS))
         self.schema = schema
+        columns = table_schema(self.path, self.table).fieldNames()
+        self.row_number = _row_number(columns)
 
     def partitions(self) -> list[InputPartition]:
+        if self.row_number is None:
+            return [RowidRange(None, None)]
         with _connect(self.path) as connection:
             try:
                 low, high = connection.execute(
-                    f"SELECT min(rowid), max(rowid) FROM {_ident(self.table)}").fetchone()
+                    f"SELECT min({self.row_number}), max({self.row_number}) FROM {_ident(self.table)}").fetchone()
             except sqlite3.OperationalError:
                 return [RowidRange(None, None)]
         if low is None:
@@ -112,7 +122,7 @@ class SQLiteReader(DataSourceReader):
         query = f"SELECT {select} FROM {_ident(self.table)}"
         arguments: tuple = ()
         if partition.low is not None:
-            query += " WHERE rowid BETWEEN ? AND ?"
+            query += f" WHERE {self.row_number} BETWEEN ? AND ?"
             arguments = (partition.low, partition.high)
         with _connect(self.path) as connection:
             for number, row in enumerate(connection.execute(query, arguments)):
