@@ -12,14 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GRAM = 4
 BUCKETS = 2048
-# Score from which an address is blocked; most of the labelled ones are ordinary.
-BLOCKED = 0.4
+# Score from which an address is blocked.
+BLOCKED = 0.5
 
 # Hosts and paths with their verdicts; the longest rule that fits an address wins.
 RULES = (
@@ -33,16 +33,15 @@ RULES = (
 # Addresses made up for training: 1 marks spam, gambling, pills, adult and
 # advertising sites, 0 ordinary ones.
 LABELLED_URLS = (
-    ("http://www.cheap-pills.test/en/4", 1), ("https://buy-pills-online.test/order", 1),
+    ("https://buy-pills-online.test/order", 1),
     ("http://m.online-pills.test/12?ref=x", 1), ("https://pharmacy-discount.test/viagra", 1),
-    ("http://www.free-bets.test/en/77", 1), ("https://free-casino-bonus.test/spin", 1),
+    ("https://free-casino-bonus.test/spin", 1),
     ("http://best-bets.test/odds/3", 1), ("https://poker-casino.test/en/9", 1),
-    ("https://spam-farm.test/en/5", 1), ("http://link-farm.test/page/8", 1),
+    ("http://link-farm.test/page/8", 1),
     ("http://www.seo-spam.test/de/1", 1), ("https://article-farm.test/fr/3", 1),
-    ("https://ads-track.test/en/6", 1), ("http://click-track.test/pixel", 1),
+    ("http://click-track.test/pixel", 1),
     ("http://ads-server.test/banner/2", 1), ("https://popup-ads.test/en/3", 1),
-    ("http://hot-singles.test/chat", 1), ("https://blog.adult-video.test/en/2", 1),
-    ("http://blog.adult-dating.test/en/8", 1), ("http://www.casino-online.test/en/1.html", 1),
+    ("http://hot-singles.test/chat", 1), ("https://xxx-video.test/en/2", 1),
     ("http://payday-loans.test/apply", 1), ("https://cheap-loans.test/en/4", 1),
     ("http://free-download-crack.test/en/1", 1), ("https://cheap-replica-watches.test/fr/2", 1),
     ("http://www.city-library.test/en/4", 0), ("https://museum.test/history", 0),
@@ -102,7 +101,8 @@ def grams(host: Column, path: Column) -> Column:
 def train(labelled: DataFrame, regularisation: float = 0.003) -> tuple[float, list[float]]:
     """Intercept and one weight for each bucket, from columns ``url`` and ``label``.
 
-    The table is meant to be small. Rows without a label are left out.
+    The table is meant to be small. Rows without a label are left out. Both labels
+    weigh the same in sum, however many rows each has.
     """
     found = (labelled.where(F.col("label").isNotNull())
              .select(F.col("label").cast("double").alias("label"),
@@ -110,8 +110,10 @@ def train(labelled: DataFrame, regularisation: float = 0.003) -> tuple[float, li
     buckets = F.sequence(F.lit(0), F.lit(BUCKETS - 1))
     shares = F.transform(buckets, lambda b: F.size(F.filter("grams", lambda g: g == b))
                          / F.sqrt(F.size("grams")))
-    model = LogisticRegression(regParam=regularisation, standardization=False, maxIter=50).fit(
-        found.select("label", array_to_vector(shares).alias("features")).coalesce(1))
+    weight = 1 / F.count(F.lit(1)).over(Window.partitionBy("label"))
+    model = LogisticRegression(regParam=regularisation, standardization=False, maxIter=50,
+                               weightCol="weight").fit(
+        found.select("label", weight.alias("weight"), array_to_vector(shares).alias("features")))
     return float(model.intercept), [float(w) for w in model.coefficients]
 
 
