@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genomeframe.llm import decontaminate, near_duplicates, packing, quality, repeats
-from genomeframe.llm.tables import read
+from genomeframe.llm.tables import read, without
 from genomeframe.session import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     scores = quality.score_quality(docs, read(spark, sf_dir, "labels"))
-    rejected = (scores.where("predicted = 0").select(F.col("doc_id").alias("__rejected"))
-                .distinct())
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["__rejected"]), "left_anti")
+    return without(docs, scores.where("predicted = 0"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +35,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("__leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["__leaked"]), "left_anti")
+    return without(docs, decontaminate.find_leaks(docs, read(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genomeframe.llm.components import components
-from genomeframe.llm.tables import kept
+from genomeframe.llm.tables import kept, without
 from genomeframe.llm.textbytes import SPACE_CODES, mix, text_slices, words
 
 BAND_RATIO = 1.5
@@ -190,8 +190,9 @@ def _links(documents: DataFrame, members: DataFrame, n: int, percent: int, chunk
     """
     chunks = members.groupBy("root").agg(
         F.ceil(F.sum("n_shingles") / F.lit(chunk)).cast("int").alias("chunks"))
-    placed = (members.join(chunks, "root")
-              .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
+    # Stored, so that Spark knows how few they are before it would shuffle all texts.
+    placed = kept(members.join(chunks, "root")
+                  .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,6 +270,4 @@ def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     with the smallest ``doc_id`` stays. Of rows that repeat a ``doc_id`` all stay
     or none; rows without one stay."""
     groups = find_groups(documents, n, percent)
-    dropped = (groups.where("component_id != doc_id").select(F.col("doc_id").alias("__dropped"))
-               .distinct())
-    return documents.join(dropped, documents["doc_id"] == dropped["__dropped"], "left_anti")
+    return without(documents, groups.where("component_id != doc_id"))

@@ -26,6 +26,17 @@ def kept(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents, all columns, whose ``doc_id`` is not in ``dropped``; NULL
+    equals NULL.
+
+    The ids are stored first. Spark then knows their size and shuffles the texts
+    only where there are too many ids to broadcast.
+    """
+    ids = kept(dropped.select(F.col("doc_id").alias("__dropped")).distinct())
+    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["__dropped"]), "left_anti")
+
+
 def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str,
              rows_per_task: int = 200_000) -> DataFrame:
     """Add ``name``: gapless numbers from 0 within each group.
