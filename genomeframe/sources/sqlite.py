@@ -34,7 +34,8 @@ def spark_type(declared: str) -> DataType:
     text = (declared or "").upper()
     if "INT" in text:
         return LongType()
-    if "CHAR" in text or "CLOB" in text or "TEXT" in text:
+    # SQLite has no date type: dates and times are stored as text.
+    if any(part in text for part in ("CHAR", "CLOB", "TEXT", "DATE", "TIME")):
         return StringType()
     if "BLOB" in text or not text:
         return BinaryType()
@@ -80,6 +81,10 @@ def _checker(data_type: DataType):
         return lambda v: isinstance(v, (bytes, bytearray)), bytes
     if isinstance(data_type, BooleanType):
         return lambda v: isinstance(v, int) and v in (0, 1), bool
+    if isinstance(data_type, DateType):
+        return lambda v: isinstance(v, str), date.fromisoformat
+    if isinstance(data_type, TimestampType):
+        return lambda v: isinstance(v, str), datetime.fromisoformat
     raise TypeError(f"unsupported column type {data_type}")
 
 
@@ -157,7 +162,11 @@ class SQLiteDataSource(DataSource):
 def read_sqlite(spark: SparkSession, path: str, table: str,
                 partitions: int = DEFAULT_PARTITIONS, schema: StructType | str | None = None
                 ) -> DataFrame:
-    """Every row and column of ``table`` in the SQLite file at ``path``."""
+    """Every row and column of ``table`` in the SQLite file at ``path``.
+
+    Date and time columns are read as the text stored, or as dates and timestamps
+    where ``schema`` says so. Dates stored as numbers need a numeric type there.
+    """
     spark.dataSource.register(SQLiteDataSource)
     reader = spark.read.format("sqlite").option("path", path).option("table", table) \
         .option("numPartitions", str(partitions))
