@@ -51,10 +51,6 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--sqlite", help="SQLite release file holding the five tables")
     build.add_argument("--csv", required=True, help="output folder of the CSV export")
     build.add_argument("--gzip", help="output folder of the gzip CSV export")
-    build.add_argument("--replace-exports", action="store_true",
-                       help="replace exports left by an earlier build")
-    build.add_argument("--max-rows", type=int,
-                       help="refuse to build when the wide table would have more rows")
 
     curate = commands.add_parser("curate", help="rebuild nf_stats and delete listed species")
     curate.add_argument("--rebuild-table", action="store_true", help="rebuild nf_stats first")
@@ -97,9 +93,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> DataFrame | None:
     if args.command == "build":
         sources = (read_sqlite_sources(spark, args.sqlite) if args.sqlite
                    else read_sources(spark, args.sources))
-        result = warehouse_plans.build_warehouse(warehouse, sources, args.csv, args.gzip,
-                                                 replace_exports=args.replace_exports,
-                                                 max_rows=args.max_rows)
+        result = warehouse_plans.build_warehouse(warehouse, sources, args.csv, args.gzip)
         log.info("atb_tables: %d rows, %d columns", result.rows, result.columns)
         return result.table
     if args.command == "curate":

@@ -1,9 +1,7 @@
-"""Column helpers shared by the operators: quoting, lookup and key membership."""
+"""Column helpers shared by the operators: quoting and lookup."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +29,3 @@ def require_column(df: DataFrame, name: str) -> str:
     if found is None:
         raise ValueError(f"no column named {name!r} (ignoring case) among {df.columns}")
     return found
-
-
-def in_keys(column: Column, keys: Iterable[object]) -> Column:
-    """Null-safe membership: true when ``column`` equals one of ``keys``.
-
-    A ``None`` among the keys matches NULL values; the result is never NULL.
-    """
-    keys = list(keys)
-    values = [k for k in keys if k is not None]
-    test = F.coalesce(column.isin(values), F.lit(False)) if values else F.lit(False)
-    if any(k is None for k in keys):
-        test = test | column.isNull()
-    return test

@@ -11,41 +11,37 @@ later joins keep the accumulated name and suffix the incoming column with the
 table name (``run_accession_sylph``). Clashes are detected ignoring case,
 because Spark resolves column names that way.
 
-Scale: every join is a null-safe equi-join, which Spark plans as a hash or
-sort-merge join on ``(coalesce(key, ''), isnull(key))``. The chain keeps the
-left side partitioned by that key, so each further table costs one shuffle of
-its own rows only. A key that holds a large share of a right table would put
-all its matches into one task; such keys are found up front (one aggregate over
-the key columns), their right rows are collapsed to distinct rows with copy
-counts and spread over salt buckets by a hash of their content, and the few
-left rows with that key are replicated to every bucket. Skew on the left side
-is split by adaptive execution (``spark.sql.adaptive.skewJoin``).
+Scale: a key can hold few rows in every table and still make most of the wide
+rows, as their number is a product. So the rows per key are counted first, in one
+aggregate over the key columns. A key that makes more than an average shuffle
+partition's worth of wide rows is heavy: it gets buckets in proportion, and its
+rows are divided over them on every side of the join. One partitioning by key and
+bucket then serves the whole chain, and each table is shuffled once (its heavy rows
+once more, to store repeated rows as one row with a count).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genomeframe.functions.columns import col, in_keys, require_column
+from genomeframe.functions.columns import col, require_column
+from genomeframe.session import run_dir
 from genomeframe.sources.schemas import KEY
 
-# Rows a single key may hold in a right table before its matches are salted.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-# Upper bound on the number of hot keys handled by salting; colder keys fall
-# back to the plain join, which is still exact.
-DEFAULT_HOT_KEY_LIMIT = 10_000
-DEFAULT_SALT_BUCKETS = 32
-
-_RIGHT_KEY = "__right_key"
-_LEFT_SALT = "__left_salt"
-_RIGHT_SALT = "__right_salt"
-_MATCHED = "__matched"
+# Buckets for each partition's worth of rows, so that hashing spreads them evenly.
+BUCKETS_PER_PARTITION = 4
+
+_KEY = "__key"
+_HEAVY = "__heavy_key"
 _COPIES = "__copies"
+_BUCKET = "__bucket"
 _CHUNK = "__chunk"
-_COPY = "__copy"
+_PLACE = ["__key_text", "__key_is_null", _BUCKET]
 
 
 def plan_column_names(left_columns: Sequence[str], right_columns: Sequence[str],
@@ -70,10 +66,129 @@ def plan_column_names(left_columns: Sequence[str], right_columns: Sequence[str],
     return new_left, right_cols, new_right
 
 
+def column_origins(frames: Sequence[DataFrame], on: str, suffixes: Sequence[tuple[str, str]]
+                   ) -> list[tuple[str, int, str]]:
+    """Columns of the left joins of ``frames`` in turn: name, frame number, source column."""
+    left_key = require_column(frames[0], on)
+    origins = [(c, 0, c) for c in frames[0].columns]
+    for number, (right, pair) in enumerate(zip(frames[1:], suffixes), 1):
+        new_left, right_cols, new_right = plan_column_names(
+            [name for name, _, _ in origins], right.columns, left_key,
+            require_column(right, on), pair)
+        origins = [(new, *origin[1:]) for new, origin in zip(new_left, origins)] + \
+            [(new, number, c) for new, c in zip(new_right, right_cols)]
+    return origins
+
+
+def heavy_keys(frames: Sequence[DataFrame], on: str = KEY) -> DataFrame:
+    """Keys that make more joined rows than an average shuffle partition holds.
+
+    For each: ``rows_<n>``, its rows in frame ``n``, and ``parts_<n>``, into how many
+    parts they are divided. The product of the parts is the number of buckets. The
+    frames with most rows of the key are divided first, and never into more parts
+    than rows, so a bucket reads at most as many rows of a frame as it makes.
+    There are fewer such keys than shuffle partitions. They are stored in the shared
+    folder, so that every step of the join sees the same ones.
+    """
+    spark = frames[0].sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = reduce(DataFrame.unionAll, [
+        frame.select(col(require_column(frame, on)).alias(_HEAVY), F.lit(n).alias("frame"))
+        for n, frame in enumerate(frames)])
+    numbers = range(len(frames))
+    rows = [F.col(f"rows_{n}") for n in numbers]
+    made = reduce(mul, [F.greatest(r, F.lit(1)) for r in rows[1:]], rows[0].cast("double"))
+    counted = (keys.groupBy(_HEAVY)
+               .agg(*[F.count_if(F.col("frame") == n).alias(f"rows_{n}") for n in numbers])
+               .withColumn("made", made))
+    average = counted.agg(F.nullif(F.sum("made"), F.lit(0.0)) / partitions).scalar()
+    heavy = counted.withColumn("share", F.col("made") / average).where("share > 1")
+
+    def parts(n: int) -> Column:
+        first = [F.when((rows[m] > rows[n]) | ((rows[m] == rows[n]) & F.lit(m < n)),
+                        F.greatest(rows[m], F.lit(1)).cast("double")).otherwise(1.0)
+                 for m in numbers if m != n]
+        wanted = F.ceil(F.col("share") * BUCKETS_PER_PARTITION / reduce(mul, first))
+        return F.greatest(F.least(wanted, rows[n]), F.lit(1)).cast("bigint").alias(f"parts_{n}")
+
+    path = run_dir(spark, "heavy_keys")
+    heavy.select(_HEAVY, *rows, *[parts(n) for n in numbers]).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _spread(side: DataFrame, number: int, heavy: DataFrame, frames: int) -> DataFrame:
+    """The rows of one side by key and bucket; ordinary keys have bucket 0 alone.
+
+    Repeated rows of a heavy key become one row with a count, cut into as many
+    chunks as the key has parts here. A hash of the row and the chunk's number choose
+    the part, so a task that runs again chooses the same. The row goes to all buckets
+    of its part. ``__has_<n>`` tells whether a heavy key has rows in frame ``n``.
+    """
+    columns = [col(c) for c in side.columns]
+    heavy = F.broadcast(heavy)  # fewer rows than there are shuffle partitions
+    same_key = F.col(_KEY).eqNullSafe(F.col(_HEAVY))
+    one = F.lit(1).cast("bigint")
+    ordinary = side.join(heavy, same_key, "left_anti").select(
+        *columns, (one - 1).alias(_BUCKET), one.alias(_COPIES),
+        *[F.lit(False).alias(f"__has_{n}") for n in range(frames)])
+
+    parts = [F.col(f"parts_{n}") for n in range(frames)]
+    own = parts[number]
+    inner = reduce(mul, parts[:number], one)
+    others = reduce(mul, parts[number + 1:], inner)
+    chunks = F.least(F.col(_COPIES), own)
+    chunked = (side.join(heavy, same_key, "left_semi")
+               .groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
+               .join(heavy, same_key)
+               .withColumn(_CHUNK, F.explode(F.sequence(one - 1, chunks - 1))))
+    part = F.pmod(F.pmod(F.xxhash64(*columns), own) + F.col(_CHUNK), own)
+    buckets = F.transform(F.sequence(one - 1, others - 1), lambda n: (
+        F.floor(n / inner) * inner * own + part * inner + n % inner))
+    copies = F.floor(F.col(_COPIES) / chunks) + F.when(
+        F.col(_CHUNK) < F.col(_COPIES) % chunks, 1).otherwise(0)
+    split = chunked.select(*columns, F.explode(buckets).alias(_BUCKET), copies.alias(_COPIES),
+                           *[(F.col(f"rows_{n}") > 0).alias(f"__has_{n}") for n in range(frames)])
+    return ordinary.unionAll(split).select(
+        F.coalesce(F.col(_KEY).cast("string"), F.lit("")).alias(_PLACE[0]),
+        F.col(_KEY).isNull().alias(_PLACE[1]), "*").drop(_KEY)
+
+
+def _left_joins(frames: Sequence[DataFrame], on: str, suffixes: Sequence[tuple[str, str]]
+                ) -> DataFrame:
+    """The first frame left-joined to each of the others in turn."""
+    origins = column_origins(frames, on, suffixes)
+    output = [col(name) for name, _, _ in origins]
+    sides = [frame.select(col(require_column(frame, on)).alias(_KEY),
+                          *[col(c).alias(name) for name, n, c in origins if n == number])
+             for number, frame in enumerate(frames)]
+    heavy = heavy_keys(frames, on)
+    wide = sides[0]
+    if heavy.isEmpty():
+        for number, right in enumerate(sides[1:], 1):
+            right = right.withColumnRenamed(_KEY, f"{_KEY}_{number}")
+            wide = wide.join(right, F.col(_KEY).eqNullSafe(F.col(f"{_KEY}_{number}")), "left")
+        return wide.select(output)
+
+    # A set number of partitions keeps adaptive execution from merging buckets that
+    # are small to read but make many rows.
+    partitions = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wide = _spread(wide, 0, heavy, len(frames)).repartition(partitions, *_PLACE)
+    for number, right in enumerate(sides[1:], 1):
+        copies = f"{_COPIES}_{number}"
+        right = (_spread(right, number, heavy, len(frames))
+                 .withColumnRenamed(_COPIES, copies)
+                 .drop(*[f"__has_{n}" for n in range(len(frames))]))
+        # Where the key has rows on the right, a bucket without any makes no row.
+        wide = wide.join(right, _PLACE, "left").where(
+            ~F.col(f"__has_{number}") | F.col(copies).isNotNull())
+    for copies in [_COPIES, *[f"{_COPIES}_{n}" for n in range(1, len(frames))]]:
+        times = F.coalesce(F.col(copies), F.lit(1).cast("bigint"))
+        wide = wide.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("bigint"), times)))
+    return wide.select(output)
+
+
 def left_join_suffixed(left: DataFrame, right: DataFrame, on: str = KEY,
-                       suffixes: tuple[str, str] = ("_x", "_y"),
-                       hot_keys: Sequence[object] | None = None,
-                       salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                       suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Left outer equi-join on ``on`` that emits the key once and suffixes clashes.
 
     Every left row is kept and paired with each right row of the same key (NULL
@@ -81,137 +196,33 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: str = KEY,
     the left columns in order, then the right columns without the key. A column
     name found on both sides gets ``suffixes[0]`` on the left and
     ``suffixes[1]`` on the right; an empty suffix keeps the name.
-
-    ``hot_keys`` lists keys that hold many right rows; their matches are spread
-    over ``salt_buckets`` tasks. The result is the same with or without them,
-    provided every listed key has rows in ``right``, as keys found by
-    :func:`hot_keys_by_table` on the same table do.
-    """
-    left_key = require_column(left, on)
-    right_key = require_column(right, on)
-    new_left, right_cols, new_right = plan_column_names(left.columns, right.columns,
-                                                        left_key, right_key, suffixes)
-    out_key = new_left[left.columns.index(left_key)]
-
-    lhs = left.select([col(c).alias(n) for c, n in zip(left.columns, new_left)])
-    rhs = right.select([col(right_key).alias(_RIGHT_KEY)]
-                       + [col(c).alias(n) for c, n in zip(right_cols, new_right)])
-    condition = col(out_key).eqNullSafe(F.col(_RIGHT_KEY))
-    output = [col(n) for n in new_left] + [col(n) for n in new_right]
-
-    if not hot_keys:
-        return lhs.join(rhs, condition, "left").select(output)
-
-    return _salted_left_join(lhs, rhs, out_key, condition, output, hot_keys, salt_buckets)
-
-
-def _salted_left_join(lhs: DataFrame, rhs: DataFrame, out_key: str, condition, output,
-                      hot_keys: Sequence[object], buckets: int) -> DataFrame:
-    """The left join with the right rows of ``hot_keys`` spread over ``buckets``.
-
-    Right rows of hot keys are first collapsed into distinct rows with a copy
-    count (combined map-side), so a hot group of identical copies crosses the
-    network as one row. A row with many copies is cut into at most ``buckets``
-    chunks. Each chunk goes to the bucket given by a hash of its content and
-    chunk number, which a re-run task computes again identically. Left rows of
-    hot keys are replicated to every bucket; after the join the copies are
-    expanded again. A hot key has right rows, so a replica without a match is
-    an artefact of the split and is dropped. Rows of other keys join as usual.
     """
-    left_hot = in_keys(col(out_key), hot_keys)
-    right_hot = in_keys(F.col(_RIGHT_KEY), hot_keys)
-    right_columns = [col(c) for c in rhs.columns]
-
-    cold = rhs.where(~right_hot).select(*right_columns, F.lit(0).alias(_RIGHT_SALT),
-                                        F.lit(1).cast("bigint").alias(_COPIES))
-    distinct = rhs.where(right_hot).groupBy(*right_columns).agg(F.count(F.lit(1)).alias(_COPIES))
-    chunks = F.least(F.col(_COPIES), F.lit(buckets).cast("bigint"))
-    chunked = distinct.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1))
-                              .alias(_CHUNK))
-    per_chunk = (F.floor(F.col(_COPIES) / chunks)
-                 + F.when(F.col(_CHUNK) < F.pmod(F.col(_COPIES), chunks), 1).otherwise(0))
-    content = F.xxhash64(*right_columns)
-    hot = chunked.select(*right_columns,
-                         F.pmod(content + F.col(_CHUNK), F.lit(buckets)).cast("int").alias(_RIGHT_SALT),
-                         per_chunk.cast("bigint").alias(_COPIES))
-    right = cold.unionByName(hot).withColumn(_MATCHED, F.lit(True))
-
-    spread = F.when(left_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    left = lhs.withColumn(_LEFT_SALT, F.explode(spread))
-    joined = left.join(right, condition & (F.col(_LEFT_SALT) == F.col(_RIGHT_SALT)), "left")
-    kept = joined.where(~(left_hot & F.col(_MATCHED).isNull()))
-    copies = F.sequence(F.lit(1).cast("bigint"), F.coalesce(F.col(_COPIES), F.lit(1).cast("bigint")))
-    return kept.select(*output, F.explode(copies).alias(_COPY)).select(output)
-
-
-def hot_keys_by_table(tables: Mapping[str, DataFrame], on: str = KEY,
-                      min_rows: int = DEFAULT_HOT_KEY_ROWS,
-                      limit: int = DEFAULT_HOT_KEY_LIMIT) -> dict[str, list[object]]:
-    """Keys holding at least ``min_rows`` rows, per table, in one aggregate job.
-
-    Only the key columns are scanned and counts are combined map-side before
-    the shuffle. At most ``limit`` keys are returned in all (the largest), so
-    the list brought to the driver has a fixed bound.
-    """
-    if not tables:
-        return {}
-    parts = [df.select(F.lit(name).alias("table_name"),
-                       col(require_column(df, on)).alias("key"))
-             for name, df in tables.items()]
-    keys = parts[0]
-    for part in parts[1:]:
-        keys = keys.unionByName(part)
-    heavy = (keys.groupBy("table_name", "key").count()
-             .where(F.col("count") >= min_rows)
-             .orderBy(F.desc("count")).limit(limit).collect())
-    found: dict[str, list[object]] = {}
-    for row in heavy:
-        found.setdefault(row["table_name"], []).append(row["key"])
-    return found
+    return _left_joins([left, right], on, [suffixes])
 
 
 # The tables joined to ``assembly``, in join order.
 WIDE_RIGHT_TABLES = ("assembly_stats", "checkm2", "run", "sylph")
+WIDE_SUFFIXES = [("_x", "_y"), *[("", f"_{name}") for name in WIDE_RIGHT_TABLES[1:]]]
 
 
-def wide_suffixes(position: int, name: str) -> tuple[str, str]:
-    """Suffixes of the join of the ``position``-th right table, named ``name``."""
-    return ("_x", "_y") if position == 0 else ("", f"_{name}")
+def _wide_frames(sources: Mapping[str, DataFrame]) -> list[DataFrame]:
+    return [sources[name] for name in ("assembly", *WIDE_RIGHT_TABLES)]
 
 
-def sample_wide_table(sources: Mapping[str, DataFrame], on: str = KEY,
-                      hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-                      salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                      hot_keys: Mapping[str, Sequence[object]] | None = None) -> DataFrame:
+def sample_wide_table(sources: Mapping[str, DataFrame], on: str = KEY) -> DataFrame:
     """The wide table: ``assembly`` left-joined to the other four source tables.
 
-    ``sources`` maps table names to frames. Hot keys of the right tables are
-    searched for unless ``hot_keys`` gives them (per table) or ``hot_key_rows``
-    is None.
+    ``sources`` maps table names to frames.
     """
-    rights = {name: sources[name] for name in WIDE_RIGHT_TABLES}
-    if hot_keys is None:
-        hot_keys = hot_keys_by_table(rights, on, hot_key_rows) if hot_key_rows else {}
-    wide = sources["assembly"]
-    for position, name in enumerate(WIDE_RIGHT_TABLES):
-        wide = left_join_suffixed(wide, rights[name], on, wide_suffixes(position, name),
-                                  hot_keys=hot_keys.get(name), salt_buckets=salt_buckets)
-    return wide
+    return _left_joins(_wide_frames(sources), on, WIDE_SUFFIXES)
 
 
 def wide_column_origins(sources: Mapping[str, DataFrame], on: str = KEY
                         ) -> dict[str, tuple[str, str]]:
     """For each wide-table column, the source table and column it comes from."""
-    left_key = require_column(sources["assembly"], on)
-    origins = [(c, "assembly", c) for c in sources["assembly"].columns]
-    for position, name in enumerate(WIDE_RIGHT_TABLES):
-        right = sources[name]
-        new_left, right_cols, new_right = plan_column_names(
-            [o[0] for o in origins], right.columns, left_key, require_column(right, on),
-            wide_suffixes(position, name))
-        origins = [(n, t, c) for n, (_, t, c) in zip(new_left, origins)] + \
-            [(n, name, c) for n, c in zip(new_right, right_cols)]
-    return {n: (t, c) for n, t, c in origins}
+    tables = ("assembly", *WIDE_RIGHT_TABLES)
+    return {name: (tables[number], column) for name, number, column
+            in column_origins(_wide_frames(sources), on, WIDE_SUFFIXES)}
 
 
 # Equivalent SQL (DuckDB or Spark SQL) for the wide table over views named

@@ -23,7 +23,7 @@ SPECIES_REPORT_FILE = "species_report.csv"
 
 
 def write_count_report(counts: DataFrame, label: str, reports_dir: str,
-                       file_name: str = SPECIES_REPORT_FILE, replace: bool = False) -> DataFrame:
+                       file_name: str = SPECIES_REPORT_FILE) -> DataFrame:
     """Write ``(label, count)`` largest first as one headed CSV in ``reports_dir``.
 
     Ties are ordered by label. Empty counts give a header-only file. Returns
@@ -32,19 +32,18 @@ def write_count_report(counts: DataFrame, label: str, reports_dir: str,
     shared_dir(counts.sparkSession)
     stored = counts.checkpoint(eager=True)
     ordered = stored.orderBy(F.desc("count"), F.asc_nulls_last(label))
-    write_delimited(ordered, f"{reports_dir.rstrip('/')}/{file_name}", single_file=True,
-                    replace=replace)
+    write_delimited(ordered, f"{reports_dir.rstrip('/')}/{file_name}", single_file=True)
     return stored
 
 
-def write_species_report(wide: DataFrame, reports_dir: str, replace: bool = False) -> DataFrame:
+def write_species_report(wide: DataFrame, reports_dir: str) -> DataFrame:
     """The species report of a (stored) wide table: ``species,count``."""
-    return write_count_report(species_counts(wide), "species", reports_dir, replace=replace)
+    return write_count_report(species_counts(wide), "species", reports_dir)
 
 
 def write_taxa_report(tables: Mapping[str, DataFrame], output: str, taxon_level: str = "species",
-                      min_count: int = 1, precounted: Mapping[str, DataFrame] | None = None,
-                      replace: bool = False) -> DataFrame:
+                      min_count: int = 1, precounted: Mapping[str, DataFrame] | None = None
+                      ) -> DataFrame:
     """Counts per taxon for every table with the taxon column, as one TSV.
 
     Columns ``table_name, taxon, count``, ordered by table, then count
@@ -55,12 +54,12 @@ def write_taxa_report(tables: Mapping[str, DataFrame], output: str, taxon_level:
     shared_dir(counts.sparkSession)
     stored = counts.checkpoint(eager=True)
     ordered = stored.orderBy("table_name", F.desc("count"), F.asc_nulls_last("taxon"))
-    write_delimited(ordered, output, sep="\t", single_file=True, replace=replace)
+    write_delimited(ordered, output, sep="\t", single_file=True)
     return stored
 
 
 def report_taxa_counts(warehouse: Warehouse, output: str, taxon_level: str = "species",
-                       min_count: int = 1, replace: bool = False) -> DataFrame:
+                       min_count: int = 1) -> DataFrame:
     """:func:`write_taxa_report` over every table stored in the warehouse."""
     tables = {name: warehouse.read(name) for name in warehouse.tables()}
-    return write_taxa_report(tables, output, taxon_level, min_count, replace=replace)
+    return write_taxa_report(tables, output, taxon_level, min_count)

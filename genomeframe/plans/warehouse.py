@@ -18,8 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from genomeframe.operators.curation import drop_species, empty_stats_scaffold, stats_scaffold
-from genomeframe.operators.fanout import wide_row_count
-from genomeframe.operators.joins import DEFAULT_HOT_KEY_ROWS, sample_wide_table
+from genomeframe.operators.joins import sample_wide_table
 from genomeframe.sinks.delimited import check_exportable, write_delimited
 from genomeframe.sinks.warehouse import Warehouse
 
@@ -39,14 +38,8 @@ class BuildResult:
     gzip_path: str
 
 
-class WideTableTooLarge(RuntimeError):
-    """The wide table would have more rows than the caller allows."""
-
-
 def build_warehouse(warehouse: Warehouse, sources: Mapping[str, DataFrame], csv_path: str,
-                    gzip_path: str | None = None, replace_exports: bool = False,
-                    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-                    max_rows: int | None = None) -> BuildResult:
+                    gzip_path: str | None = None) -> BuildResult:
     """Store the wide table and the run table, then export the wide table.
 
     ``sources`` maps the five source table names to frames read with their
@@ -54,25 +47,16 @@ def build_warehouse(warehouse: Warehouse, sources: Mapping[str, DataFrame], csv_
     path with ``.gz`` appended). Each table is replaced only after its new
     contents are completely written.
 
-    The number of wide rows is computed first from per-key counts and logged;
-    with ``max_rows`` set, a larger wide table raises
-    :class:`WideTableTooLarge` before anything is written.
+    A second build with the same paths replaces tables and exports; what it
+    replaces stays readable until the new version is complete.
     """
-    if max_rows is not None:
-        planned = wide_row_count(sources).first()["rows"]
-        log.info("%s will have %d rows", WIDE_TABLE, planned)
-        if planned > max_rows:
-            raise WideTableTooLarge(
-                f"{WIDE_TABLE} would have {planned} rows, more than the {max_rows} allowed; "
-                "see sample_fan_out for the keys that multiply")
-    wide = sample_wide_table(sources, hot_key_rows=hot_key_rows)
-    stored = warehouse.replace(WIDE_TABLE, wide)
+    stored = warehouse.replace(WIDE_TABLE, sample_wide_table(sources))
     warehouse.replace(RUN_TABLE, sources["run"])
     rows, columns = stored.count(), len(stored.columns)
     log.info("stored %s with %d rows and %d columns", WIDE_TABLE, rows, columns)
     gzip_path = gzip_path or csv_path.rstrip("/") + ".gz"
-    write_delimited(stored, csv_path, replace=replace_exports)
-    write_delimited(stored, gzip_path, compression="gzip", replace=replace_exports)
+    write_delimited(stored, csv_path)
+    write_delimited(stored, gzip_path, compression="gzip")
     return BuildResult(stored, rows, columns, csv_path, gzip_path)
 
 
@@ -103,7 +87,7 @@ def curate_warehouse(warehouse: Warehouse, rebuild_table: bool = False,
 
 
 def export_table(warehouse: Warehouse, table: str | None, output: str,
-                 compression: str | None = None, replace: bool = False,
+                 compression: str | None = None,
                  single_file: bool = False) -> str:
     """Export an allow-listed table (``atb_tables`` or ``nf_stats``) as headed CSV.
 
@@ -113,4 +97,4 @@ def export_table(warehouse: Warehouse, table: str | None, output: str,
     """
     name = check_exportable(table)
     return write_delimited(warehouse.read(name), output, compression=compression,
-                           replace=replace, single_file=single_file)
+                           single_file=single_file)

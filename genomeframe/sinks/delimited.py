@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from genomeframe.sinks.folders import sibling, switch_folder
+
 CSV_DIALECT = {
     "header": "true",
     "quote": '"',
@@ -37,18 +39,20 @@ EXPORTABLE_TABLES = ("atb_tables", "nf_stats")
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str | None = None,
-                    single_file: bool = False, replace: bool = False) -> str:
+                    single_file: bool = False) -> str:
     """Write ``df`` as headed delimited text at ``path`` and return ``path``.
 
     ``single_file`` funnels the rows through one writer task, which keeps an
-    ordered frame in order; use it for reports, not for large tables. An
-    existing ``path`` is an error unless ``replace`` is set.
+    ordered frame in order; use it for reports, not for large tables. The
+    export takes its place only when it is complete; an earlier one is kept beside it.
     """
     out = df.coalesce(1) if single_file else df
     writer = out.write.options(**CSV_DIALECT).option("sep", sep)
     if compression:
         writer = writer.option("compression", compression)
-    writer.mode("overwrite" if replace else "errorifexists").csv(path)
+    written = sibling(path, "new")
+    writer.csv(written)
+    switch_folder(df.sparkSession, written, path)
     return path
 
 

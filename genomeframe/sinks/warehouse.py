@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from genomeframe.functions.columns import quoted
+from genomeframe.sinks.folders import folder_exists, move_folder, remove_folder
 
 log = logging.getLogger(__name__)
 
@@ -101,9 +102,7 @@ class Warehouse:
             return
         self._written.discard(path)
         try:
-            jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            jvm_path.getFileSystem(conf).delete(jvm_path, True)
+            remove_folder(self.spark, path)
         except Exception as error:
             log.warning("could not remove superseded version %s: %s", path, error)
 
@@ -124,7 +123,7 @@ class Warehouse:
             if previous is not None:
                 self.spark.sql(f"DROP TABLE {table}")
             self.spark.catalog.createTable(table, path=target, source="parquet",
-                                           schema=df.schema)
+                                           schema=df.schema, recursiveFileLookup="true")
         self._remove_own(self._normal(previous))
         log.info("table %s.%s now reads %s", self.database, name, target)
         return self.read(name)
@@ -145,6 +144,22 @@ class Warehouse:
             return
         df.write.format("parquet").mode("append").saveAsTable(self.qualified(name))
 
+    def add_batch(self, name: str, df: DataFrame, batch: str) -> None:
+        """Add the rows of ``df`` to the existing table ``name`` as the batch ``batch``.
+
+        Readers see the whole batch or none of it, and a batch that the table has
+        already adds nothing, so a stream may repeat it after a restart.
+        """
+        location = self.table_location(name)
+        if location is None:
+            raise TableNotFound(f"table {self.database}.{name} does not exist")
+        folder = f"{location}/batch-{batch}"
+        if folder_exists(self.spark, folder):
+            return
+        pending = f"{location}/_pending-{uuid.uuid4().hex}"
+        df.write.parquet(pending)
+        move_folder(self.spark, pending, folder)
+
     def drop(self, name: str) -> None:
         """Remove table ``name``; its files go too only if this object wrote them."""
         previous = self._normal(self.table_location(name))

@@ -1,18 +1,18 @@
 """Ready-to-run streaming jobs over a folder of the collection's Parquet tables.
 
 Each job streams one table, processes everything available, stops, and
-returns what its sink holds. Running it again with the same checkpoint
-resumes where it stopped.
+returns what its table holds. Run again with the same warehouse and checkpoint,
+it resumes where it stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from genomeframe.jobs import new_warehouse
 from genomeframe.operators.joins import WIDE_RIGHT_TABLES
-from genomeframe.sources.schemas import NF_STATS
+from genomeframe.plans.warehouse import STATS_TABLE, WIDE_TABLE
+from genomeframe.sinks.warehouse import Warehouse
 from genomeframe.sources.tables import read_table, stream_table
 from genomeframe.streaming import warehouse as streams
 
@@ -21,42 +21,43 @@ def _static_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     return {name: read_table(spark, source_dir, name) for name in WIDE_RIGHT_TABLES}
 
 
-def stream_sample_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Streams ``assembly`` into ``atb_tables``; returns the appended rows."""
-    _, folder = new_warehouse(spark, "stream_sample_wide_table")
-    output = f"{folder}/atb_tables"
-    assembly = stream_table(spark, source_dir, "assembly")
-    static = _static_sources(spark, source_dir)
-    query = streams.append_wide_rows(assembly, static, output, f"{folder}/checkpoint")
-    query.awaitTermination()
-    return streams.read_appended(spark, output, streams.wide_schema(assembly, static))
+def _place(spark: SparkSession, label: str, warehouse: Warehouse | None, checkpoint: str | None
+           ) -> tuple[Warehouse, str]:
+    """The warehouse and checkpoint given, or new ones."""
+    if warehouse is None or checkpoint is None:
+        fresh, folder = new_warehouse(spark, label)
+        return warehouse or fresh, checkpoint or f"{folder}/checkpoint"
+    return warehouse, checkpoint
 
 
-def stream_distinct_sample_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Streams ``run`` into ``nf_stats``; returns the pairs appended."""
-    _, folder = new_warehouse(spark, "stream_distinct_sample_runs")
-    output = f"{folder}/nf_stats"
-    query = streams.append_new_sample_runs(stream_table(spark, source_dir, "run"), output,
-                                           f"{folder}/checkpoint")
-    query.awaitTermination()
-    return spark.read.schema(NF_STATS).parquet(output).select("sample_accession",
-                                                              "run_accession")
+def stream_sample_wide_table(spark: SparkSession, source_dir: str,
+                             warehouse: Warehouse | None = None, checkpoint: str | None = None
+                             ) -> DataFrame:
+    """Streams ``assembly`` into the warehouse table ``atb_tables`` and returns it."""
+    warehouse, checkpoint = _place(spark, "stream_sample_wide_table", warehouse, checkpoint)
+    streams.append_wide_rows(stream_table(spark, source_dir, "assembly"),
+                             _static_sources(spark, source_dir), warehouse,
+                             checkpoint).awaitTermination()
+    return warehouse.read(WIDE_TABLE)
 
 
-def stream_species_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_distinct_sample_runs(spark: SparkSession, source_dir: str,
+                                warehouse: Warehouse | None = None, checkpoint: str | None = None
+                                ) -> DataFrame:
+    """Streams ``run`` into the warehouse table ``nf_stats``; returns its pairs."""
+    warehouse, checkpoint = _place(spark, "stream_distinct_sample_runs", warehouse, checkpoint)
+    streams.append_new_sample_runs(stream_table(spark, source_dir, "run"), warehouse,
+                                   checkpoint).awaitTermination()
+    return warehouse.read(STATS_TABLE).select("sample_accession", "run_accession")
+
+
+def stream_species_counts(spark: SparkSession, source_dir: str,
+                          warehouse: Warehouse | None = None, checkpoint: str | None = None
+                          ) -> DataFrame:
     """Keeps the species counts current while ``assembly`` streams in."""
-    _, folder = new_warehouse(spark, "stream_species_counts")
-    output = f"{folder}/species_counts"
-    query = streams.maintain_species_counts(stream_table(spark, source_dir, "assembly"),
-                                            _static_sources(spark, source_dir), output,
-                                            f"{folder}/checkpoint")
-    query.awaitTermination()
-    return _read_or_empty(spark, output, "species string, count bigint")
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet data at ``path``, or no rows when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    warehouse, checkpoint = _place(spark, "stream_species_counts", warehouse, checkpoint)
+    streams.maintain_species_counts(stream_table(spark, source_dir, "assembly"),
+                                    _static_sources(spark, source_dir), warehouse,
+                                    checkpoint).awaitTermination()
+    return warehouse.read(streams.SPECIES_TABLE, allow_missing=True,
+                          missing_schema="species string, count bigint")

@@ -7,10 +7,9 @@
 * ``maintain_species_counts``: a running count of wide rows per species,
   kept without building the wide rows.
 
-Every query keeps its progress in a checkpoint folder. Sinks are exactly
-once: the file sink commits each micro-batch through its own log, and the
-per-batch writers replace the output of a replayed batch, so a restart after a
-stop neither loses nor repeats rows; aggregate and de-duplication state lives
+Every query keeps its progress in a checkpoint folder and writes to a warehouse
+table. A micro-batch that a restart repeats adds nothing, so no row is lost or
+repeated; aggregate and de-duplication state lives
 in the state store and is restored from the checkpoint. No watermark is used: the data carries
 no event time that bounds lateness, and no row may be dropped for arriving
 late, so de-duplication state grows with the number of distinct pairs. Use
@@ -19,21 +18,24 @@ the RocksDB state store provider for large state (see ``STATE_STORE_CONF``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructField, StructType
 
 from genomeframe.functions.columns import col, require_column
-from genomeframe.operators.curation import RUN_KEY
+from genomeframe.operators.curation import RUN_KEY, empty_stats_scaffold
 from genomeframe.operators.fanout import KEY_COLUMNS, WEIGHT, key_columns, right_key_factors
-from genomeframe.operators.joins import (DEFAULT_HOT_KEY_ROWS, WIDE_RIGHT_TABLES,
-                                         hot_keys_by_table, sample_wide_table)
+from genomeframe.operators.joins import WIDE_RIGHT_TABLES, sample_wide_table, wide_column_origins
+from genomeframe.plans.warehouse import STATS_TABLE, WIDE_TABLE
 from genomeframe.session import shared_dir
+from genomeframe.sinks.warehouse import Warehouse
 from genomeframe.sources.schemas import KEY, NF_STATS
 
+SPECIES_TABLE = "species_counts"
+
 # Session setting that keeps streaming state in RocksDB on local disk with
 # checkpointed snapshots, instead of in executor memory.
 STATE_STORE_CONF = {
@@ -59,65 +61,67 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFram
     return tagged.join(keys, KEY_COLUMNS, "left_semi").drop(*KEY_COLUMNS)
 
 
+def _add_batches(rows: DataFrame, warehouse: Warehouse, table: str, checkpoint: str,
+                 available_now: bool, prepare: Callable[[DataFrame], DataFrame] | None = None
+                 ) -> StreamingQuery:
+    """Start a query adding each micro-batch to ``table`` once. Batches are named by the
+    id that the checkpoint keeps for its query, so those of another one never clash."""
+    def add(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        warehouse.add_batch(table, prepare(batch) if prepare else batch, f"{query}-{number}")
+
+    return _start(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint),
+                  available_now)
+
+
 def append_wide_rows(assembly: DataFrame, static_sources: Mapping[str, DataFrame],
-                     output_path: str, checkpoint: str, available_now: bool = True,
-                     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> StreamingQuery:
-    """Start a query appending the wide rows of arriving assembly rows below ``output_path``.
+                     warehouse: Warehouse, checkpoint: str, available_now: bool = True,
+                     table: str = WIDE_TABLE) -> StreamingQuery:
+    """Start a query appending the wide rows of arriving assembly rows to ``table``.
 
     ``static_sources`` holds ``assembly_stats``, ``checkm2``, ``run`` and
     ``sylph``. Matching, column names and fan-out are those of the batch wide
     table. Each micro-batch first cuts the static tables down to the keys it
-    carries, so only matching static rows are shuffled; keys that are hot in a
-    static table are found once, at start, and salted in every micro-batch.
-
-    Micro-batch ``n`` is written to its own folder ``batch-<n>``, replaced when
-    the batch is replayed after a restart, so every row lands exactly once.
-    Read the result with :func:`read_appended`.
+    carries, so only matching static rows are shuffled.
     """
-    rights = {name: static_sources[name] for name in WIDE_RIGHT_TABLES}
-    hot = hot_keys_by_table(rights, KEY, hot_key_rows) if hot_key_rows else {}
+    if not warehouse.exists(table):
+        schema = wide_schema(assembly, static_sources)
+        warehouse.replace(table, warehouse.spark.createDataFrame([], schema))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def widen(batch: DataFrame) -> DataFrame:
         keys = batch.select(*key_columns(batch)).distinct()
-        cut = {name: restrict_to_keys(df, keys) for name, df in rights.items()}
-        wide = sample_wide_table({"assembly": batch, **cut}, hot_keys=hot)
-        wide.write.mode("overwrite").parquet(f"{output_path}/batch-{batch_id:012d}")
-
-    writer = assembly.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+        return sample_wide_table({"assembly": batch, **{
+            name: restrict_to_keys(static_sources[name], keys) for name in WIDE_RIGHT_TABLES}})
 
+    return _add_batches(assembly, warehouse, table, checkpoint, available_now, widen)
 
-def wide_schema(assembly: DataFrame, static_sources: Mapping[str, DataFrame]):
-    """Schema of the wide rows of ``assembly`` (resolved without running a job)."""
-    empty = assembly.sparkSession.createDataFrame([], assembly.schema)
-    return sample_wide_table({"assembly": empty, **static_sources}, hot_keys={}).schema
 
+def wide_schema(assembly: DataFrame, static_sources: Mapping[str, DataFrame]) -> StructType:
+    """Schema of the wide rows of ``assembly``."""
+    sources = {"assembly": assembly, **static_sources}
+    return StructType([StructField(name, sources[table].schema[column].dataType)
+                       for name, (table, column) in wide_column_origins(sources).items()])
 
-def read_appended(spark, output_path: str, schema) -> DataFrame:
-    """Everything :func:`append_wide_rows` has written below ``output_path``."""
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(output_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
 
-
-def append_new_sample_runs(run: DataFrame, output_path: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Start a query appending each new (sample, run) pair once, with NULL QC columns."""
+def append_new_sample_runs(run: DataFrame, warehouse: Warehouse, checkpoint: str,
+                           available_now: bool = True, table: str = STATS_TABLE
+                           ) -> StreamingQuery:
+    """Start a query appending each new (sample, run) pair to ``table`` once, with NULL
+    QC columns."""
+    if not warehouse.exists(table):
+        warehouse.replace(table, empty_stats_scaffold(warehouse.spark))
     pairs = run.select(col(require_column(run, KEY)).alias(KEY),
                        col(require_column(run, RUN_KEY)).alias(RUN_KEY)).dropDuplicates()
     extra = [F.lit(None).cast(f.dataType).alias(f.name)
              for f in NF_STATS.fields if f.name not in (KEY, RUN_KEY)]
-    rows = pairs.select(KEY, RUN_KEY, *extra)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, output_path)
+    return _add_batches(pairs.select(KEY, RUN_KEY, *extra), warehouse, table, checkpoint,
+                        available_now)
 
 
 def maintain_species_counts(assembly: DataFrame, static_sources: Mapping[str, DataFrame],
-                            output_path: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Start a query keeping ``(species, count)`` of the wide rows current at ``output_path``.
+                            warehouse: Warehouse, checkpoint: str, available_now: bool = True,
+                            table: str = SPECIES_TABLE) -> StreamingQuery:
+    """Start a query keeping ``(species, count)`` of the wide rows current in ``table``.
 
     The static tables are reduced once, at start, to the number of wide rows
     per species that one assembly row of each key yields; that table is
@@ -136,7 +140,7 @@ def maintain_species_counts(assembly: DataFrame, static_sources: Mapping[str, Da
               .agg(F.sum(F.coalesce(F.col(WEIGHT), F.lit(1).cast("bigint"))).alias("count")))
 
     def replace_counts(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        warehouse.replace(table, batch)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(replace_counts)
               .option("checkpointLocation", checkpoint))

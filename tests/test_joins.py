@@ -1,8 +1,11 @@
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from warehouse_examples import brute_force_wide, make_sources, multiset
-from genomeframe.operators.joins import (hot_keys_by_table, left_join_suffixed,
-                                         sample_wide_table, wide_column_origins)
+from warehouse_examples import SOURCES, brute_force_wide, make_sources, multiset
+from genomeframe.operators.joins import (heavy_keys, left_join_suffixed, sample_wide_table,
+                                         wide_column_origins)
 
 
 def test_wide_table_columns_follow_the_layout(spark):
@@ -17,13 +20,33 @@ def test_wide_table_equals_nested_loop_join(spark):
     assert multiset(wide.collect()) == multiset(brute_force_wide())
 
 
-def test_salted_hot_keys_give_the_same_rows(spark):
-    sources = make_sources(spark)
-    hot = hot_keys_by_table({n: sources[n] for n in ("assembly_stats", "run", "sylph")},
-                            min_rows=2)
-    assert None in hot["assembly_stats"] and "SAMN2" in hot["sylph"]
-    wide = sample_wide_table(sources, hot_key_rows=2, salt_buckets=3)
-    assert multiset(wide.collect()) == multiset(brute_force_wide())
+def made_up_tables(rows_by_table, filler=40):
+    """Tables with the given number of rows for each key, and ordinary keys besides."""
+    tables = {}
+    for name, (schema, _) in SOURCES.items():
+        width = schema.count(",")
+        value = 7 if name == "assembly_stats" else 0.5 if name == "checkm2" else "v"
+        rows = [(key, value, *[f"{name}{i // 2}"] * (width - 1))
+                for key, count in rows_by_table.get(name, {}).items() for i in range(count)]
+        tables[name] = (schema, rows + [(f"F{i}", value, *["f"] * (width - 1))
+                                        for i in range(filler)])
+    return tables
+
+
+@pytest.mark.parametrize("rows", [
+    {"assembly": {"K": 900}, "run": {"K": 2}},
+    {"assembly": {"K": 2}, "sylph": {"K": 900}},
+    {name: {None: 5} for name in SOURCES},
+    {"assembly": {"K": 700, None: 3}, "assembly_stats": {None: 9}, "sylph": {None: 30, "Z": 50}},
+], ids=["left", "right", "product", "unmatched"])
+def test_heavy_keys_are_complete_and_spread(spark, rows):
+    tables = made_up_tables(rows)
+    sources = make_sources(spark, tables)
+    assert heavy_keys([sources[n] for n in SOURCES]).count() >= 1
+    wide = sample_wide_table(sources)
+    assert multiset(wide.collect()) == multiset(brute_force_wide(tables))
+    by_task = [r["count"] for r in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(by_task) < 0.6 * sum(by_task)
 
 
 def test_left_join_suffixes_both_sides_and_keeps_unmatched(spark):
@@ -43,7 +66,6 @@ def test_clash_is_found_ignoring_case(spark):
 
 
 def test_suffix_that_still_clashes_raises(spark):
-    import pytest
     left = spark.createDataFrame([("a", "x", "z")], "sample_accession string, c string, c_y string")
     right = spark.createDataFrame([("a", "y")], "sample_accession string, c string")
     with pytest.raises(ValueError):
@@ -58,7 +80,7 @@ def test_column_origins(spark):
 
 
 def test_plan_has_no_cartesian_product_and_one_exchange_per_table(spark):
-    wide = sample_wide_table(make_sources(spark), hot_key_rows=None)
+    wide = sample_wide_table(make_sources(spark, made_up_tables({})))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = wide._jdf.queryExecution().executedPlan().toString()
@@ -82,38 +104,37 @@ def test_sizing_grows_with_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
 
 
-def test_hot_group_of_copies_is_split_and_expanded(spark):
+def test_group_of_copies_is_split_and_expanded(spark):
     left = spark.createDataFrame([("K", 1), ("K", 2), (None, 3), ("J", 4)],
                                  "sample_accession string, a int")
-    rows = [("K", "same")] * 10 + [("K", "other"), (None, "n"), (None, "n"), ("Z", "z")]
+    rows = [("K", "same")] * 1000 + [("K", "other"), (None, "n"), (None, "n"), ("Z", "z")]
     right = spark.createDataFrame(rows, "sample_accession string, b string")
-    joined = left_join_suffixed(left, right, hot_keys=["K", None], salt_buckets=3)
+    joined = left_join_suffixed(left, right)
     expected = [(lk, a, b) for lk, a in [("K", 1), ("K", 2), (None, 3), ("J", 4)]
                 for b in ([rb for rk, rb in rows if rk == lk] or [None])]
     assert multiset(joined.collect()) == multiset(expected)
-    assert joined.count() == 2 * 11 + 2 + 1
+    by_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(by_task) < 0.6 * sum(by_task)
 
 
-def test_salted_join_agrees_with_nested_loops(spark):
-    from hypothesis import HealthCheck, given, settings
-    from hypothesis import strategies as st
-
-    keys = st.sampled_from(["K", "k", "K ", None, "J"])
+def test_join_agrees_with_nested_loops(spark):
+    keys = st.sampled_from(["K", "k", "K ", "", None, "J"])
     left_rows = st.lists(st.tuples(keys, st.integers(0, 3)), min_size=1, max_size=6)
     right_rows = st.lists(st.tuples(keys, st.sampled_from(["x", "y", None])), max_size=12)
-    hot = st.lists(keys, max_size=3)
 
     @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-    @given(left_rows, right_rows, hot, st.integers(1, 5))
-    def agree(lefts, rights, hot_keys, buckets):
+    @given(left_rows, right_rows)
+    def agree(lefts, rights):
         left = spark.createDataFrame(lefts, "sample_accession string, a int")
         right = spark.createDataFrame(rights, "sample_accession string, b string")
-        # A hot key must hold right rows; keep only those that do.
-        hot_keys = [k for k in hot_keys if any(r[0] == k for r in rights)]
-        joined = left_join_suffixed(left, right, hot_keys=hot_keys or None,
-                                    salt_buckets=buckets)
         expected = [(lk, a, b) for lk, a in lefts
                     for b in ([rb for rk, rb in rights if rk == lk] or [None])]
-        assert multiset(joined.collect()) == multiset(expected)
+        assert multiset(left_join_suffixed(left, right).collect()) == multiset(expected)
 
     agree()
+
+
+def test_join_of_an_empty_left_table(spark):
+    left = spark.createDataFrame([], "sample_accession string, a int")
+    right = spark.createDataFrame([("K", "x")], "sample_accession string, b string")
+    assert left_join_suffixed(left, right).collect() == []

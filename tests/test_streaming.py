@@ -6,6 +6,7 @@ from warehouse_examples import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs
 from genomeframe.operators.joins import sample_wide_table
 from genomeframe.operators.reports import species_counts_from_sources
+from genomeframe.sinks.warehouse import Warehouse
 from genomeframe.sources.schemas import SCHEMAS
 from genomeframe.streaming import warehouse as streams
 
@@ -20,41 +21,44 @@ def test_wide_rows_stream_survives_a_restart(spark, scratch):
     sources = make_sources(spark)
     static = {n: sources[n] for n in ("assembly_stats", "checkm2", "run", "sylph")}
     rows = SOURCES["assembly"][1]
-    inbox, out, ckpt = str(scratch / "in"), str(scratch / "out"), str(scratch / "ckpt")
+    inbox, ckpt = str(scratch / "in"), str(scratch / "ckpt")
+    warehouse = Warehouse(spark, f"stream_{uuid.uuid4().hex[:8]}", str(scratch / "warehouse"))
     write_part(spark, rows[:3], ASSEMBLY_SCHEMA, inbox)
     stream = spark.readStream.schema(ASSEMBLY_SCHEMA).parquet(inbox)
-    streams.append_wide_rows(stream, static, out, ckpt).awaitTermination()
+    streams.append_wide_rows(stream, static, warehouse, ckpt).awaitTermination()
     write_part(spark, rows[3:], ASSEMBLY_SCHEMA, inbox)
     stream = spark.readStream.schema(ASSEMBLY_SCHEMA).parquet(inbox)
-    streams.append_wide_rows(stream, static, out, ckpt).awaitTermination()
-    streams.append_wide_rows(stream, static, out, ckpt).awaitTermination()
-    back = streams.read_appended(spark, out, streams.wide_schema(stream, static))
-    assert back.columns == sample_wide_table(sources).columns
+    streams.append_wide_rows(stream, static, warehouse, ckpt).awaitTermination()
+    streams.append_wide_rows(stream, static, warehouse, ckpt).awaitTermination()
+    back = warehouse.read("atb_tables")
+    assert back.schema == sample_wide_table(sources).schema
     assert multiset(back.collect()) == multiset(brute_force_wide())
+    # Another checkpoint reads everything again and overwrites nothing.
+    streams.append_wide_rows(stream, static, warehouse, ckpt + "-2").awaitTermination()
+    assert warehouse.read("atb_tables").count() == 2 * len(brute_force_wide())
 
 
-def test_wide_rows_stream_with_salted_keys(spark, scratch):
-    sources = make_sources(spark)
-    static = {n: sources[n] for n in ("assembly_stats", "checkm2", "run", "sylph")}
-    inbox, out, ckpt = str(scratch / "in"), str(scratch / "out"), str(scratch / "ckpt")
-    write_part(spark, SOURCES["assembly"][1], ASSEMBLY_SCHEMA, inbox)
-    stream = spark.readStream.schema(ASSEMBLY_SCHEMA).parquet(inbox)
-    streams.append_wide_rows(stream, static, out, ckpt, hot_key_rows=2).awaitTermination()
-    back = streams.read_appended(spark, out, streams.wide_schema(stream, static))
-    assert multiset(back.collect()) == multiset(brute_force_wide())
+def test_repeated_batch_adds_nothing(spark, scratch):
+    warehouse = Warehouse(spark, f"stream_{uuid.uuid4().hex[:8]}", str(scratch / "warehouse"))
+    rows = spark.range(3)
+    warehouse.replace("numbers", rows)
+    for batch in ("a-0", "a-0", "a-1"):
+        warehouse.add_batch("numbers", rows, batch)
+    assert warehouse.read("numbers").count() == 9
 
 
 def test_species_counts_stream_does_not_double_count(spark, scratch):
     sources = make_sources(spark)
     static = {n: sources[n] for n in ("assembly_stats", "checkm2", "run", "sylph")}
     rows = SOURCES["assembly"][1]
-    inbox, out, ckpt = str(scratch / "in"), str(scratch / "out"), str(scratch / "ckpt")
+    inbox, ckpt = str(scratch / "in"), str(scratch / "ckpt")
+    warehouse = Warehouse(spark, f"stream_{uuid.uuid4().hex[:8]}", str(scratch / "warehouse"))
     for part in (rows[:2], rows[2:4], rows[4:]):
         write_part(spark, part, ASSEMBLY_SCHEMA, inbox)
         stream = spark.readStream.schema(ASSEMBLY_SCHEMA).parquet(inbox)
-        streams.maintain_species_counts(stream, static, out, ckpt).awaitTermination()
+        streams.maintain_species_counts(stream, static, warehouse, ckpt).awaitTermination()
     expected = species_counts_from_sources(sources).collect()
-    assert multiset(spark.read.parquet(out).collect()) == multiset(expected)
+    assert multiset(warehouse.read("species_counts").collect()) == multiset(expected)
 
 
 def test_new_pairs_are_emitted_once(spark, scratch):
@@ -63,12 +67,13 @@ def test_new_pairs_are_emitted_once(spark, scratch):
             (None, "R9", None, None, None, None, None), (None, None, None, None, None, None, None)]
     later = [("S1", "R1", "ILLUMINA", "m", 1, 2, None), ("S2", "R2", None, None, 1, 1, None),
              (None, "R9", None, None, None, None, None)]
-    inbox, out, ckpt = str(scratch / "in"), str(scratch / "out"), str(scratch / "ckpt")
+    inbox, ckpt = str(scratch / "in"), str(scratch / "ckpt")
+    warehouse = Warehouse(spark, f"stream_{uuid.uuid4().hex[:8]}", str(scratch / "warehouse"))
     for part in (base, later):
         write_part(spark, part, schema, inbox)
         stream = spark.readStream.schema(schema).parquet(inbox)
-        streams.append_new_sample_runs(stream, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out).select("sample_accession", "run_accession").collect()
+        streams.append_new_sample_runs(stream, warehouse, ckpt).awaitTermination()
+    got = warehouse.read("nf_stats").select("sample_accession", "run_accession").collect()
     everything = spark.createDataFrame(base + later, schema)
     assert multiset(got) == multiset(distinct_sample_runs(everything).collect())
     assert len(got) == 4
@@ -106,13 +111,14 @@ def test_wide_rows_over_several_bounded_batches(spark, scratch):
     sources = make_sources(spark)
     static = {n: sources[n] for n in ("assembly_stats", "checkm2", "run", "sylph")}
     rows = SOURCES["assembly"][1]
-    inbox, out, ckpt = str(scratch / "in"), str(scratch / "out"), str(scratch / "ckpt")
+    inbox, ckpt = str(scratch / "in"), str(scratch / "ckpt")
+    warehouse = Warehouse(spark, f"stream_{uuid.uuid4().hex[:8]}", str(scratch / "warehouse"))
     for part in (rows[:2], rows[2:4], rows[4:]):
         write_part(spark, part, ASSEMBLY_SCHEMA, inbox)
     stream = (spark.readStream.schema(ASSEMBLY_SCHEMA).option("maxFilesPerTrigger", 1)
               .parquet(inbox))
-    query = streams.append_wide_rows(stream, static, out, ckpt)
+    query = streams.append_wide_rows(stream, static, warehouse, ckpt)
     query.awaitTermination()
-    assert len([p for p in (scratch / "out").iterdir() if p.name.startswith("batch-")]) == 3
+    assert len(list((scratch / "warehouse").glob("atb_tables/*/batch-*"))) == 3
     back = streams.read_appended(spark, out, streams.wide_schema(stream, static))
     assert multiset(back.collect()) == multiset(brute_force_wide())

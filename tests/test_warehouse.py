@@ -115,14 +115,22 @@ def test_build_then_curate_twice_is_stable(spark, scratch):
     assert warehouse.read("nf_stats").count() == 4
 
 
-def test_build_refuses_a_wide_table_over_the_limit(spark, scratch):
+def test_second_build_replaces_tables_and_exports(spark, scratch):
     warehouse = fresh(spark, scratch)
-    with pytest.raises(plans.WideTableTooLarge):
-        plans.build_warehouse(warehouse, make_sources(spark), str(scratch / "atb.csv"), max_rows=5)
-    assert warehouse.tables() == []
-    result = plans.build_warehouse(warehouse, make_sources(spark), str(scratch / "atb.csv"),
-                                   max_rows=1000)
-    assert result.rows == len(brute_force_wide())
+    sources, path = make_sources(spark), str(scratch / "atb.csv")
+    plans.build_warehouse(warehouse, sources, path)
+    broken = {**sources, "assembly": sources["assembly"].withColumn(
+        "status", F.raise_error(F.lit("made up for the test")).cast("string"))}
+    with pytest.raises(Exception, match="made up"):
+        plans.build_warehouse(warehouse, broken, path)
+    table = warehouse.read("atb_tables")
+    assert multiset(table.collect()) == multiset(brute_force_wide())
+    assert multiset(read_delimited(spark, path, table.schema).collect()) == multiset(brute_force_wide())
+    fewer = {**sources, "assembly": sources["assembly"].where("sample_accession = 'SAMN3'")}
+    result = plans.build_warehouse(warehouse, fewer, path)
+    assert result.rows == 1
+    for export in (result.csv_path, result.gzip_path):
+        assert read_delimited(spark, export, table.schema).count() == 1
 
 
 def test_replace_points_the_table_at_a_new_version(spark, scratch):
