@@ -120,5 +120,4 @@ def test_wide_rows_over_several_bounded_batches(spark, scratch):
     query = streams.append_wide_rows(stream, static, warehouse, ckpt)
     query.awaitTermination()
     assert len(list((scratch / "warehouse").glob("atb_tables/*/batch-*"))) == 3
-    back = streams.read_appended(spark, out, streams.wide_schema(stream, static))
-    assert multiset(back.collect()) == multiset(brute_force_wide())
+    assert multiset(warehouse.read("atb_tables").collect()) == multiset(brute_force_wide())
