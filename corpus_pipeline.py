@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genomeframe.llm import decontaminate, near_duplicates, packing, quality, repeats
-from genomeframe.llm.tables import read, without
+from genomeframe.llm.tables import ROW, by_row, read, told_apart, without
 from genomeframe.session import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = quality.score_quality(docs, read(spark, sf_dir, "labels"))
+    docs = told_apart(docs)
+    scores = quality.score_quality(docs, read(spark, sf_dir, "labels"), key=ROW)
     return without(docs, scores.where("predicted = 0"))
 
 
@@ -35,7 +36,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return without(docs, decontaminate.find_leaks(docs, read(spark, sf_dir, "benchmark")))
+    docs = told_apart(docs)
+    return without(docs, decontaminate.find_leaks(by_row(docs), read(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genomeframe.llm.components import components
-from genomeframe.llm.tables import kept, without
+from genomeframe.llm.tables import kept
 from genomeframe.llm.textbytes import SPACE_CODES, mix, text_slices, words
 
 BAND_RATIO = 1.5
@@ -270,4 +270,5 @@ def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     with the smallest ``doc_id`` stays. Of rows that repeat a ``doc_id`` all stay
     or none; rows without one stay."""
     groups = find_groups(documents, n, percent)
-    return without(documents, groups.where("component_id != doc_id"))
+    ids = kept(groups.where("component_id != doc_id").select("doc_id").distinct())
+    return documents.join(ids, "doc_id", "left_anti").select(documents.columns)

@@ -205,13 +205,14 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMEN
                         np.array([row["quality"] for row in rows], int)[order])
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
     ``score`` is the chance that the document would be labelled 1 (good), from
     its text alone; ``predicted`` is 1 from 0.3 on. NULL and empty texts count as
     texts without words. Every row gives one row; labels that are NULL or neither
-    0 nor 1 are left out, and other columns are not read.
+    0 nor 1 are left out, and other columns are not read. With ``key`` the result's
+    ``doc_id`` comes from that column, while labels still go by the documents' own.
     """
     vectors, network = train(documents, labels)
 
@@ -223,7 +224,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
                  pa.array((found >= ACCEPTED).astype(np.int32))],
                 names=["doc_id", "held_out", "score", "predicted"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", is_held_out(F.col("doc_id")).alias("held_out")
+    kind = documents.schema[key].dataType.simpleString()
+    return documents.select(F.col(key).alias("doc_id"), "text", is_held_out(F.col("doc_id")).alias("held_out")
                             ).mapInArrow(
         score, f"doc_id {kind}, held_out boolean, score double, predicted int")

@@ -9,32 +9,48 @@ from pyspark.sql import functions as F
 
 from genomeframe.session import run_dir
 
+# Tells apart the rows of a documents table, whatever their ids and texts.
+ROW = "__document"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def kept(df: DataFrame) -> DataFrame:
+def kept(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """The rows computed once and stored below the cluster's checkpoint folder.
 
     Later steps then agree on them, and a lost executor costs no recomputation.
     The table reads back with a plan of its own, free of how it came about.
     """
     path = run_dir(df.sparkSession, "kept")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def told_apart(documents: DataFrame) -> DataFrame:
+    """The documents with a number of its own for each row in the column ``ROW``.
+
+    They are stored with it, so a row has the same number in every later reading.
+    """
+    return kept(documents.withColumn(ROW, F.monotonically_increasing_id()), "zstd")
+
+
+def by_row(documents: DataFrame) -> DataFrame:
+    """``doc_id, text`` of documents told apart, with the row's number as the id."""
+    return documents.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, all columns, whose ``doc_id`` is not in ``dropped``; NULL
-    equals NULL.
+    """The documents told apart, without the rows whose numbers are in the column
+    ``doc_id`` of ``dropped`` and without the numbers themselves.
 
-    The ids are stored first. Spark then knows their size and shuffles the texts
-    only where there are too many ids to broadcast.
+    The dropped numbers are stored first. Spark then knows their size and shuffles
+    the texts only where there are too many to broadcast.
     """
-    ids = kept(dropped.select(F.col("doc_id").alias("__dropped")).distinct())
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["__dropped"]), "left_anti")
+    rows = kept(dropped.select(F.col("doc_id").alias(ROW)).distinct())
+    return documents.join(rows, ROW, "left_anti").drop(ROW)
 
 
 def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str,
