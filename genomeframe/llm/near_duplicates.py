@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genomeframe.llm.components import components
-from genomeframe.llm.tables import kept
+from genomeframe.llm.tables import ROW, by_row, kept, told_apart, without
 from genomeframe.llm.textbytes import SPACE_CODES, mix, text_slices, words
 
 BAND_RATIO = 1.5
@@ -266,9 +266,13 @@ def find_groups(documents: DataFrame, n: int = 5, percent: int = 80,
 
 
 def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, all columns, without near duplicates: of each group the one
-    with the smallest ``doc_id`` stays. Of rows that repeat a ``doc_id`` all stay
-    or none; rows without one stay."""
-    groups = find_groups(documents, n, percent)
-    ids = kept(groups.where("component_id != doc_id").select("doc_id").distinct())
-    return documents.join(ids, "doc_id", "left_anti").select(documents.columns)
+    """The documents, all columns, without near duplicates: of each group one row
+    stays, that with the smallest ``doc_id``. Rows without ``doc_id`` are compared
+    too and come last; of rows that share one any may stay."""
+    documents = told_apart(documents)
+    groups = kept(find_groups(by_row(documents), n, percent))
+    order = F.struct(F.col("own_id").isNull().alias("none"), "own_id", "doc_id")
+    first = (groups.join(documents.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("own_id")),
+                         "doc_id")
+             .groupBy("component_id").agg(F.min(order)["doc_id"].alias("doc_id")))
+    return without(documents, groups.join(first, "doc_id", "left_anti"))

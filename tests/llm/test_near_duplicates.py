@@ -49,9 +49,11 @@ def test_groups_match_all_pairs(spark, n, percent, chunk):
 
 
 def test_one_of_each_group_stays(spark):
-    docs = spark.createDataFrame([(1, "a b c", 5), (2, "A b c", 6), (None, "a b c", 7), (3, None, 8)],
-                                 "doc_id bigint, text string, root int")
-    assert sorted(r.root for r in keep_one_of_each(docs).collect()) == [5, 7, 8]
+    docs = spark.createDataFrame(
+        [(None, "a b c", 7), (2, "A b c", 6), (1, "a b c", 5), (1, "a b c", 5), (3, None, 8),
+         (None, "x y z", 9), (None, "x y z", 9), (4, "x q", 10), (4, "x q", 10)],
+        "doc_id bigint, text string, root int")
+    assert sorted(r.root for r in keep_one_of_each(docs).collect()) == [5, 8, 9, 10]
 
 
 def test_components_of_a_path_and_a_ring(spark):
