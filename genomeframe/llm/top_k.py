@@ -74,7 +74,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables hold ``vec_id`` and ``embedding``; a component x counts as
     floor(256 x). Ties go to the smaller ``vec_id``. Rows with the query's own id
     are no candidates. Vectors that are NULL or hold NULL, NaN or infinite
-    components take no part, nor do those of another length than the query.
+    components take no part, nor do those of another length than the query. A
+    query that stands more than once counts once; different vectors under one id
+    are queries of their own, each with its ``k`` rows.
     Queries travel to the tasks in passes of a bounded number.
     """
     def whole(df: DataFrame) -> DataFrame:
@@ -83,17 +85,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
 
     candidates = whole(vectors)
-    asked = kept(numbered(whole(queries), [], ["vec_id"], "number"))
+    asked = kept(numbered(whole(queries).distinct(), [], ["vec_id"], "number"))
     passes = [_one_pass(candidates, asked.where(
         (F.col("number") >= start) & (F.col("number") < start + QUERIES_PER_PASS)).collect(), k)
         for start in range(0, max(1, asked.count()), QUERIES_PER_PASS)]
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")
     return (reduce(DataFrame.unionAll, passes).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
 def _one_pass(candidates: DataFrame, rows: list, k: int) -> DataFrame:
-    asked = [(row.vec_id, np.array(row.vector, float)) for row in rows]
+    asked = [(row.number, row.vec_id, np.array(row.vector, float)) for row in rows]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -102,7 +104,7 @@ def _one_pass(candidates: DataFrame, rows: list, k: int) -> DataFrame:
             for length in np.unique(lengths):
                 same = batch.filter(pa.array(lengths == length))
                 lists = SortedLists(same.column("vec_id").to_numpy(), _matrix(same.column("vector")))
-                for number, (query_id, query) in enumerate(asked):
+                for number, query_id, query in asked:
                     if len(query) != length:
                         continue
                     ids, scores = found.get(number, (np.zeros(0, int), np.zeros(0)))
@@ -113,10 +115,12 @@ def _one_pass(candidates: DataFrame, rows: list, k: int) -> DataFrame:
                     found[number] = ids[order], scores[order]
         if found:
             counts = [len(ids) for ids, _ in found.values()]
+            own = {number: query_id for number, query_id, _ in asked}
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat([asked[n][0] for n in found], counts), pa.int64()),
+                pa.array(np.repeat(list(found), counts), pa.int64()),
+                pa.array(np.repeat([own[number] for number in found], counts), pa.int64()),
                 pa.array(np.concatenate([ids for ids, _ in found.values()]), pa.int64()),
                 pa.array(np.concatenate([s for _, s in found.values()]).astype(np.int64))],
-                names=["query_id", "vec_id", "score"])
+                names=["number", "query_id", "vec_id", "score"])
 
-    return candidates.mapInArrow(scan, "query_id bigint, vec_id bigint, score bigint")
+    return candidates.mapInArrow(scan, "number bigint, query_id bigint, vec_id bigint, score bigint")

@@ -52,6 +52,14 @@ def test_search_matches_all_products(spark):
     assert {tuple(r) for r in top_k.search(vectors, vectors.where("vec_id % 50 = 0")).collect()} == want
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    asked = vectors.where("vec_id = 1")
+    got = top_k.search(vectors, asked.unionAll(asked).unionAll(asked)).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 def test_licenses_by_phrase_and_template(spark):
     texts = ["The MIT License. mit license", "Licensed under CC BY-NC 4.0.", None, "", prose(50),
              prose(9) + " permission hereby granted, free of charge, to any person obtaining a copy of "
