@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
+from genomeframe.llm.tables import ROW, told_apart
 from genomeframe.llm.textbytes import binary_bytes, byte_codes, mix, text_bytes, text_slices
 
 PASSAGE = 200
@@ -31,9 +32,9 @@ _CODES = np.where(byte_codes(b"") == 0, np.uint64(1), byte_codes(b""))
 _CODES[65:91] = mix(_CODES[97:123])  # letters keep their case here
 _BLOCK = 1 << 17
 _PLACE = np.uint64((1 << 18) - 1)
-# What tells documents apart: their id, which also orders them, and a text hash.
-KEY = ["__place", "__hash"]
-KEY_TYPES = "__place bigint, __hash int"
+# A document's place in the order of ids, and its row number, which tells it apart.
+KEY = ["__place", ROW]
+KEY_TYPES = f"__place bigint, {ROW} bigint"
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -133,7 +134,7 @@ def repeated_spans(segments: pa.Array, copies: np.ndarray, first_only: bool
 
 def _compare(table: pa.Table, first_only: bool) -> pa.RecordBatch:
     """Spans to remove, from the segments of whole anchors."""
-    order = np.lexsort([table[c].to_numpy() for c in ("start", "__hash", "__place")])
+    order = np.lexsort([table[c].to_numpy() for c in ("start", ROW, "__place")])
     table = table.take(pa.array(order))
     places = np.stack([table[c].to_numpy() for c in (*KEY, "start")])
     fresh = np.ones(len(order), bool)
@@ -165,7 +166,7 @@ def _compare(table: pa.Table, first_only: bool) -> pa.RecordBatch:
 
 
 def find_repeats(keyed: DataFrame, first_only: bool, common: int = COMMON_ANCHOR) -> DataFrame:
-    """``__place, __hash, begin, past``: bytes to remove from each keyed document.
+    """``begin, past`` after the key columns: bytes to remove from each keyed document.
 
     ``keyed`` holds the two key columns and a struct ``row`` with the text. With
     ``first_only`` the first occurrence of each passage stays, else none does.
@@ -276,9 +277,9 @@ def _with_cuts(documents: DataFrame, first_only: bool, common: int) -> DataFrame
     number = (F.col("doc_id").cast("bigint")
               if isinstance(documents.schema["doc_id"].dataType, IntegralType)
               else F.xxhash64("doc_id"))
-    keyed = documents.select(
-        F.coalesce(number, F.lit(-2**63)).alias("__place"),
-        F.hash("text").alias("__hash"), F.struct("*").alias("row"))
+    keyed = told_apart(documents).select(
+        F.coalesce(number, F.lit(-2**63)).alias("__place"), ROW,
+        F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
     cuts = (find_repeats(keyed, first_only, common).groupBy(*KEY)
             .agg(F.collect_list(F.struct("begin", "past")).alias("cuts")))
     return keyed.join(cuts, KEY, "left")
@@ -302,8 +303,8 @@ def repeat_digest(documents: DataFrame, first_only: bool = False, common: int =
     Every byte within a passage of 200 bytes that also starts elsewhere, in the
     same or another document, is removed; with ``first_only`` the first such
     passage in the order of ``doc_id`` stays. NULL and empty texts have no bytes.
-    Rows equal in ``doc_id`` and ``text`` count as one document and get the same
-    result. Other columns are not read.
+    Every row is a document of its own, also without ``doc_id`` or with a repeated
+    one. Other columns are not read.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

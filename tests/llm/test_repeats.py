@@ -44,6 +44,15 @@ def test_digest_matches_counting_every_passage(spark, first_only, common):
     assert got == expected(ROWS, first_only)
 
 
+def test_rows_with_one_id_are_documents_of_their_own(spark):
+    rows = [(None, SHARED), (None, SHARED), (3, EDGE), (3, EDGE), (None, prose(400))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert sorted((r.n_bytes, r.n_removed) for r in repeat_digest(docs).collect()) == [
+        (200, 200), (200, 200), (400, 0), (700, 700), (700, 700)]
+    left = sorted(r.text for r in remove_repeats(docs).collect())
+    assert left == sorted(["", "", SHARED, EDGE, rows[4][1]])
+
+
 def test_texts_are_cut_and_other_columns_stay(spark):
     docs = spark.createDataFrame([(i, t, "en", 1) for i, t in ROWS],
                                  "doc_id bigint, text string, row string, cuts int")
