@@ -26,6 +26,7 @@ CHARACTERS_PER_EDIT = 16
 # Text of benchmark items that one pass over the documents looks for.
 ITEM_BYTES_PER_PASS = 8 << 20
 _FILTER_BITS = 22
+_PASSAGES_AT_ONCE = 256
 
 
 def plain(data: np.ndarray) -> np.ndarray:
@@ -46,18 +47,23 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
     return mix(eight[:-4] * (factor ^ np.uint64(8 << 8)) + four[8:])
 
 
-def edits_within(passage: np.ndarray, text: np.ndarray, most: int) -> int:
-    """Fewest edits that turn the passage into some stretch of the text, which is
-    at most a few characters longer; ``most`` + 1 if there are more."""
-    places = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, letter in enumerate(passage):
-        after = row + 1
-        after[1:] = np.minimum(after[1:], row[:-1] + (text != letter))
-        row = np.minimum.accumulate(after - places) + places
-        if row.min() > most:
-            return most + 1
-    return int(row.min())
+def edits_within(passages: np.ndarray, texts: np.ndarray, most: int) -> int:
+    """Fewest edits that turn one of the passages into some stretch of its text,
+    which is at most a few characters longer; ``most`` + 1 if there are more.
+
+    Passages and texts are the rows of two arrays."""
+    places = np.arange(texts.shape[1] + 1, dtype=np.int16)
+    rows = np.zeros((len(texts), len(places)), np.int16)
+    for i in range(passages.shape[1]):
+        after = rows + np.int16(1)
+        after[:, 1:] = np.minimum(after[:, 1:], rows[:, :-1] + (texts != passages[:, i, None]))
+        rows = np.minimum.accumulate(after - places, axis=1) + places
+        near = rows.min(1) <= most
+        if not near.all():
+            rows, texts, passages = rows[near], texts[near], passages[near]
+            if not len(rows):
+                return most + 1
+    return int(rows.min())
 
 
 class ItemIndex:
@@ -115,20 +121,23 @@ class ItemIndex:
         return found
 
     def _verify(self, text, low, high, item, start, place, length, edits, needed) -> int:
-        """Fewest edits of a passage that starts at a shared q-gram, or is the
-        item's last one, among those that share enough q-grams."""
+        """Fewest edits of a passage among all those of the item that share enough
+        q-grams with the band, wherever in them the q-grams stand."""
         whole, best = self.texts[item], edits + 1
-        begin = np.minimum(start, len(whole) - length)
+        begin = np.arange(max(0, start[0] + GRAM - length),
+                          min(start[-1], len(whole) - length) + 1)
         enough = (np.searchsorted(start, begin + length - GRAM, side="right")
                   - np.searchsorted(start, begin, side="left")) >= needed
-        for i in np.flatnonzero(enough):
-            at = place[i] - start[i] + begin[i]
-            passage = whole[begin[i]:begin[i] + length]
-            if at >= low and at + length <= high and (text[at:at + length] == passage).all():
-                return 0
-            near = text[max(low, at - edits):min(high, at + length + edits)]
-            best = min(best, edits_within(passage, near, edits))
-            if best <= edits:
+        begin, shift = begin[enough], place - start
+        least, span = shift.min() - edits, length + np.ptp(shift) + 2 * edits
+        for part in range(0, len(begin), _PASSAGES_AT_ONCE):
+            own = begin[part:part + _PASSAGES_AT_ONCE, None]
+            at = own + least + np.arange(span)
+            # No letter equals what stands for places outside the document.
+            near = np.where((at >= low) & (at < high), text[np.clip(at, 0, len(text) - 1)],
+                            np.int16(-1))
+            best = min(best, edits_within(whole[own + np.arange(length)], near, edits))
+            if not best:
                 break
         return best
 

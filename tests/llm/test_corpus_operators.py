@@ -81,6 +81,20 @@ def test_leaks_survive_light_edits_and_spare_clean_texts(spark):
     assert {r.doc_id for r in rows} == {0, 1, 5} and {r.item_id for r in rows} == {7}
 
 
+def test_leaks_from_inside_an_item_are_found_wherever_they_are_edited(spark):
+    item = "".join(random.choices("abcdefghijklmnop", k=400))
+    texts = []
+    for places in [(7,), (8,), (10,), (11,), (12,), (70,), (11, 23, 35, 75), (5, 17, 29, 41, 74)]:
+        passage = list(item[150:230])
+        for place in places:
+            passage[place] = "z"
+        texts.append(prose(40) + " " + "".join(passage) + " " + prose(40))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r.doc_id: r.edits for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 4, 7: 5}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, prose(random.randint(0, 60))) for i in range(600)]
     rows += [(1000 + i, "same text " * 20) for i in range(300)] + [(2000 + i, rows[i][1])
