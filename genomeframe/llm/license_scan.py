@@ -10,7 +10,9 @@ dropped uncompared.
 
 from __future__ import annotations
 
+import heapq
 import math
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -86,31 +88,83 @@ class Template:
         self.prefix = self.order[:len(self.order) - self.needed + 1]
         self.reach = len(found)
         self.sorted = np.sort(np.array(self.order, np.uint64))
+        self.pairs = set(zip(found, found[1:]))
 
-    def share(self, hashes: np.ndarray, at: int, first: int, last: int) -> float:
+    def block(self, hashes: np.ndarray, at: int, first: int, last: int
+              ) -> tuple[float, int, int, int] | None:
         """The share of the template's words near the rare word at place ``at`` of
-        the document's words ``first`` to ``last``; 0 if there are too few."""
+        the words ``first`` to ``last``; None if there are too few.
+
+        With it come the number of breaks, and the first and last place, of the
+        stretch that has these words with the fewest breaks. A break is a word that
+        doesn't follow the one before as in the template, so where notices adjoin,
+        the stretch is not made up of two."""
         low, high = max(first, at - self.reach + 1), min(last, at + self.reach)
         if high - low < self.needed:
-            return 0.0
+            return None
         near = hashes[low:high]
         rank = next(i for i, word in enumerate(self.order) if (near == np.uint64(word)).any())
         if len(self.order) - rank < self.needed:
-            return 0.0
+            return None
         shared = len(np.intersect1d(near, self.sorted))
-        return shared / len(self.order) if shared >= self.needed else 0.0
+        if shared < self.needed:
+            return None
+        seen: dict[int, int] = {}
+        own = near.tolist()
+        paired = np.cumsum([0, *(pair in self.pairs for pair in zip(own, own[1:]))])
+        breaks, begin, end = len(own), 0, 0
+        for i in np.flatnonzero(np.isin(near, self.sorted)).tolist():
+            seen[own[i]] = i
+            if len(seen) == shared:
+                start = min(seen.values())
+                if i - start - (paired[i] - paired[start]) < breaks:
+                    breaks, begin, end = int(i - start - (paired[i] - paired[start])), start, i
+        return shared / len(self.order), breaks, int(low + begin), int(low + end)
+
+    def blocks(self, hashes: np.ndarray, places: list[int], first: int, last: int
+               ) -> list[tuple[int, int, float]]:
+        """First place, last place and share of all blocks around the rare words at
+        ``places``. Blocks don't overlap; those with larger shares are taken first."""
+        taken: list[tuple[int, int, float]] = []
+        waiting: list[tuple[float, int, int, int, int, int, int]] = []
+
+        def look(at: int, low: int, high: int) -> None:
+            found = self.block(hashes, at, low, high)
+            if found:
+                share, breaks, begin, end = found
+                heapq.heappush(waiting, (-share, breaks, end, begin, at, low, high))
+
+        for at in places:
+            look(at, first, last)
+        while waiting:
+            share, _, end, begin, at, low, high = heapq.heappop(waiting)
+            place = bisect_left(taken, (at + 1,))
+            before = taken[place - 1][1] + 1 if place else first
+            after = taken[place][0] if place < len(taken) else last
+            if at < before:  # within a block
+                continue
+            if begin < before or end >= after:
+                look(at, max(low, before), min(high, after))
+                continue
+            insort(taken, (begin, end, -share))
+            if at < begin:
+                look(at, before, begin)
+            elif at > end:
+                look(at, end + 1, after)
+        return taken
 
 
 def scan_licenses(documents: DataFrame, templates=TEMPLATES, phrases: Mapping[str, str] = PHRASES,
                   containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``.
+    """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score, blocks``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z in
     lower case. ``n_base`` counts the places where a phrase of ``phrases`` begins,
     ``first_word`` and ``last_word`` are the smallest and largest of them (NULL
-    if none). ``labels`` adds the labels of templates found to the phrases' own;
-    ``score`` is the largest share of a template found, 1 where a phrase stands,
-    else 0. NULL and empty texts have no words. Every row gives one row; other
+    if none). ``blocks`` lists every text block that holds a template, with its
+    first and last word, label and share of the template's words. ``labels`` adds
+    the blocks' labels to the phrases' own; ``score`` is the largest share of a
+    block, 1 where a phrase stands, else 0. NULL and empty texts have no words. Every row gives one row; other
     columns are not read.
     """
     sequences = [(label, np.array(template_words(text), np.uint64))
@@ -121,13 +175,16 @@ def scan_licenses(documents: DataFrame, templates=TEMPLATES, phrases: Mapping[st
     rare_words = np.array(sorted({word for word, _ in rare}), np.uint64)
     of_word = {word: [i for w, i in rare if w == word] for word, _ in rare}
 
+    block_type = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()),
+                                     ("label", pa.string()), ("share", pa.float64())]))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.num_rows
             n_words, n_base = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
             first, last = np.full(rows, -1), np.full(rows, -1)
             base: dict[int, set[str]] = {}
-            more: dict[int, set[str]] = {}
+            blocks: list[list[dict]] = [[] for _ in range(rows)]
             score = np.zeros(rows)
             for row, data, offsets in text_slices(batch.column("text")):
                 _, hashes, text = words(data, offsets, ALNUM_CODES)
@@ -149,26 +206,33 @@ def scan_licenses(documents: DataFrame, templates=TEMPLATES, phrases: Mapping[st
                 if not len(hashes) or not len(rare_words):
                     continue
                 place = np.minimum(np.searchsorted(rare_words, hashes), len(rare_words) - 1)
+                near: dict[tuple[int, int], list[int]] = {}
                 for at in np.flatnonzero(rare_words[place] == hashes):
-                    doc = text[at]
                     for i in of_word[int(hashes[at])]:
-                        if known[i].label in more.get(doc + row, ()):
-                            continue
-                        share = known[i].share(hashes, at, begin[doc], begin[doc] + size[doc])
-                        if share:
-                            more.setdefault(doc + row, set()).add(known[i].label)
-                            score[doc + row] = max(score[doc + row], share)
+                        near.setdefault((int(text[at]), i), []).append(int(at))
+                for (doc, i), places in near.items():
+                    start = int(begin[doc])
+                    for low, high, share in known[i].blocks(hashes, places, start,
+                                                            start + int(size[doc])):
+                        blocks[doc + row].append({
+                            "first_word": low - start, "last_word": high - start,
+                            "label": known[i].label, "share": share})
+            for own, found in enumerate(blocks):
+                found.sort(key=lambda b: (b["first_word"], b["last_word"], b["label"]))
+                score[own] = max([score[own], *(b["share"] for b in found)])
             none = first < 0
             joined = [",".join(sorted(base.get(i, ()))) for i in range(rows)]
-            union = [",".join(sorted(base.get(i, set()) | more.get(i, set()))) for i in range(rows)]
+            union = [",".join(sorted(base.get(i, set()) | {b["label"] for b in blocks[i]})) for i in range(rows)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_words), pa.array(n_base),
                  pa.array(first, pa.int64(), mask=none), pa.array(last, pa.int64(), mask=none),
-                 pa.array(joined, pa.string()), pa.array(union, pa.string()), pa.array(score)],
+                 pa.array(joined, pa.string()), pa.array(union, pa.string()), pa.array(score),
+                 pa.array(blocks, block_type)],
                 names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels",
-                       "labels", "score"])
+                       "labels", "score", "blocks"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
         scan, f"doc_id {kind}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-              "base_labels string, labels string, score double")
+              "base_labels string, labels string, score double, blocks array<struct<"
+              "first_word: bigint, last_word: bigint, label: string, share: double>>")

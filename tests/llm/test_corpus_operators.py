@@ -66,11 +66,23 @@ def test_licenses_by_phrase_and_template(spark):
              "the software and associated documentation files " + prose(9)]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     rows = license_scan.scan_licenses(docs).orderBy("doc_id").collect()
-    assert tuple(rows[0]) == (0, 5, 2, 1, 3, "mit", "mit", 1.0)
+    assert tuple(rows[0])[:8] == (0, 5, 2, 1, 3, "mit", "mit", 1.0)
     assert [r.labels for r in rows[1:]] == ["cc-by-nc", "", "", "", "mit"]
     assert rows[2].n_words == 0 and rows[5].base_labels == "" and 0.8 <= rows[5].score < 1
 
 
+def test_every_license_block_is_found(spark):
+    notice = dict(license_scan.TEMPLATES[6:7])["bsd"]
+    reworded = notice.replace("binary", "compiled").replace("permitted", "fine")
+    text = " ".join([prose(30), reworded, prose(40), notice, notice, prose(5)])
+    length = len(notice.split())
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, text)], DOCS)).first()
+    assert row.labels == "bsd" and row.score == 1.0
+    assert [(b.label, b.first_word, b.last_word) for b in row.blocks] == [
+        ("bsd", start, start + length - 1) for start in (30, 70 + length, 70 + 2 * length)]
+    assert 0.8 <= row.blocks[0].share < 1 and [b.share for b in row.blocks[1:]] == [1.0, 1.0]
+
+
 def test_leaks_survive_light_edits_and_spare_clean_texts(spark):
     item = prose(40)
     edited = item[:60] + "X" + item[61:]
