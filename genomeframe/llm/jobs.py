@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genomeframe.llm import (decontaminate, license_scan, main_text, near_duplicates, packing,
-                             quality, repeats, sharding, top_k, url_filter)
+from genomeframe.llm import (class_model, decontaminate, license_scan, main_text, near_duplicates,
+                             packing, quality, repeats, sharding, top_k, url_filter)
 from genomeframe.llm.tables import read
 
 
@@ -60,3 +60,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with at least 90 % of their three-word shingles in common."""
     return near_duplicates.find_groups(read(spark, folder, "documents"), n=3, percent=90)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents; every fifth is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return class_model.score_texts(read(spark, folder, "documents"), held_out)

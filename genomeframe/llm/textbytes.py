@@ -93,7 +93,10 @@ def words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray
     if not len(starts):
         return starts, np.zeros(0, np.uint64), starts
     place = np.arange(len(data)) - starts[np.maximum(np.cumsum(first) - 1, 0)]
-    hashes = mix(np.add.reduceat(values * _PLACE_CODES[place & 4095], starts))
+    codes = _PLACE_CODES[place & 4095]
+    if place.max() > 4095:
+        codes = codes * (mix((place >> 12).astype(np.uint64)) | np.uint64(1))
+    hashes = mix(np.add.reduceat(values * codes, starts))
     return starts, hashes, np.searchsorted(offsets, starts, side="right") - 1
 
 
