@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genomeframe.functions.accessions import genome_local_path
-from genomeframe.operators import curation, fanout, joins, profiling, registry, reports
+from genomeframe.operators import (curation, fanout, joins, profiling, registry, reports, samples,
+                                   typing)
 from genomeframe.plans import reports as report_plans
 from genomeframe.plans import warehouse as warehouse_plans
-from genomeframe.session import run_dir
+from genomeframe.session import kept, run_dir
 from genomeframe.sinks.delimited import read_delimited
 from genomeframe.sinks.warehouse import Warehouse
 from genomeframe.sources.tables import read_sources, read_table
@@ -144,6 +145,38 @@ def stats_scaffold(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_plans.rebuild_stats(warehouse)
 
 
+def mlst_typing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fills ``nf_stats``: GC content, QC verdict, sequence type and alleles of every run."""
+    tables = {name: read_table(spark, source_dir, name) for name in (
+        "run", "assembly_stats", "checkm2", "genome_contigs", "mlst_scheme", "mlst_profiles")}
+    genomes = kept(typing.genome_alleles(tables["genome_contigs"], tables["mlst_scheme"]))
+    types = typing.sequence_types(genomes, tables["mlst_scheme"], tables["mlst_profiles"])
+    quality = samples.sample_quality(tables["assembly_stats"], tables["checkm2"])
+    warehouse, _ = new_warehouse(spark, "mlst_typing")
+    return warehouse.replace(warehouse_plans.STATS_TABLE,
+                             typing.filled_stats(tables["run"], quality, types))
+
+
+def clonal_complexes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Related sequence types and the number of samples of each."""
+    return typing.clonal_complexes(read_table(spark, source_dir, "mlst_profiles"),
+                                   mlst_typing(spark, source_dir))
+
+
+# Samples
+
+def sample_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the table ``sample_summary`` with one row per sample; returns it."""
+    warehouse, _ = new_warehouse(spark, "sample_summary")
+    return warehouse.replace("sample_summary", samples.sample_summary(read_sources(spark, source_dir)))
+
+
+def representative_genomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best genomes of every species and whether their files are stored."""
+    return samples.representative_genomes(samples.sample_summary(read_sources(spark, source_dir)),
+                                          _genome_listing(spark, source_dir))
+
+
 # Warehouse tables and exports
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

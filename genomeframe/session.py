@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects; the caller may override any of them.
 RECOMMENDED_CONF = {
@@ -113,6 +113,17 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, compression: str = "snappy") -> DataFrame:
+    """The rows computed once and stored below the shared folder.
+
+    Later steps then agree on them, and a lost executor costs no recomputation.
+    The table reads back with a plan of its own, free of how it came about.
+    """
+    path = run_dir(df.sparkSession, "kept")
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file functions can use the path."""
     if path.startswith("file://"):

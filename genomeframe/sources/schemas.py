@@ -56,6 +56,13 @@ NF_STATS = _schema(
     ("sample_accession", _string), ("run_accession", _string), ("gc_content", _double),
     ("passed_qc", _boolean), ("mlst_st", _string), ("mlst_alleles", _string))
 
+GENOME_CONTIGS = _schema(
+    ("contig_id", _long), ("sample_accession", _string), ("sequence", _string))
+
+MLST_SCHEME = _schema(("allele_id", _long), ("locus", _string), ("sequence", _string))
+
+MLST_PROFILES = _schema(("st", _long), ("allele_id", _long))
+
 # The source tables in the order the wide table joins them.
 SOURCE_TABLES = ("assembly", "assembly_stats", "checkm2", "run", "sylph")
 
@@ -69,4 +76,7 @@ SCHEMAS = {
     "genomes": GENOMES,
     "genome_requests": GENOME_REQUESTS,
     "nf_stats": NF_STATS,
+    "genome_contigs": GENOME_CONTIGS,
+    "mlst_scheme": MLST_SCHEME,
+    "mlst_profiles": MLST_PROFILES,
 }

@@ -4,7 +4,7 @@ import pytest
 
 from warehouse_examples import duckdb_rows, multiset
 from genomeframe import jobs
-from genomeframe.operators import curation, joins, profiling, registry, reports
+from genomeframe.operators import curation, joins, profiling, registry, reports, samples
 
 CASES = {
     "sample_wide_table": (jobs.sample_wide_table, joins.SAMPLE_WIDE_TABLE_SQL),
@@ -20,6 +20,8 @@ CASES = {
                                joins.with_wide_table(reports.CURATED_SPECIES_COUNTS_SQL)),
     "distinct_sample_runs": (jobs.distinct_sample_runs, curation.DISTINCT_SAMPLE_RUNS_SQL),
     "stats_scaffold": (jobs.stats_scaffold, curation.STATS_SCAFFOLD_SQL),
+    "sample_summary": (jobs.sample_summary, samples.SAMPLE_SUMMARY_SQL),
+    "representative_genomes": (jobs.representative_genomes, samples.REPRESENTATIVE_GENOMES_SQL),
     "source_key_profile": (jobs.source_key_profile, profiling.SOURCE_KEY_PROFILE_SQL),
     "orphan_source_rows": (jobs.orphan_source_rows, profiling.ORPHAN_SOURCE_ROWS_SQL),
     "sample_fan_out": (jobs.sample_fan_out, profiling.SAMPLE_FAN_OUT_SQL),
