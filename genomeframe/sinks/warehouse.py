@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -108,22 +109,33 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as table ``name``, replacing any previous contents and schema."""
-        target = self._new_version(name)
-        self._written.add(target)
+        return self.replace_all({name: df})[name]
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store several tables, replacing them only once all are completely written."""
+        targets = {name: self._new_version(name) for name in tables}
+        self._written.update(targets.values())
         try:
-            df.write.parquet(target)
+            for name, df in tables.items():
+                df.write.parquet(targets[name])
         except Exception:
-            self._remove_own(target)
+            for target in targets.values():
+                self._remove_own(target)
             raise
+        return {name: self._switch(name, df.schema, targets[name]) for name, df in tables.items()}
+
+    def _switch(self, name: str, schema: StructType, target: str) -> DataFrame:
+        """Let table ``name`` read the finished folder ``target``."""
         previous = self.table_location(name)
         table = self.qualified(name)
-        if previous is not None and _columns(self.read(name).schema) == _columns(df.schema):
+        if previous is not None and _columns(self.read(name).schema) == _columns(schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_string(target)}")
         else:
-            if previous is not None:
-                self.spark.sql(f"DROP TABLE {table}")
+            if self.exists(name):
+                kind = "VIEW" if previous is None else "TABLE"
+                self.spark.sql(f"DROP {kind} {table}")
             self.spark.catalog.createTable(table, path=target, source="parquet",
-                                           schema=df.schema, recursiveFileLookup="true")
+                                           schema=schema, recursiveFileLookup="true")
         self._remove_own(self._normal(previous))
         log.info("table %s.%s now reads %s", self.database, name, target)
         return self.read(name)

@@ -7,22 +7,25 @@ the table's ``rowid``, so a large table is read in parallel. Tables without a
 executor must see the file, as on a shared file system.
 
 Columns take the Spark type of their declared SQLite type. SQLite lets a
-column hold any type, so every value is checked against its column's type and
-a mismatch fails the read with the table, column and row named.
+column hold any type, so every column of a batch is checked against its type and a
+mismatch fails the read with the table, column and value named.
 """
 
 from __future__ import annotations
 
 import math
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType, LongType,
-                               StringType, StructField, StructType)
+from pyspark.sql.types import (BinaryType, BooleanType, DataType, DateType, DoubleType, LongType,
+                               StringType, StructField, StructType, TimestampType)
 
 DEFAULT_PARTITIONS = 8
+ROWS_PER_BATCH = 10_000
 
 
 class SQLiteTypeError(ValueError):
@@ -70,22 +73,43 @@ class RowidRange(InputPartition):
         self.high = high
 
 
-def _checker(data_type: DataType):
-    if isinstance(data_type, LongType):
-        return lambda v: isinstance(v, int) and not isinstance(v, bool), lambda v: v
-    if isinstance(data_type, DoubleType):
-        return lambda v: isinstance(v, (int, float)) and not isinstance(v, bool), float
-    if isinstance(data_type, StringType):
-        return lambda v: isinstance(v, str), lambda v: v
-    if isinstance(data_type, BinaryType):
-        return lambda v: isinstance(v, (bytes, bytearray)), bytes
-    if isinstance(data_type, BooleanType):
-        return lambda v: isinstance(v, int) and v in (0, 1), bool
-    if isinstance(data_type, DateType):
-        return lambda v: isinstance(v, str), date.fromisoformat
-    if isinstance(data_type, TimestampType):
-        return lambda v: isinstance(v, str), datetime.fromisoformat
-    raise TypeError(f"unsupported column type {data_type}")
+# Python types that a value stored in a column of each Spark type may have.
+_STORED_TYPES = {LongType: {int}, DoubleType: {int, float}, StringType: {str}, BinaryType: {bytes},
+                 BooleanType: {int}, DateType: {str}, TimestampType: {str}}
+_ARROW_TYPES = {LongType: pa.int64(), DoubleType: pa.float64(), StringType: pa.string(),
+                BinaryType: pa.binary(), BooleanType: pa.bool_(), DateType: pa.date32(),
+                TimestampType: pa.timestamp("us")}
+
+
+def _converted(values: Sequence, data_type: DataType) -> pa.Array:
+    """A column of stored values as Arrow array; raises when one doesn't fit."""
+    kind = type(data_type)
+    if kind not in _STORED_TYPES:
+        raise TypeError(f"unsupported column type {data_type}")
+    if not set(map(type, values)) <= _STORED_TYPES[kind] | {type(None)}:
+        raise ValueError("a value of another type")
+    if kind is BooleanType:
+        if not set(values) <= {0, 1, None}:
+            raise ValueError("a value other than 0 and 1")
+        return pa.array([None if v is None else v == 1 for v in values], pa.bool_())
+    if kind in (DateType, TimestampType):
+        column = pa.array(values, pa.string()).cast(_ARROW_TYPES[kind])
+        return pc.assume_timezone(column, "UTC") if kind is TimestampType else column
+    return pa.array(values, _ARROW_TYPES[kind])
+
+
+def _column(values: Sequence, field: StructField, table: str) -> pa.Array:
+    try:
+        return _converted(values, field.dataType)
+    except (ValueError, OverflowError):
+        for value in values:
+            try:
+                _converted([value], field.dataType)
+            except (ValueError, OverflowError):
+                raise SQLiteTypeError(
+                    f"{table}.{field.name}: stored {type(value).__name__} value {str(value)[:40]!r} "
+                    f"doesn't fit the column type {field.dataType.simpleString()}") from None
+        raise
 
 
 def _row_number(names: list[str]) -> str | None:
@@ -120,29 +144,19 @@ class SQLiteReader(DataSourceReader):
         return [RowidRange(start, min(start + step - 1, high))
                 for start in range(low, high + 1, step)]
 
-    def read(self, partition: RowidRange) -> Iterator[tuple]:
-        names = [field.name for field in self.schema.fields]
-        checks = [_checker(field.dataType) for field in self.schema.fields]
-        select = ", ".join(_ident(n) for n in names)
-        query = f"SELECT {select} FROM {_ident(self.table)}"
+    def read(self, partition: RowidRange) -> Iterator[pa.RecordBatch]:
+        names = self.schema.fieldNames()
+        query = f"SELECT {', '.join(map(_ident, names))} FROM {_ident(self.table)}"
         arguments: tuple = ()
         if partition.low is not None:
             query += f" WHERE {self.row_number} BETWEEN ? AND ?"
             arguments = (partition.low, partition.high)
         with _connect(self.path) as connection:
-            for number, row in enumerate(connection.execute(query, arguments)):
-                values = []
-                for name, (accepts, convert), value in zip(names, checks, row):
-                    if value is None:
-                        values.append(None)
-                    elif accepts(value):
-                        values.append(convert(value))
-                    else:
-                        raise SQLiteTypeError(
-                            f"{self.table}.{name}: stored {type(value).__name__} value "
-                            f"{str(value)[:40]!r} contradicts the declared column type "
-                            f"(row {number} of the range starting at rowid {partition.low})")
-                yield tuple(values)
+            cursor = connection.execute(query, arguments)
+            while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                yield pa.RecordBatch.from_arrays(
+                    [_column(values, field, self.table)
+                     for values, field in zip(zip(*rows), self.schema.fields)], names=names)
 
 
 class SQLiteDataSource(DataSource):
@@ -165,7 +179,8 @@ def read_sqlite(spark: SparkSession, path: str, table: str,
     """Every row and column of ``table`` in the SQLite file at ``path``.
 
     Date and time columns are read as the text stored, or as dates and timestamps
-    where ``schema`` says so. Dates stored as numbers need a numeric type there.
+    where ``schema`` says so; times are taken as UTC. Dates stored as numbers need a
+    numeric type there.
     """
     spark.dataSource.register(SQLiteDataSource)
     reader = spark.read.format("sqlite").option("path", path).option("table", table) \
