@@ -1,10 +1,10 @@
 """Exact search for the vectors with the largest inner products.
 
-Each task holds, for every dimension, its vectors in the order of that
-component. A query reads these lists from its best end. What it has read gives
-every vector a lower bound of its score, and where reading stands gives an
-upper bound. Vectors whose upper bound stays under the k best scores found are
-dropped unread, and the few that remain get their full score.
+Each task holds, for every dimension, the components of its vectors in order. All
+queries read these lists together, each from its best end. What a query has read of a
+vector, with the worst and the best value that unread components may have, bounds the
+vector's score from below and above. Vectors whose upper bound stays under the k-th
+best lower bound are dropped; the others get their final scores.
 """
 
 from __future__ import annotations
@@ -20,42 +20,50 @@ from pyspark.sql import functions as F
 from genomeframe.llm.tables import kept, numbered
 
 QUERIES_PER_PASS = 4096
-# Parts of each list after which a query checks whether it may stop.
+# Queries that read the lists at the same time.
+QUERIES_TOGETHER = 256
+# Parts of each list after which queries compare bounds.
 DEPTHS = (0.5, 0.8)
 
 
 class SortedLists:
-    """Integer vectors with one sorted list of them for each dimension."""
+    """Integer vectors with one sorted list of their components for each dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T)
-        self.values = np.take_along_axis(vectors.T, self.order, 1)
-
-    def best(self, query_id: int, query: np.ndarray, k: int, least: float
-             ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of all vectors that may be among the ``k`` best, given
-        that ``k`` others already score ``least`` or more."""
-        count, own = len(self.ids), self.ids == query_id
-        left = np.flatnonzero(~own)
-        falling = query > 0
-        for depth in DEPTHS if count > 8 * k else ():
+        self.values = np.sort(vectors, axis=0)
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query rows, ids and scores of all vectors that may be among a query's ``k``
+        best, given that ``k`` others already score ``least`` or more."""
+        count, ids, vectors = len(self.ids), self.ids, self.vectors
+        rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
+        for depth in DEPTHS if count > k else ():
             read = max(1, int(count * depth))
-            rows = np.where(falling[:, None], self.order[:, count - read:], self.order[:, :read])
-            parts = np.where(falling[:, None], self.values[:, count - read:], self.values[:, :read])
-            ends = np.where(falling, self.values[:, count - read], self.values[:, read - 1]) * query
-            # What a vector adds to the sum of all ends once it has been read in a list.
-            above = np.bincount(rows.ravel(), (parts * query[:, None] - ends[:, None]).ravel(),
-                                minlength=count)
-            above[own] = -np.inf
-            upper = above + ends.sum()
-            first = np.argpartition(-above, k)[:k]
-            least = max(least, float((self.vectors[first] @ query).min()))
-            left = np.flatnonzero(upper >= least)
-            if len(left) <= 20 * k:
-                break
-        scores = self.vectors[left] @ query
-        return self.ids[left], scores
+            top, bottom = self.values[count - read], self.values[read - 1]
+            lower = (rising @ np.where(vectors >= top, vectors, self.values[0]).T
+                     + falling @ np.where(vectors <= bottom, vectors, self.values[-1]).T)
+            lower[query_ids[:, None] == ids] = -np.inf
+            if len(ids) >= k:
+                least = np.maximum(least, np.partition(lower, -k, axis=1)[:, -k])
+            upper = rising @ np.maximum(vectors, top).T + falling @ np.minimum(vectors, bottom).T
+            left = (upper >= least[:, None]).any(0)
+            ids, vectors = ids[left], vectors[left]
+        scores = queries @ vectors.T
+        scores[query_ids[:, None] == ids] = -np.inf
+        if len(ids) > k:
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        row, place = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        return row, ids[place], scores[row, place]
+
+
+def _first(number: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
+    """The ``k`` best of every query, in order."""
+    order = np.lexsort((ids, -scores, number))
+    number, ids, scores = number[order], ids[order], scores[order]
+    rank = np.arange(len(number)) - np.searchsorted(number, number)
+    return [part[rank < k] for part in (number, ids, scores)]
 
 
 def usable(vector: Column) -> Column:
@@ -95,32 +103,32 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _one_pass(candidates: DataFrame, rows: list, k: int) -> DataFrame:
-    asked = [(row.number, row.vec_id, np.array(row.vector, float)) for row in rows]
+    numbers = np.array([row.number for row in rows], np.int64)
+    own_ids = np.array([row.vec_id for row in rows], np.int64)
+    vectors = [np.array(row.vector, float) for row in rows]
+    lengths = np.array([len(vector) for vector in vectors], np.int64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for batch in batches:
-            lengths = np.diff(batch.column("vector").offsets.to_numpy())
-            for length in np.unique(lengths):
-                same = batch.filter(pa.array(lengths == length))
+            sizes = np.diff(batch.column("vector").offsets.to_numpy())
+            for length in np.unique(sizes):
+                same = batch.filter(pa.array(sizes == length))
                 lists = SortedLists(same.column("vec_id").to_numpy(), _matrix(same.column("vector")))
-                for number, query_id, query in asked:
-                    if len(query) != length:
-                        continue
-                    ids, scores = found.get(number, (np.zeros(0, int), np.zeros(0)))
-                    more = lists.best(query_id, query, k,
-                                      scores[k - 1] if len(scores) >= k else -np.inf)
-                    ids, scores = np.append(ids, more[0]), np.append(scores, more[1])
-                    order = np.lexsort((ids, -scores))[:k]
-                    found[number] = ids[order], scores[order]
-        if found:
-            counts = [len(ids) for ids, _ in found.values()]
-            own = {number: query_id for number, query_id, _ in asked}
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(list(found), counts), pa.int64()),
-                pa.array(np.repeat([own[number] for number in found], counts), pa.int64()),
-                pa.array(np.concatenate([ids for ids, _ in found.values()]), pa.int64()),
-                pa.array(np.concatenate([s for _, s in found.values()]).astype(np.int64))],
-                names=["number", "query_id", "vec_id", "score"])
+                # The k-th best score of each query so far; others must reach it.
+                least = np.full(len(numbers), -np.inf)
+                last = np.flatnonzero(np.bincount(found[0], minlength=len(numbers)) >= k)
+                least[last] = found[2][np.searchsorted(found[0], last) + k - 1]
+                asked = np.flatnonzero(lengths == length)
+                for start in range(0, len(asked), QUERIES_TOGETHER):
+                    own = asked[start:start + QUERIES_TOGETHER]
+                    row, ids, scores = lists.best(
+                        own_ids[own], np.stack([vectors[i] for i in own]), k, least[own])
+                    more = _first(own[row], ids, scores, k)
+                    found = [np.append(a, b) for a, b in zip(found, more)]
+                found = _first(*found, k)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(numbers[found[0]]), pa.array(own_ids[found[0]]), pa.array(found[1]),
+             pa.array(found[2].astype(np.int64))], names=["number", "query_id", "vec_id", "score"])
 
     return candidates.mapInArrow(scan, "number bigint, query_id bigint, vec_id bigint, score bigint")
