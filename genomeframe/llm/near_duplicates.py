@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genomeframe.llm.tables import ROW, by_row, kept, told_apart, without
+from genomeframe.llm.tables import ROW, by_row, kept, perhaps_listed, told_apart, without
 from genomeframe.llm.textbytes import SPACE_CODES, mix, text_slices, words
 from genomeframe.operators.components import components
 
@@ -182,17 +182,33 @@ def _tiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
                       .select(least.alias("a"), F.col("id").alias("b")))
 
 
+def _places(members: DataFrame, percent: int, chunk: int) -> DataFrame:
+    """``doc_id, id, places``: where each set of ``members`` meets those it may link with.
+
+    A tile is cut by size: sets of one level and of the next meet, as linked sets are at
+    most one level apart. Where these hold more than ``chunk`` shingles, they are dealt
+    into chunks by a hash.
+    """
+    width = math.log(100 / percent) + 1e-3
+    level = F.floor(F.ln("n_shingles") / width)
+    sets = members.withColumn("level", level).withColumn(
+        "band", F.explode(F.array(level, level - 1)))
+    chunks = (sets.groupBy("root", "band")
+              .agg(F.ceil(F.sum("n_shingles") / F.lit(chunk)).cast("int").alias("chunks"),
+                   F.count(F.lit(1)).alias("sets"), F.count_if(F.col("level") == F.col("band")).alias("own"))
+              .where("sets > 1 AND own > 0").select("root", "band", "chunks"))
+    own_chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk")
+    return sets.join(chunks, ["root", "band"]).groupBy("doc_id", "id").agg(
+        F.collect_list(F.struct("root", "band", own_chunk, "chunks")).alias("places"))
+
+
 def _links(documents: DataFrame, members: DataFrame, n: int, percent: int, chunk: int
            ) -> DataFrame:
     """``a, b``: links between the sets of each tile.
 
     ``members`` names for each set its tile and one document that has it.
     """
-    chunks = members.groupBy("root").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(chunk)).cast("int").alias("chunks"))
-    # Stored, so that Spark knows how few they are before it would shuffle all texts.
-    placed = kept(members.join(chunks, "root")
-                  .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
+    placed = kept(_places(members, percent, chunk))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,10 +218,10 @@ def _links(documents: DataFrame, members: DataFrame, n: int, percent: int, chunk
                 same = set_hashes(counts, hashes) == wanted[row:row + len(counts)]
                 own = pa.array(row + np.flatnonzero(same))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(own) for c in ("root", "chunk", "chunks", "id")),
+                    [batch.column("places").take(own), batch.column("id").take(own),
                      pa.array([hashes[ends[i] - counts[i]:ends[i]].tobytes()
                                for i in np.flatnonzero(same)], pa.binary())],
-                    names=["root", "chunk", "chunks", "id", "hashes"])
+                    names=["places", "id", "hashes"])
 
     def join(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["id"].to_numpy(), return_index=True)
@@ -214,16 +230,18 @@ def _links(documents: DataFrame, members: DataFrame, n: int, percent: int, chunk
         return pa.table({"a": np.ascontiguousarray(links[:, 0]),
                          "b": np.ascontiguousarray(links[:, 1])})
 
-    loaded = (documents.select("doc_id", "text").join(placed, "doc_id")
-              .select("root", "chunk", "chunks", "id", "text")
-              .mapInArrow(load, "root bigint, chunk int, chunks int, id bigint, hashes binary"))
-    # Each chunk meets every other chunk of its tile, and itself, in one task.
+    candidates = perhaps_listed(documents.select("doc_id", "text"), placed, "doc_id", "placed").where("placed")
+    loaded = (candidates.join(placed, "doc_id").select("places", "id", "text")
+              .mapInArrow(load, "places array<struct<root: bigint, band: bigint, chunk: int, chunks: int>>, "
+                                "id bigint, hashes binary"))
+    # Each chunk meets every other chunk of its place, and itself, in one task.
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    return (loaded.withColumn("other", other)
+    return (loaded.select("id", "hashes", F.inline("places"))
+            .withColumn("other", other)
             .withColumn("low", F.least("chunk", "other"))
             .withColumn("high", F.greatest("chunk", "other"))
-            .select("root", "low", "high", "id", "hashes")
-            .groupBy("root", "low", "high").applyInArrow(join, "a bigint, b bigint"))
+            .select("root", "band", "low", "high", "id", "hashes")
+            .groupBy("root", "band", "low", "high").applyInArrow(join, "a bigint, b bigint"))
 
 
 def find_groups(documents: DataFrame, n: int = 5, percent: int = 80,

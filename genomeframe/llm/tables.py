@@ -31,15 +31,40 @@ def by_row(documents: DataFrame) -> DataFrame:
     return documents.select(F.col(ROW).alias("doc_id"), "text")
 
 
+# Bits of the filter that tells which rows a list may hold: 8 MB at any size.
+FILTER_BITS = 1 << 26
+
+
+def perhaps_listed(df: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: false only where ``listed`` surely lacks the row's ``key``.
+
+    Hashes of all listed keys set bits of a filter of fixed size, which is broadcast. So
+    rows that a join would drop needn't be shuffled for it. A list of many more rows than
+    the filter has bits makes all flags true. NULL counts as a key.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = listed.groupBy(F.bitmap_bucket_number(place).alias("__part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("__bits"))
+    byte = F.conv(F.hex(F.expr("substring(__bits, CAST(__bit DIV 8 AS int) + 1, 1)")), 16, 10)
+    return (df.withColumn("__part", F.bitmap_bucket_number(place))
+            .withColumn("__bit", F.bitmap_bit_position(place))
+            .join(F.broadcast(bits), "__part", "left")
+            .withColumn(flag, F.coalesce(F.getbit(byte.cast("int"), (F.col("__bit") % 8).cast("int")) == 1,
+                                         F.lit(False)))
+            .drop("__part", "__bit", "__bits"))
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents told apart, without the rows whose numbers are in the column
     ``doc_id`` of ``dropped`` and without the numbers themselves.
 
-    The dropped numbers are stored first. Spark then knows their size and shuffles
-    the texts only where there are too many to broadcast.
+    Only rows that may be dropped are shuffled to find out.
     """
     rows = kept(dropped.select(F.col("doc_id").alias(ROW)).distinct())
-    return documents.join(rows, ROW, "left_anti").drop(ROW)
+    flagged = perhaps_listed(documents, rows, ROW, "__dropped")
+    stay = flagged.where("NOT __dropped").select(documents.columns)
+    asked = flagged.where("__dropped").select(documents.columns)
+    return stay.unionAll(asked.join(rows, ROW, "left_anti").select(documents.columns)).drop(ROW)
 
 
 def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str,
