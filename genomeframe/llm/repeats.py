@@ -277,7 +277,9 @@ def _with_cuts(documents: DataFrame, first_only: bool, common: int) -> DataFrame
     number = (F.col("doc_id").cast("bigint")
               if isinstance(documents.schema["doc_id"].dataType, IntegralType)
               else F.xxhash64("doc_id"))
-    keyed = told_apart(documents).select(
+    # Both joins below read one shuffle of the documents, so this says first what an inner
+    # join would add by itself.
+    keyed = told_apart(documents).where(F.col(ROW).isNotNull()).select(
         F.coalesce(number, F.lit(-2**63)).alias("__place"), ROW,
         F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
     cuts = (find_repeats(keyed, first_only, common).groupBy(*KEY)
