@@ -228,12 +228,25 @@ class ClassModel:
     unknown: float
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` words, those above a number of occurrences that so many reach.
+
+    Words are counted by size of their counts first, so that no task and not the driver
+    meets more of them.
+    """
+    size = F.floor(8 * F.log2("times"))
+    sizes = sorted(((row[0], row[1]) for row in counts.groupBy(size).count().collect()), reverse=True)
+    above = np.cumsum([words for _, words in sizes])
+    fits = int(np.searchsorted(above, most, side="right"))
+    return counts.where(size >= sizes[fits - 1][0]) if fits else counts.limit(0)
+
+
 def train(texts: DataFrame, counts: DataFrame, classes: int, numbered: int) -> ClassModel:
     """The model of the training texts, given how often each of their words occurs."""
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("times"), F.lit(0)), F.count("key"), F.count_if(F.col("times") == 1),
         F.count_if(F.col("times") == 2)).first()
-    top = counts.orderBy(F.desc("times"), "key").limit(numbered).toPandas()
+    top = _most_frequent(counts, numbered).toPandas()
     vocabulary = Vocabulary(top["key"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64))
     of_word, pairs = cluster(_neighbours(texts, vocabulary), vocabulary, classes)
     sizes, successors = pairs.sum(0), (pairs > 0).sum(1)[:, None] + 1
