@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
-from genomeframe.llm.tables import ROW, told_apart
+from genomeframe.llm.tables import ROW, kept, perhaps_listed, told_apart
 from genomeframe.llm.textbytes import binary_bytes, byte_codes, mix, text_bytes, text_slices
 
 PASSAGE = 200
@@ -186,8 +186,10 @@ def find_repeats(keyed: DataFrame, first_only: bool, common: int = COMMON_ANCHOR
     found = keyed.select(*KEY, F.col("row.text").alias("text")).where(
         F.octet_length("text") >= PASSAGE).mapInArrow(
         runs, f"anchor bigint, {KEY_TYPES}, start int, count int")
-    twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    shared = (found.join(twice, "anchor").groupBy(*KEY)
+    twice = kept(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1"))
+    # Most anchors stand once; a filter drops their runs before the join shuffles the rest.
+    repeated = perhaps_listed(found, twice, "anchor", "__twice").where("__twice").drop("__twice")
+    shared = (repeated.join(twice, "anchor").groupBy(*KEY)
               .agg(F.collect_set(F.struct("anchor", "start", "count", "places")).alias("runs")))
     # The whole row goes along, so that this join and the one that cuts the texts
     # read the same shuffle of the documents.
