@@ -3,9 +3,9 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Sets of similar size fall into one size band. There, the range of
 shingle hashes is cut into more parts than two linked sets can differ in, so
-linked sets agree wholly on some part. Sets that agree on a part make up a tile,
-and each tile is joined in one task: hashed bitmaps bound every overlap from
-above, and sorted arrays are intersected where the bound reaches the threshold.
+linked sets agree wholly on some part. Sets that agree on a part make up a tile.
+Hashed bitmaps bound every overlap in it from above and cut it down to sets that may
+link; of these, sorted arrays are intersected where the bound reaches the threshold.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ BAND_RATIO = 1.5
 BITMAP_WORDS = 32
 # Shingles that one task of a tile holds; larger tiles are joined chunk by chunk.
 CHUNK_SHINGLES = 3_000_000
+# How many times more sets fit in a task as bitmaps.
+SIGNED = 16
 
 
 def shingles(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -163,6 +165,38 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int
     return links
 
 
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """The size of a set and a bitmap of its elements, at least twice as many bits."""
+    words_used = max(BITMAP_WORDS, (1 << (2 * len(hashes) - 1).bit_length()) // 64)
+    bits = np.zeros(words_used + 1, np.uint64)
+    bits[0] = len(hashes)
+    bit = hashes % np.uint64(64 * words_used)
+    np.bitwise_or.at(bits[1:], (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return bits
+
+
+def tied_sets(ids: np.ndarray, signatures: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which chains of possible links connect, as far as the
+    bitmaps tell."""
+    order = np.argsort([s[0] for s in signatures], kind="stable")
+    ids, sizes = ids[order], np.array([signatures[i][0] for i in order], np.int64)
+    bits = np.zeros((len(ids), min(map(len, signatures)) - 1), np.uint64)
+    for row, number in enumerate(order):
+        # A bitmap of half the width is the union of a wider one's halves.
+        np.bitwise_or.reduce(signatures[number][1:].reshape(-1, bits.shape[1]), 0, out=bits[row])
+    group, ties = np.arange(len(ids)), []
+    for i in range(len(ids)):
+        last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
+        near = i + 1 + np.flatnonzero(group[i + 1:last] != group[i])
+        most = sizes[i] - np.bitwise_count(bits[i] & ~bits[near]).sum(1, dtype=np.int64)
+        near = near[100 * most >= percent * (sizes[i] + sizes[near] - most)]
+        # One pair for each group that is tied on.
+        for j in near[np.unique(group[near], return_index=True)[1]]:
+            ties.append((int(ids[i]), int(ids[j])))
+            group[group == group[j]] = group[i]
+    return ties
+
+
 def _tiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, root``: sets that may link, by the tile they belong to."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,11 +236,12 @@ def _places(members: DataFrame, percent: int, chunk: int) -> DataFrame:
         F.collect_list(F.struct("root", "band", own_chunk, "chunks")).alias("places"))
 
 
-def _links(documents: DataFrame, members: DataFrame, n: int, percent: int, chunk: int
+def _pairs(documents: DataFrame, members: DataFrame, n: int, percent: int, chunk: int, pack, find
            ) -> DataFrame:
-    """``a, b``: links between the sets of each tile.
+    """``a, b``: pairs that ``find(ids, packed sets, percent)`` gives within each tile.
 
-    ``members`` names for each set its tile and one document that has it.
+    ``members`` names for each set its tile and one document that has it; ``pack`` makes
+    of a set what tasks need to know of it.
     """
     placed = kept(_places(members, percent, chunk))
 
@@ -219,14 +254,14 @@ def _links(documents: DataFrame, members: DataFrame, n: int, percent: int, chunk
                 own = pa.array(row + np.flatnonzero(same))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("places").take(own), batch.column("id").take(own),
-                     pa.array([hashes[ends[i] - counts[i]:ends[i]].tobytes()
+                     pa.array([pack(hashes[ends[i] - counts[i]:ends[i]]).tobytes()
                                for i in np.flatnonzero(same)], pa.binary())],
                     names=["places", "id", "hashes"])
 
     def join(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["id"].to_numpy(), return_index=True)
         sets = [np.frombuffer(table["hashes"][int(i)].as_py(), np.uint64) for i in first]
-        links = np.array(linked_sets(ids, sets, percent), np.int64).reshape(-1, 2)
+        links = np.array(find(ids, sets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": np.ascontiguousarray(links[:, 0]),
                          "b": np.ascontiguousarray(links[:, 1])})
 
@@ -273,7 +308,10 @@ def find_groups(documents: DataFrame, n: int = 5, percent: int = 80,
                 .groupBy("id", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
     tiles = _tiles(documents.where(F.col("doc_id").isNotNull()), n, percent)
     members = kept(distinct.join(tiles.withColumnRenamed("node", "id"), "id"))
-    groups = components(_links(documents, members, n, percent, chunk))
+    # Common passages tie unrelated sets together. Bitmaps part them before whole sets meet.
+    ties = components(_pairs(documents, members, n, percent, SIGNED * chunk, signature, tied_sets))
+    members = kept(members.drop("root").join(ties.withColumnRenamed("node", "id"), "id"))
+    groups = components(_pairs(documents, members, n, percent, chunk, lambda hashes: hashes, linked_sets))
     classes = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "n_shingles", "doc_id", F.coalesce("root", "id").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))

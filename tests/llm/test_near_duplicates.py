@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from genomeframe.llm.near_duplicates import find_groups, keep_one_of_each
+from genomeframe.llm.near_duplicates import (find_groups, keep_one_of_each, signature,
+                                             tied_sets)
 from genomeframe.operators.components import components
 
 random.seed(3)
@@ -62,3 +64,16 @@ def test_components_of_a_path_and_a_ring(spark):
     roots = {r.node: r.root for r in rows}
     assert len({roots[i] for i in range(41)}) == 1 and len({roots[i] for i in (100, 101, 102)}) == 1
     assert roots[0] != roots[100]
+
+
+def test_bitmaps_tie_all_linked_sets():
+    """Sets of very different sizes, so that bitmaps of several widths meet."""
+    rng = np.random.default_rng(6)
+    sets = []
+    for size in (1, 3, 40, 900, 1030, 1100, 5000):
+        own = rng.integers(0, 2**63, size, dtype=np.uint64)
+        sets += [own, own[:max(1, int(size * 0.9))], rng.integers(0, 2**63, size, dtype=np.uint64)]
+    ids = np.arange(len(sets))
+    ties = tied_sets(ids, [signature(s) for s in sets], 80)
+    assert {(a, b) for a, b in map(sorted, ties)} >= {(i, i + 1) for i in range(6, len(sets), 3)}
+    assert len(ties) < len(sets) / 2
