@@ -125,6 +125,9 @@ def _spread(side: DataFrame, number: int, heavy: DataFrame, frames: int) -> Data
     of its part. ``__has_<n>`` tells whether a heavy key has rows in frame ``n``.
     """
     columns = [col(c) for c in side.columns]
+    # Grouping takes -0.0 for 0.0; their texts differ, and each group keeps its own value.
+    floats = [c for c, kind in side.dtypes if "double" in kind or "float" in kind]
+    texts = [col(c).cast("string").alias(f"__text_{n}") for n, c in enumerate(floats)]
     heavy = F.broadcast(heavy)  # fewer rows than there are shuffle partitions
     same_key = F.col(_KEY).eqNullSafe(F.col(_HEAVY))
     one = F.lit(1).cast("bigint")
@@ -138,7 +141,8 @@ def _spread(side: DataFrame, number: int, heavy: DataFrame, frames: int) -> Data
     others = reduce(mul, parts[number + 1:], inner)
     chunks = F.least(F.col(_COPIES), own)
     chunked = (side.join(heavy, same_key, "left_semi")
-               .groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
+               .groupBy(*[col(c) for c in side.columns if c not in floats], *texts)
+               .agg(F.count(F.lit(1)).alias(_COPIES), *[F.first(col(c)).alias(c) for c in floats])
                .join(heavy, same_key)
                .withColumn(_CHUNK, F.explode(F.sequence(one - 1, chunks - 1))))
     part = F.pmod(F.pmod(F.xxhash64(*columns), own) + F.col(_CHUNK), own)

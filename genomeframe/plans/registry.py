@@ -1,15 +1,16 @@
 """Genome registration: validate requested ids, fetch what is missing, checksum
 every requested file and upsert the registry table ``genomes``.
 
-The run is restartable: files already stored (non-empty) are never fetched
-again, every fetch is a rename of a finished download, and the registry is
-replaced only after the new version is written. A second run over the same
+The run is restartable with the same work folder: files already stored (non-empty)
+are never fetched again, every fetch is a rename of a finished download, and the
+registry is replaced only after the new version is written. A second run over the same
 requests fetches nothing and leaves the same registry.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from genomeframe.operators.registry import (
     upsert_registry)
 from genomeframe.sinks.warehouse import Warehouse
 from genomeframe.sources.genome_store import (
-    checksum_files, fetch_genomes, list_genome_store, resolve)
+    checksum_files, fetch_genomes, missing_files)
 from genomeframe.sources.schemas import GENOMES, KEY
 
 log = logging.getLogger(__name__)
@@ -72,9 +73,10 @@ def register_genomes(warehouse: Warehouse, requests: DataFrame, base_url: str, w
     """Register every accepted requested id with the MD5 of its stored file.
 
     ``genome_dir`` is the folder written into the registry's paths; relative
-    paths are taken below ``root``. ``work_dir`` receives the quarantine of
-    rejected ids and the status tables of this run. ``listing`` describes the
-    genome folder before the run (default: a live listing of it).
+    paths are taken below ``root``; either may be a URI of shared storage. Every
+    attempt gets a folder of its own below ``work_dir``, with the quarantine of
+    rejected ids and its status tables. ``listing`` describes the genome folder before
+    the run; by default tasks look up each requested file.
 
     By default the registry table is replaced with the upserted rows. With
     ``log_sequence`` the new rows are appended to the registration log
@@ -83,15 +85,16 @@ def register_genomes(warehouse: Warehouse, requests: DataFrame, base_url: str, w
     :func:`compact_registry` folds the log into the table.
     """
     spark = requests.sparkSession
-    accepted, rejected = split_requests(requests, f"{work_dir}/quarantine", strict)
-    manifest_path = f"{work_dir}/manifest"
+    attempt = f"{work_dir}/attempt-{uuid.uuid4().hex[:12]}"
+    accepted, rejected = split_requests(requests, f"{attempt}/quarantine", strict)
+    manifest_path = f"{attempt}/manifest"
     assembly_manifest(accepted, base_url, genome_dir).write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
 
-    if listing is None:
-        listing = list_genome_store(spark, resolve(genome_dir, root))
-    fetched = fetch_genomes(pending_genomes(manifest, listing), f"{work_dir}/fetched", root)
-    sums = checksum_files(manifest, f"{work_dir}/checksums", root)
+    pending = (missing_files(manifest, f"{attempt}/pending", root) if listing is None
+               else pending_genomes(manifest, listing))
+    fetched = fetch_genomes(pending, f"{attempt}/fetched", root)
+    sums = checksum_files(manifest, f"{attempt}/checksums", root)
     batch = sums.select(KEY, F.col("local_path").alias("file_path"), "md5")
 
     registry = ensure_registry(warehouse, table)

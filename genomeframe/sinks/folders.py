@@ -17,6 +17,17 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, new = _resolved(spark, path)
+    files.mkdirs(new)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that a pattern with ``*`` fits."""
+    files, wanted = _resolved(spark, pattern)
+    return [status.getPath().getName() for status in files.globStatus(wanted) or []]
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     files, old = _resolved(spark, source)
     _, new = _resolved(spark, target)

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from genomeframe.functions.columns import quoted
-from genomeframe.sinks.folders import folder_exists, move_folder, remove_folder
+from genomeframe.sinks.folders import (folder_exists, make_folder, matching_names, move_folder,
+                                       remove_folder)
 
 log = logging.getLogger(__name__)
 
@@ -128,6 +129,9 @@ class Warehouse:
         """Let table ``name`` read the finished folder ``target``."""
         previous = self.table_location(name)
         table = self.qualified(name)
+        if previous is not None:
+            for batch in matching_names(self.spark, f"{previous}/batch-*"):
+                make_folder(self.spark, self._batch_mark(name, batch))
         if previous is not None and _columns(self.read(name).schema) == _columns(schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_string(target)}")
         else:
@@ -156,17 +160,23 @@ class Warehouse:
             return
         df.write.format("parquet").mode("append").saveAsTable(self.qualified(name))
 
+    def _batch_mark(self, name: str, batch: str) -> str:
+        """An empty folder that tells, beside all versions of a table, that it had a batch."""
+        return f"{self.location}/{name}/_batches/{batch}"
+
     def add_batch(self, name: str, df: DataFrame, batch: str) -> None:
         """Add the rows of ``df`` to the existing table ``name`` as the batch ``batch``.
 
         Readers see the whole batch or none of it, and a batch that the table has
-        already adds nothing, so a stream may repeat it after a restart.
+        already adds nothing, so a stream may repeat it after a restart, also when the
+        table was replaced in between.
         """
         location = self.table_location(name)
         if location is None:
             raise TableNotFound(f"table {self.database}.{name} does not exist")
         folder = f"{location}/batch-{batch}"
-        if folder_exists(self.spark, folder):
+        if (folder_exists(self.spark, folder)
+                or folder_exists(self.spark, self._batch_mark(name, f"batch-{batch}"))):
             return
         pending = f"{location}/_pending-{uuid.uuid4().hex}"
         df.write.parquet(pending)

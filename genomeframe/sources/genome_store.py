@@ -2,7 +2,8 @@
 
 Fetching and hashing are file I/O on shared storage, so they run inside tasks
 (``mapInPandas``) over a manifest that Spark partitions; the driver only
-launches them. Every file is downloaded under a unique temporary name and
+launches them. Stored files are reached through ``pyarrow.fs``: by a path that every
+executor mounts, or by a URI such as ``hdfs://`` or ``s3://``. Every file is downloaded under a unique temporary name and
 renamed into place, so no partial file ever carries a final name. A task that
 finds its target already complete (left by an earlier attempt of the same
 run) reports it without downloading again. Status rows are written once to a
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -55,13 +57,46 @@ def list_genome_store(spark: SparkSession, genome_dir: str, with_content: bool =
 
 
 def resolve(path: str, root: str | None) -> str:
-    """A local file path for ``path``, relative paths taken below ``root``."""
+    """A local path or URI for ``path``, relative paths taken below ``root``."""
     path = local_path(path)
-    if root and not os.path.isabs(path):
-        return os.path.join(local_path(root), path)
+    if root and "://" not in path and not os.path.isabs(path):
+        return f"{local_path(root).rstrip('/')}/{path}"
     return path
 
 
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a resolved path and the path there."""
+    if "://" not in path:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    # File names hold sample ids, which aren't escaped as a URI would need.
+    folder, _, name = path.rpartition("/")
+    files, inside = fs.FileSystem.from_uri(folder)
+    return files, f"{inside}/{name}"
+
+
+def _size(files: fs.FileSystem, path: str) -> int:
+    """Bytes of a stored file; 0 if there is none."""
+    found = files.get_file_info(path)
+    return found.size if found.type == fs.FileType.File else 0
+
+
+def missing_files(manifest: DataFrame, status_path: str, root: str | None = None) -> DataFrame:
+    """Rows of the manifest whose file is absent or empty.
+
+    Tasks look up each requested path, so the cost is that of the requests, however many
+    files are stored. The rows are written to ``status_path`` and read back.
+    """
+    spark = manifest.sparkSession
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[[_size(*_located(resolve(path, root))) == 0 for path in batch["local_path"]]]
+
+    (manifest.repartition(default_parallelism(spark)).mapInPandas(look_up, manifest.schema)
+     .write.parquet(status_path))
+    return spark.read.schema(manifest.schema).parquet(status_path)
+
+
 def _request_url(url: str) -> str:
     """``url`` with its last segment percent-encoded for transport."""
     scheme = urllib.parse.urlsplit(url).scheme.lower()
@@ -79,23 +114,25 @@ def _check_id(sample_id: str) -> None:
 def fetch_file(sample_id: str, url: str, target: str, timeout: float) -> int:
     """Copy ``url`` to ``target`` unless a non-empty file is there; return its size."""
     _check_id(sample_id)
-    if os.path.isfile(target) and os.path.getsize(target) > 0:
-        return os.path.getsize(target)
-    os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
+    files, target = _located(target)
+    if size := _size(files, target):
+        return size
+    files.create_dir(target.rpartition("/")[0], recursive=True)
     temporary = f"{target}.{uuid.uuid4().hex}.part"
     try:
         with urllib.request.urlopen(_request_url(url), timeout=timeout) as response, \
-                open(temporary, "wb") as out:
+                files.open_output_stream(temporary) as out:
             shutil.copyfileobj(response, out, _CHUNK)
             # A dropped connection ends the copy without an error.
             announced = response.headers.get("Content-Length")
             if announced is not None and out.tell() != int(announced):
                 raise OSError(f"{url!r} sent {out.tell()} of {announced} bytes")
-        os.replace(temporary, target)
-    finally:
-        if os.path.exists(temporary):
-            os.remove(temporary)
-    return os.path.getsize(target)
+        files.move(temporary, target)
+    except BaseException:
+        if files.get_file_info(temporary).type == fs.FileType.File:
+            files.delete_file(temporary)
+        raise
+    return _size(files, target)
 
 
 def fetch_genomes(pending: DataFrame, status_path: str, root: str | None = None,
@@ -129,11 +166,13 @@ def fetch_genomes(pending: DataFrame, status_path: str, root: str | None = None,
 
 def file_md5(path: str) -> tuple[int, str]:
     """Size and lower-case hex MD5 of a file, read in chunks."""
-    digest = hashlib.md5()
-    with open(path, "rb") as handle:
-        for chunk in iter(lambda: handle.read(_CHUNK), b""):
+    digest, size = hashlib.md5(), 0
+    files, path = _located(path)
+    with files.open_input_stream(path, compression=None) as stored:
+        while chunk := stored.read(_CHUNK):
             digest.update(chunk)
-    return os.path.getsize(path), digest.hexdigest()
+            size += len(chunk)
+    return size, digest.hexdigest()
 
 
 def checksum_files(manifest: DataFrame, status_path: str, root: str | None = None,

@@ -9,8 +9,6 @@ file, so logging it again leaves the same registry.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,8 +35,7 @@ def register_stream(requests: DataFrame, warehouse: Warehouse, base_url: str, wo
     compact_registry(warehouse, table)
 
     def register_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"{work_dir}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        register_genomes(warehouse, batch, base_url, run, genome_dir=genome_dir, root=root,
+        register_genomes(warehouse, batch, base_url, f"{work_dir}/batch-{batch_id}", genome_dir=genome_dir, root=root,
                          table=table, log_sequence=batch_id)
 
     writer = requests.writeStream.foreachBatch(register_batch) \

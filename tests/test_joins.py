@@ -49,6 +49,15 @@ def test_heavy_keys_are_complete_and_spread(spark, rows):
     assert max(by_task) < 0.6 * sum(by_task)
 
 
+def test_negative_zeros_of_a_heavy_key_stay(spark):
+    left = spark.createDataFrame([("K", 1)], "sample_accession string, a int")
+    right = spark.createDataFrame([("K", zero) for zero in (0.0, -0.0, -0.0) for _ in range(300)],
+                                  "sample_accession string, b double")
+    got = left_join_suffixed(left, right).groupBy(F.col("b").cast("string")).count().collect()
+    assert heavy_keys([left, right]).count() == 1
+    assert {tuple(row) for row in got} == {("0.0", 300), ("-0.0", 600)}
+
+
 def test_left_join_suffixes_both_sides_and_keeps_unmatched(spark):
     sources = make_sources(spark)
     joined = left_join_suffixed(sources["assembly"], sources["checkm2"])

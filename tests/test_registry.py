@@ -144,6 +144,20 @@ def test_register_twice_gives_same_registry(spark, scratch):
     assert multiset(second.registry.collect()) == multiset(first_rows)
 
 
+def test_a_stopped_registration_resumes_with_its_work_folder(spark, scratch):
+    local, base = make_store(scratch)
+    warehouse = Warehouse(spark, f"reg_{uuid.uuid4().hex[:8]}", str(scratch / "wh"))
+    requests = spark.createDataFrame([("SAMN3",), ("SAMN5",), ("ERR1",)], "sample_accession string")
+    root = f"file://{scratch}"
+    with pytest.raises(Exception):  # the store has no SAMN5 yet
+        register_genomes(warehouse, requests, base, str(scratch / "run"), root=root)
+    (scratch / "remote" / "SAMN5.fa.gz").write_bytes(b"late")
+    again = register_genomes(warehouse, requests, base, str(scratch / "run"), root=root)
+    assert {r.sample_accession: r.md5 for r in again.registry.collect()} == {
+        "SAMN3": hashlib.md5(b"SAMN3").hexdigest(), "SAMN5": hashlib.md5(b"late").hexdigest()}
+    assert (local / "SAMN5.fa.gz").read_bytes() == b"late"
+
+
 def test_strict_mode_fails_before_writing(spark, scratch):
     local, base = make_store(scratch)
     warehouse = Warehouse(spark, f"reg_{uuid.uuid4().hex[:8]}", str(scratch / "wh"))

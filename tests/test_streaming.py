@@ -45,6 +45,12 @@ def test_repeated_batch_adds_nothing(spark, scratch):
     for batch in ("a-0", "a-0", "a-1"):
         warehouse.add_batch("numbers", rows, batch)
     assert warehouse.read("numbers").count() == 9
+    for _ in range(2):
+        warehouse.replace("numbers", warehouse.read("numbers"))
+    warehouse.add_batch("numbers", rows, "a-1")
+    assert warehouse.read("numbers").count() == 9
+    warehouse.add_batch("numbers", rows, "a-2")
+    assert warehouse.read("numbers").count() == 12
 
 
 def test_species_counts_stream_does_not_double_count(spark, scratch):
