@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from genomeframe.functions.accessions import genome_local_path
 from genomeframe.operators import (curation, fanout, joins, profiling, registry, reports, samples,
-                                   typing)
+                                   species, typing)
 from genomeframe.plans import reports as report_plans
 from genomeframe.plans import warehouse as warehouse_plans
 from genomeframe.session import kept, run_dir
@@ -177,6 +177,25 @@ def representative_genomes(spark: SparkSession, source_dir: str) -> DataFrame:
                                           _genome_listing(spark, source_dir))
 
 
+# Species
+
+def species_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New samples of every species by month, with a running total."""
+    return species.species_timeline(read_sources(spark, source_dir))
+
+
+def implausible_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sample's genome length against its species, implausible ones marked."""
+    return species.implausible_lengths(read_sources(spark, source_dir))
+
+
+def harmonise_species(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gives every species of the stored ``sylph`` table one spelling; returns the spellings."""
+    warehouse, _ = new_warehouse(spark, "harmonise_species")
+    warehouse.replace("sylph", read_table(spark, source_dir, "sylph"))
+    return warehouse_plans.harmonise_species(warehouse)
+
+
 # Warehouse tables and exports
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genomeframe.functions.columns import col, find_column, require_column
-from genomeframe.operators.fanout import (KEY_IS_NULL, KEY_VALUE, WEIGHT, wide_counts,
-                                          wide_value_weights)
+from genomeframe.operators.fanout import (KEY_COLUMNS, KEY_IS_NULL, KEY_VALUE, WEIGHT, key_columns,
+                                          wide_counts, wide_value_weights)
 from genomeframe.operators.joins import wide_column_origins
-from genomeframe.session import shared_dir
+from genomeframe.operators.middles import middle_values
+from genomeframe.session import kept
 from genomeframe.sources.schemas import KEY
 
 SPECIES_COLUMN = "Species"
@@ -208,36 +209,36 @@ def sample_counts_per_species_from_sources(sources: Mapping[str, DataFrame]) ->
 
 def approx_samples_per_species_from_sources(sources: Mapping[str, DataFrame],
                                             relative_sd: float = 0.02) -> DataFrame:
-    """:func:`approx_samples_per_species` of the wide table of ``sources``."""
-    weights = wide_value_weights(sources, {"species": _species_column(sources)})
+    """:func:`approx_samples_per_species` of the wide table of ``sources``.
+
+    Rows of the species' table go straight into one sketch per species and task; samples
+    without such rows have no species. Only the keys are made distinct.
+    """
+    table, column = wide_column_origins(sources)[_species_column(sources)]
+    keys = sources["assembly"].select(*key_columns(sources["assembly"])).distinct()
+    hits = sources[table].select(*key_columns(sources[table]), col(column).alias("species"))
+    found = hits.join(keys, KEY_COLUMNS, "left_semi").unionByName(
+        keys.join(hits.select(*KEY_COLUMNS).distinct(), KEY_COLUMNS, "left_anti")
+        .withColumn("species", F.lit(None).cast("string")))
     sample = F.when(~F.col(KEY_IS_NULL), F.col(KEY_VALUE))
-    return weights.groupBy("species").agg(
+    return found.groupBy("species").agg(
         F.approx_count_distinct(sample, relative_sd).alias("samples"))
 
 
 def genome_length_medians_from_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per species, known genome lengths counted over wide rows and their median.
 
-    The weighted median is taken from the distinct ``(species, length)`` pairs
-    with their wide-row counts, so fan-out counts without being built. The
-    weighted percentile interpolates between the two middle values; the
-    result is snapped to the largest length not above it, which has a middle
-    rank. ``(species, n_lengths, median_length)``.
+    The distinct ``(species, length)`` pairs come with their numbers of wide rows, so
+    fan-out counts without being built. Of an even number the lower middle length is
+    taken. ``(species, n_lengths, median_length)``.
     """
     weights = wide_value_weights(sources, {"species": _species_column(sources),
                                            "length": require_column_wide(sources, "total_length")})
-    shared_dir(weights.sparkSession)
-    pairs = (weights.groupBy("species", "length").agg(F.sum(WEIGHT).alias(WEIGHT))
-             .checkpoint(eager=True))
-    middle = pairs.groupBy("species").agg(
-        F.coalesce(F.sum(F.when(F.col("length").isNotNull(), F.col(WEIGHT))),
-                   F.lit(0).cast("bigint")).alias("n_lengths"),
-        F.percentile(F.col("length"), F.lit(0.5), F.col(WEIGHT)).alias("__middle"))
-    below = (pairs.join(middle.select(F.col("species").alias("__s"), "__middle"),
-                        F.col("species").eqNullSafe(F.col("__s")))
-             .where(F.col("length") <= F.col("__middle"))
-             .groupBy("species").agg(F.max("length").alias("median_length")))
-    return _null_safe_left(middle.drop("__middle"), [below])
+    pairs = kept(weights.groupBy("species", "length").agg(F.sum(WEIGHT).alias(WEIGHT)))
+    middle = middle_values(pairs, "species", "length", F.col(WEIGHT))
+    return _null_safe_left(pairs.select("species").distinct(), [middle]).select(
+        "species", F.coalesce("n", F.lit(0).cast("bigint")).alias("n_lengths"),
+        F.col("low").alias("median_length"))
 
 
 def require_column_wide(sources: Mapping[str, DataFrame], name: str) -> str:

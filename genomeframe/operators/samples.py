@@ -41,25 +41,31 @@ def sample_quality(assembly_stats: DataFrame, checkm2: DataFrame) -> DataFrame:
     return stats.join(estimates, KEY, "full").withColumn("passed_qc", passes_qc())
 
 
+def main_species(sylph: DataFrame) -> DataFrame:
+    """``species`` and ``abundance`` of each sample's most abundant species; of equals the
+    first by code points counts."""
+    return (sylph.where(F.col(KEY).isNotNull())
+            .where("Species IS NOT NULL AND taxonomic_abundance IS NOT NULL")
+            .groupBy(KEY).agg(F.min(F.struct((-F.col("taxonomic_abundance")).alias("rest"),
+                                             "Species")).alias("main"))
+            .select(KEY, F.col("main.Species").alias("species"),
+                    (-F.col("main.rest")).alias("abundance")))
+
+
 def sample_summary(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per sample of ``assembly``: quality, main species, runs and depth.
 
-    The main species has the highest abundance; of equals the first by code points
-    counts. ``bases`` adds up the highest known base count of every run, and ``depth``
+    The species is that of :func:`main_species`. ``bases`` adds up the highest known base count of every run, and ``depth``
     relates it to the genome's length. Copies of rows change nothing.
     """
     known = {name: table.where(F.col(KEY).isNotNull()) for name, table in sources.items()}
-    main = (known["sylph"].where("Species IS NOT NULL AND taxonomic_abundance IS NOT NULL")
-            .groupBy(KEY).agg(F.min(F.struct((-F.col("taxonomic_abundance")).alias("rest"),
-                                             "Species")).alias("main")))
     runs = (known["run"].where("run_accession IS NOT NULL")
             .groupBy(KEY, "run_accession").agg(F.max("base_count").alias("bases"))
             .groupBy(KEY).agg(F.count(F.lit(1)).alias("runs"), F.sum("bases").alias("bases")))
     return (known["assembly"].select(KEY).distinct()
             .join(sample_quality(sources["assembly_stats"], sources["checkm2"]), KEY, "left")
-            .join(main, KEY, "left").join(runs, KEY, "left")
-            .select(KEY, "passed_qc", F.col("main.Species").alias("species"),
-                    (-F.col("main.rest")).alias("abundance"), "total_length", "completeness",
+            .join(main_species(sources["sylph"]), KEY, "left").join(runs, KEY, "left")
+            .select(KEY, "passed_qc", "species", "abundance", "total_length", "completeness",
                     "contamination", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"), "bases",
                     (F.col("bases") / F.nullif("total_length", F.lit(0))).alias("depth")))
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 
 from genomeframe.operators.curation import drop_species, empty_stats_scaffold, stats_scaffold
 from genomeframe.operators.joins import sample_wide_table
+from genomeframe.operators.species import clean_species_names, with_clean_species
+from genomeframe.session import kept
 from genomeframe.sinks.delimited import check_exportable, write_delimited
 from genomeframe.sinks.warehouse import Warehouse
 
@@ -98,3 +100,12 @@ def export_table(warehouse: Warehouse, table: str | None, output: str,
     name = check_exportable(table)
     return write_delimited(warehouse.read(name), output, compression=compression,
                            single_file=single_file)
+
+
+def harmonise_species(warehouse: Warehouse, table: str = "sylph") -> DataFrame:
+    """Give every species of a stored table one spelling; returns all spellings found,
+    each with its clean name and rows."""
+    stored = warehouse.read(table)
+    names = kept(clean_species_names(stored))
+    warehouse.replace(table, with_clean_species(stored, names))
+    return names

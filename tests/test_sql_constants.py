@@ -4,7 +4,7 @@ import pytest
 
 from warehouse_examples import duckdb_rows, multiset
 from genomeframe import jobs
-from genomeframe.operators import curation, joins, profiling, registry, reports, samples
+from genomeframe.operators import curation, joins, profiling, registry, reports, samples, species
 
 CASES = {
     "sample_wide_table": (jobs.sample_wide_table, joins.SAMPLE_WIDE_TABLE_SQL),
@@ -22,6 +22,9 @@ CASES = {
     "stats_scaffold": (jobs.stats_scaffold, curation.STATS_SCAFFOLD_SQL),
     "sample_summary": (jobs.sample_summary, samples.SAMPLE_SUMMARY_SQL),
     "representative_genomes": (jobs.representative_genomes, samples.REPRESENTATIVE_GENOMES_SQL),
+    "species_timeline": (jobs.species_timeline, species.SPECIES_TIMELINE_SQL),
+    "implausible_lengths": (jobs.implausible_lengths, species.IMPLAUSIBLE_LENGTHS_SQL),
+    "harmonise_species": (jobs.harmonise_species, species.CLEAN_SPECIES_NAMES_SQL),
     "source_key_profile": (jobs.source_key_profile, profiling.SOURCE_KEY_PROFILE_SQL),
     "orphan_source_rows": (jobs.orphan_source_rows, profiling.ORPHAN_SOURCE_ROWS_SQL),
     "sample_fan_out": (jobs.sample_fan_out, profiling.SAMPLE_FAN_OUT_SQL),
