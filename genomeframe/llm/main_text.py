@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,7 +37,6 @@ ASIDE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
-ARTICLE_TAGS = frozenset(("article", "main"))
 # Part of a paragraph's points for its element, that one's parent, and so on.
 PASSED_ON = (1.0, 0.5, 0.25, 0.125)
 NEIGHBOUR_SHARE = 0.2
@@ -70,6 +70,7 @@ def blocks_of(page: str) -> list[tuple[Element, str, int]]:
     at = Element("", None, False)
     found: list[tuple[Element, str, int]] = []
     parts: list[str] = []
+    opened: Counter[str] = Counter()
     linked = links = 0
 
     def close() -> None:
@@ -105,13 +106,16 @@ def blocks_of(page: str) -> list[tuple[Element, str, int]]:
         if tag in VOID:
             continue
         if token["end"]:
-            for open_ in at.above():
-                if open_.tag == tag:
-                    at = open_.parent
+            while opened[tag]:
+                opened[at.tag] -= 1
+                at, closed = at.parent, at.tag
+                if closed == tag:
                     break
             continue
         if at.tag == "p" or at.tag == tag == "li":
+            opened[at.tag] -= 1
             at = at.parent
+        opened[tag] += 1
         at = Element(tag, at, at.aside or is_aside(tag, token["attributes"]))
     add(page[end:])
     close()
@@ -125,21 +129,28 @@ def main_text(page: str | None) -> str:
         return ""
     for element, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        holder = element.parent if element.tag not in ARTICLE_TAGS and element.parent else element
-        for share, above in zip(PASSED_ON, holder.above()):
+        for share, above in zip(PASSED_ON, (element.parent or element).above()):
             above.score += points * share
-    best = max((e for element, _, _ in blocks for e in element.above()), key=lambda e: e.score)
-    whole = [e for e in best.above() if e.tag in ARTICLE_TAGS]
-    best = whole[-1] if whole else best
-
-    def belongs(element: Element) -> bool:
+    # Every element around a block once, those further inside first.
+    around: dict[Element, bool] = {}
+    for element, _, _ in blocks:
         for above in element.above():
-            if above is best or (above.parent is best.parent and above.parent is not None
-                                 and above.score >= NEIGHBOUR_SHARE * best.score):
-                return True
-        return False
-
-    return "\n".join(text for element, text, _ in blocks if belongs(element))
+            if above in around:
+                break
+            around[above] = False
+    best = max(around, key=lambda e: e.score)
+
+    belongs: dict[Element | None, bool] = {None: False}
+    for element, _, _ in blocks:
+        path = []
+        while element not in belongs:
+            path.append(element)
+            element = element.parent
+        for inner in reversed(path):
+            neighbour = inner.parent is not None and inner.parent is best.parent
+            belongs[inner] = (belongs[inner.parent] or inner is best
+                              or neighbour and inner.score >= NEIGHBOUR_SHARE * best.score)
+    return "\n".join(text for element, text, _ in blocks if belongs[element])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ DIMENSIONS = 32
 # Words share this many vectors by hash, which bounds the table of vectors.
 VECTORS = 1 << 14
 ROWS_PER_PART = 512
+# Groups in which the sums of tasks are added before they meet.
+SHARES_OF_TASKS = 256
 # Places of an index vector that are not 0.
 INDEX_PLACES = 4
 # Labelled documents that the network learns from at most.
@@ -71,14 +73,19 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
             [pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts], pa.binary())],
             names=["part", "sums"])
 
-    def add(table: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(part, np.float32).astype(float)
-                   for part in table["sums"].to_pylist())
-        return pa.table({"part": table["part"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
+    def adding(kind: type):
+        def add(table: pa.Table) -> pa.Table:
+            sums = sum(np.frombuffer(part, kind).astype(float) for part in table["sums"].to_pylist())
+            return pa.table({"part": table["part"][:1],
+                             "sums": pa.array([sums.tobytes()], pa.binary())})
+        return add
 
+    # Tasks' sums are added in two steps, so no group holds a row of every task.
     schema = "part bigint, sums binary"
     rows = (documents.select("text").mapInArrow(count, schema)
-            .groupBy("part").applyInArrow(add, schema).collect())
+            .withColumn("share", F.pmod(F.spark_partition_id(), F.lit(SHARES_OF_TASKS)))
+            .groupBy("part", "share").applyInArrow(adding(np.float32), schema)
+            .groupBy("part").applyInArrow(adding(np.float64), schema).collect())
     table = np.zeros((VECTORS // ROWS_PER_PART, ROWS_PER_PART * DIMENSIONS))
     for row in rows:
         table[row["part"]] = np.frombuffer(row["sums"], float)

@@ -40,6 +40,25 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text.main_text(None) == main_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_leaves_out_lists_of_links_beside_the_article():
+    # Pages made up for the test.
+    links = "".join(f"<li><a href='/{i}'>Another story</a></li>" for i in range(9))
+    article = "".join(f"<p>Part {i}, which goes on, as it must, for a while.</p>" for i in range(5))
+    text = "\n".join(f"Part {i}, which goes on, as it must, for a while." for i in range(5))
+    page = f"<body><main><div><ul>{links}</ul></div><article>{article}</article></main></body>"
+    assert main_text.main_text(page) == text
+    deep = "<div>" * 30_000 + article + "</b></section>" * 30_000
+    assert main_text.main_text(deep) == text
+
+
+def test_pages_keep_their_rows_and_other_columns_do_no_harm(spark):
+    schema = "page_id bigint, url string, html string, text string, n_chars string"
+    rows = [(1, "u", "<p>a &lt; b", "x", "y"), (1, "u", "<p>a &lt; b", "x", "y"), (None, None, None, None, None)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(str, map(tuple, got))) == ["(1, 'u', 'a < b', 5)"] * 2 + ["(None, None, '', 0)"]
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_search_matches_all_products(spark):
     random_ = np.random.default_rng(1)
     rows = [(i, [float(x) for x in random_.normal(size=8)]) for i in range(400)]
