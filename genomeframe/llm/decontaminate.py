@@ -5,6 +5,10 @@ passage of m characters with at most e edits shares at least m + 1 - q(e + 1) of
 its q-grams with the item, close to one diagonal. The search counts shared
 q-grams in overlapping bands of diagonals, keeps regions that reach this bound
 and verifies them by an alignment within the band.
+
+Text that repeats within a document or item is searched where it stands first. A
+q-gram with the same surroundings as an earlier one adds no new passage, so long
+stretches of one character cost no more than short ones.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ PASSAGE = 80
 CHARACTERS_PER_EDIT = 16
 # Text of benchmark items that one pass over the documents looks for.
 ITEM_BYTES_PER_PASS = 8 << 20
+# Letters on each side of a q-gram that hold every passage it can belong to.
+SURROUNDINGS = 8 * GRAM
 _FILTER_BITS = 22
 _PASSAGES_AT_ONCE = 256
 
@@ -47,6 +53,22 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
     return mix(eight[:-4] * (factor ^ np.uint64(8 << 8)) + four[8:])
 
 
+def in_new_surroundings(hashes: np.ndarray, at: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Whether the q-grams at the places ``at`` have surroundings that don't stand earlier
+    in their text, which starts at ``begin``. Those close to its start always count."""
+    new = np.ones(len(at), bool)
+    far = np.flatnonzero(at - begin >= SURROUNDINGS)
+    around = np.zeros(len(far), np.uint64)
+    for step in range(-SURROUNDINGS, SURROUNDINGS, GRAM):
+        place = at[far] + step
+        gram = np.where(place < len(hashes), hashes[np.minimum(place, len(hashes) - 1)], np.uint64(0))
+        around = mix(around * np.uint64(0x9E3779B97F4A7C15) + gram)
+    order = np.lexsort((at[far], around, begin[far]))
+    text, around = begin[far][order], around[order]
+    new[far[order[1:]]] = (text[1:] != text[:-1]) | (around[1:] != around[:-1])
+    return new
+
+
 def edits_within(passages: np.ndarray, texts: np.ndarray, most: int) -> int:
     """Fewest edits that turn one of the passages into some stretch of its text,
     which is at most a few characters longer; ``most`` + 1 if there are more.
@@ -73,26 +95,32 @@ class ItemIndex:
         self.ids = [item_id for item_id, _ in items]
         self.texts = [plain(np.frombuffer((text or "").encode(), np.uint8)) for _, text in items]
         grams = [gram_hashes(text) for text in self.texts]
-        counts = np.array([len(g) for g in grams], np.int64)
-        hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        places = [np.flatnonzero(in_new_surroundings(g, np.arange(len(g)), np.zeros(len(g), np.int64)))
+                  for g in grams]
+        counts = np.array([len(p) for p in places], np.int64)
+        hashes = np.concatenate([*(g[p] for g, p in zip(grams, places)), np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.items = np.repeat(np.arange(len(items)), counts)[order]
-        self.places = (np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts))[order]
+        self.places = np.concatenate([*places, np.zeros(0, np.int64)])[order]
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.known[(hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
 
-    def shared(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def shared(self, hashes: np.ndarray, offsets: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place in the text, item and place in the item of every shared q-gram."""
         at = np.flatnonzero(self.known[(hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
         low = np.searchsorted(self.hashes, hashes[at], side="left")
         times = np.searchsorted(self.hashes, hashes[at], side="right") - low
+        at, low, times = at[times > 0], low[times > 0], times[times > 0]
+        new = in_new_surroundings(hashes, at, offsets[np.searchsorted(offsets, at, side="right") - 1])
+        at, low, times = at[new], low[new], times[new]
         entry = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())
         return np.repeat(at, times), self.items[entry], self.places[entry]
 
     def find(self, text: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
         """Edits of the best passage for each pair of text and item that share one."""
-        place, item, start = self.shared(gram_hashes(text))
+        place, item, start = self.shared(gram_hashes(text), offsets)
         doc = np.searchsorted(offsets, place, side="right") - 1
         inside = place + GRAM <= offsets[doc + 1]
         place, item, start, doc = place[inside], item[inside], start[inside], doc[inside]

@@ -126,6 +126,35 @@ def test_leaks_from_inside_an_item_are_found_wherever_they_are_edited(spark):
     assert found == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 4, 7: 5}
 
 
+def test_repetitive_texts_are_searched_once(spark):
+    # Texts made up for the test: one character, a short period, and an item in each.
+    item = prose(40)
+    texts = ["0" * 1_000_000, "ab" * 200_000 + item + "ab" * 200_000, "0" * 70, "c" * 5000,
+             (prose(30) + item[:150]) * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    items = spark.createDataFrame([(1, "0" * 50_000), (2, item), (3, "ba" * 900), (4, "x" + "0" * 85 + "y")],
+                                  "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(0, 1): 0, (0, 4): 0, (1, 2): 0, (1, 3): 0, (4, 2): 0}
+
+
+def test_leaks_of_repeated_stretches_equal_a_full_search():
+    # Texts of few letters repeat much; every passage is compared with every stretch.
+    draw = random.Random(5)
+    for _ in range(12):
+        part = "".join(draw.choices("ab", k=draw.randint(3, 120)))
+        item = (part * 90)[:draw.randint(81, 260)] + "".join(draw.choices("abc", k=30))
+        at = draw.randint(0, len(item) - 80)
+        passage = list(item[at:at + 80])
+        passage[draw.randint(0, 79)] = "z"
+        text = "".join(draw.choices("de", k=50)) + (part * 99)[:150] + "".join(passage) * 3
+        edits = min(sum(a != b for a, b in zip(item[i:i + 80], text[j:j + 80]))
+                    for i in range(len(item) - 79) for j in range(len(text) - 79))
+        data = np.frombuffer(text.encode(), np.uint8)
+        found = decontaminate.ItemIndex([(1, item)]).find(data, np.array([0, len(data)]))
+        assert found[0, 0] <= edits <= 1
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, prose(random.randint(0, 60))) for i in range(600)]
     rows += [(1000 + i, "same text " * 20) for i in range(300)] + [(2000 + i, rows[i][1])
