@@ -18,17 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genomeframe.functions.columns import col, quoted
-from genomeframe.session import kept
+from genomeframe.session import kept, run_dir
 from genomeframe.sinks.warehouse import TableNotFound, Warehouse
 
 BUCKET = "__bucket"
 DEFAULT_BUCKETS = 64
 
 
-def _bucket(key: str, buckets: int) -> Column:
+def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(col(key)), F.lit(buckets)).alias(BUCKET)
 
 
+def kept_in_buckets(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The rows stored below the shared folder with their bucket, a folder for each.
+
+    A filter on the column ``BUCKET`` then reads only the folders it names.
+    """
+    path = run_dir(df.sparkSession, "buckets")
+    rows = df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
+    rows.write.partitionBy(BUCKET).parquet(path)
+    return df.sparkSession.read.schema(StructType(rows.schema.fields)).parquet(path)
+
+
 def _properties(warehouse: Warehouse, name: str) -> dict[str, str]:
     """The key, number of buckets and current version of a bucketed table."""
     if not warehouse.exists(name):
@@ -79,7 +90,7 @@ def _publish(warehouse: Warehouse, name: str, version: str, schema: StructType,
 def store_in_buckets(warehouse: Warehouse, name: str, df: DataFrame, key: str,
                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Store ``df`` as table ``name`` in buckets by ``key``, replacing what stood there."""
-    version, folders = _write(warehouse, name, df.withColumn(BUCKET, _bucket(key, buckets)))
+    version, folders = _write(warehouse, name, df.withColumn(BUCKET, bucket_of(key, buckets)))
     return _publish(warehouse, name, version, df.schema, folders, key, buckets)
 
 
@@ -94,10 +105,10 @@ def replace_keys(warehouse: Warehouse, name: str, keys: DataFrame, rows: DataFra
     stored = _properties(warehouse, name)
     key, buckets, version = stored["bucketed.key"], int(stored["bucketed.buckets"]), stored["bucketed.version"]
     keys = kept(keys.select(col(key)).where(col(key).isNotNull()).distinct())
-    touched = [row[0] for row in keys.select(_bucket(key, buckets)).distinct().collect()]
+    touched = [row[0] for row in keys.select(bucket_of(key, buckets)).distinct().collect()]
     current = warehouse.read(version)
     others = current.where(F.col(BUCKET).isin(touched)).join(keys, key, "left_anti")
-    added = rows.withColumn(BUCKET, _bucket(key, buckets))
+    added = rows.withColumn(BUCKET, bucket_of(key, buckets))
     schema = StructType([field for field in current.schema.fields if field.name != BUCKET])
     new_version, written = _write(warehouse, name, others.select(current.columns).unionByName(added))
     untouched = {n: folder for n, folder in _folders(current).items() if n not in touched}

@@ -108,7 +108,7 @@ def _column(values: Sequence, field: StructField, table: str) -> pa.Array:
             except (ValueError, OverflowError):
                 raise SQLiteTypeError(
                     f"{table}.{field.name}: stored {type(value).__name__} value {str(value)[:40]!r} "
-                    f"contradicts the column type {field.dataType.simpleString()}") from None
+                    f"doesn't fit, it contradicts the column type {field.dataType.simpleString()}") from None
         raise
 
 

@@ -31,6 +31,7 @@ from genomeframe.operators.fanout import KEY_COLUMNS, WEIGHT, key_columns, right
 from genomeframe.operators.joins import WIDE_RIGHT_TABLES, sample_wide_table, wide_column_origins
 from genomeframe.plans.warehouse import STATS_TABLE, WIDE_TABLE
 from genomeframe.session import shared_dir
+from genomeframe.sinks.buckets import BUCKET, DEFAULT_BUCKETS, bucket_of, kept_in_buckets
 from genomeframe.sinks.warehouse import Warehouse
 from genomeframe.sources.schemas import KEY, NF_STATS
 
@@ -76,22 +77,29 @@ def _add_batches(rows: DataFrame, warehouse: Warehouse, table: str, checkpoint:
 
 def append_wide_rows(assembly: DataFrame, static_sources: Mapping[str, DataFrame],
                      warehouse: Warehouse, checkpoint: str, available_now: bool = True,
-                     table: str = WIDE_TABLE) -> StreamingQuery:
+                     table: str = WIDE_TABLE, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start a query appending the wide rows of arriving assembly rows to ``table``.
 
     ``static_sources`` holds ``assembly_stats``, ``checkm2``, ``run`` and
     ``sylph``. Matching, column names and fan-out are those of the batch wide
-    table. Each micro-batch first cuts the static tables down to the keys it
-    carries, so only matching static rows are shuffled.
+    table. The static tables are stored in ``buckets`` by sample once, at start. Each
+    micro-batch reads only the buckets of its samples and cuts them down to its keys,
+    so only matching static rows are shuffled. Take more buckets for larger tables.
     """
     if not warehouse.exists(table):
         schema = wide_schema(assembly, static_sources)
         warehouse.replace(table, warehouse.spark.createDataFrame([], schema))
 
+    stored = {name: kept_in_buckets(static_sources[name], require_column(static_sources[name], KEY),
+                                    buckets) for name in WIDE_RIGHT_TABLES}
+
     def widen(batch: DataFrame) -> DataFrame:
         keys = batch.select(*key_columns(batch)).distinct()
+        touched = [row[0] for row in batch.select(
+            bucket_of(require_column(batch, KEY), buckets)).distinct().collect()]
         return sample_wide_table({"assembly": batch, **{
-            name: restrict_to_keys(static_sources[name], keys) for name in WIDE_RIGHT_TABLES}})
+            name: restrict_to_keys(rows.where(F.col(BUCKET).isin(touched)).drop(BUCKET), keys)
+            for name, rows in stored.items()}})
 
     return _add_batches(assembly, warehouse, table, checkpoint, available_now, widen)
 

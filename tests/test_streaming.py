@@ -6,6 +6,7 @@ from warehouse_examples import SOURCES, brute_force_wide, make_sources, multiset
 from genomeframe.operators.curation import distinct_sample_runs
 from genomeframe.operators.joins import sample_wide_table
 from genomeframe.operators.reports import species_counts_from_sources
+from genomeframe.sinks.buckets import BUCKET, bucket_of, kept_in_buckets
 from genomeframe.sinks.warehouse import Warehouse
 from genomeframe.sources.schemas import SCHEMAS
 from genomeframe.streaming import warehouse as streams
@@ -53,6 +54,17 @@ def test_repeated_batch_adds_nothing(spark, scratch):
     assert warehouse.read("numbers").count() == 12
 
 
+def test_a_filter_on_buckets_reads_only_their_files(spark):
+    rows = spark.createDataFrame([(f"S{i}", i) for i in range(500)] + [(None, -1)],
+                                 "sample_accession string, n int")
+    stored = kept_in_buckets(rows, "sample_accession", 16)
+    own = stored.where(stored[BUCKET] == bucket_of("sample_accession", 16))
+    assert multiset(own.drop(BUCKET).collect()) == multiset(rows.collect())
+    plan = stored.where(stored[BUCKET].isin([3]))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(__bucket" in plan
+    assert kept_in_buckets(rows.limit(0), "sample_accession").count() == 0
+
+
 def test_species_counts_stream_does_not_double_count(spark, scratch):
     sources = make_sources(spark)
     static = {n: sources[n] for n in ("assembly_stats", "checkm2", "run", "sylph")}
