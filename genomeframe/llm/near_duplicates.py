@@ -97,12 +97,13 @@ def band_parts(band: int, percent: int) -> int:
 
 
 def part_keys(counts: np.ndarray, hashes: np.ndarray, percent: int
-              ) -> tuple[np.ndarray, np.ndarray]:
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Set number and key of every part of every set, in the set's own size band
-    and in the next one where a linked set may lie there."""
+    and in the next one where a linked set may lie there. Last, how many parts of
+    the band the set can do without: it agrees with every linked set on more."""
     own = np.array([band_of(n) if n else -1 for n in counts])
     reach = np.array([band_of(n * 100 // percent) if n else -1 for n in counts])
-    sets, keys = [], []
+    sets, keys, spares = [], [], []
     for band, member in ((own, counts > 0), (reach, (reach > own) & (counts > 0))):
         chosen = np.flatnonzero(member)
         if not len(chosen):
@@ -120,15 +121,18 @@ def part_keys(counts: np.ndarray, hashes: np.ndarray, percent: int
         sets.append(owner[first])
         keys.append(mix(np.add.reduceat(mix(values), first) + mix(place)))
         filled = np.bincount(owner[first], minlength=len(counts))
+        spare = np.maximum(filled - most_different(counts, percent) - 1, 0)
+        spares.append(spare[owner[first]])
         # Such a set may agree with a linked one on empty parts alone.
         for own_set in np.flatnonzero(member & (filled <= most_different(counts, percent))):
             used = part[first][owner[first] == own_set]
             empty = np.setdiff1d(np.arange(parts[own_set], dtype=np.uint64), used)
             sets.append(np.full(len(empty), own_set))
             keys.append(mix(mix((np.uint64(band[own_set]) << np.uint64(32)) | empty)))
+            spares.append(np.zeros(len(empty), np.int64))
     if not sets:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(sets), np.concatenate(keys).view(np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(sets), np.concatenate(keys).view(np.int64), np.concatenate(spares)
 
 
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int
@@ -198,7 +202,12 @@ def tied_sets(ids: np.ndarray, signatures: list[np.ndarray], percent: int) -> li
 
 
 def _tiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``node, root``: sets that may link, by the tile they belong to."""
+    """``node, root``: sets that may link, by the tile they belong to.
+
+    Common passages make unrelated sets agree on parts. So each set leaves out the parts
+    that most sets have, as many as it can do without. Of all parts on which two linked
+    sets agree, both keep at least the one that the fewest sets have.
+    """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, counts, hashes in shingles(batch.column("text"), n):
@@ -207,13 +216,20 @@ def _tiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 once = np.zeros(len(counts), bool)
                 once[np.unique(ids, return_index=True)[1]] = True
                 hashes = hashes[np.repeat(once, counts)]
-                own, key = part_keys(counts[once], hashes, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[once][own])],
-                                                 names=["key", "id"])
-
-    least = F.min("id").over(Window.partitionBy("key").orderBy("id"))
-    return components(documents.select("text").mapInArrow(keys, "key bigint, id bigint")
-                      .select(least.alias("a"), F.col("id").alias("b")))
+                own, key, spare = part_keys(counts[once], hashes, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(ids[once][own]), pa.array(spare, pa.int32())],
+                    names=["key", "id", "spare"])
+
+    same = Window.partitionBy("key")
+    shared = kept(documents.select("text").mapInArrow(keys, "key bigint, id bigint, spare int")
+                  .select("*", F.count(F.lit(1)).over(same).alias("times"),
+                          F.min("id").over(same).alias("least"), F.max("id").over(same).alias("most"))
+                  .where("least != most").select("key", "id", "spare", "times").distinct())
+    # Where a set can do without as many parts in both of its bands, they count as one.
+    place = F.row_number().over(Window.partitionBy("id", "spare").orderBy(F.desc("times"), "key"))
+    left = shared.withColumn("place", place).where("place > spare")
+    return components(left.select(F.min("id").over(same.orderBy("id")).alias("a"), F.col("id").alias("b")))
 
 
 def _places(members: DataFrame, percent: int, chunk: int) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from genomeframe.llm.near_duplicates import (find_groups, keep_one_of_each, signature,
+from genomeframe.llm.near_duplicates import (_tiles, find_groups, keep_one_of_each, signature,
                                              tied_sets)
 from genomeframe.operators.components import components
 
@@ -50,6 +50,14 @@ def test_groups_match_all_pairs(spark, n, percent, chunk):
     assert got == expected(ROWS, n, percent)
 
 
+def test_a_common_passage_ties_no_sets(spark):
+    # Texts made up for the test: a passage that all share, then words of their own.
+    passage = " ".join(f"common{i}" for i in range(30))
+    texts = [(f"{passage} " + " ".join(f"own{n}x{i}" for i in range(114)),) for n in range(50)]
+    docs = spark.createDataFrame(texts + [(texts[0][0] + " more",)], "text string")
+    assert _tiles(docs, 5, 80).count() == 2
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(
         [(None, "a b c", 7), (2, "A b c", 6), (1, "a b c", 5), (1, "a b c", 5), (3, None, 8),
