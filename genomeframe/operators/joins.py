@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genomeframe.functions.columns import col, require_column
-from genomeframe.session import run_dir
+from genomeframe.session import kept
 from genomeframe.sources.schemas import KEY
 
 # Buckets for each partition's worth of rows, so that hashing spreads them evenly.
@@ -111,9 +111,8 @@ def heavy_keys(frames: Sequence[DataFrame], on: str = KEY) -> DataFrame:
         wanted = F.ceil(F.col("share") * BUCKETS_PER_PARTITION / reduce(mul, first))
         return F.greatest(F.least(wanted, rows[n]), F.lit(1)).cast("bigint").alias(f"parts_{n}")
 
-    path = run_dir(spark, "heavy_keys")
-    heavy.select(_HEAVY, *rows, *[parts(n) for n in numbers]).coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
+    # One file for the few heavy keys; the shuffle before it leaves the counting to all tasks.
+    return kept(heavy.select(_HEAVY, *rows, *[parts(n) for n in numbers]).repartition(1))
 
 
 def _spread(side: DataFrame, number: int, heavy: DataFrame, frames: int) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -147,3 +149,20 @@ def test_join_of_an_empty_left_table(spark):
     left = spark.createDataFrame([], "sample_accession string, a int")
     right = spark.createDataFrame([("K", "x")], "sample_accession string, b string")
     assert left_join_suffixed(left, right).collect() == []
+
+
+def test_heavy_keys_are_counted_by_all_tasks(spark):
+    frames = [spark.range(0, 300, 1, 3).select((F.col("id") % 7).cast("string").alias("sample_accession"))] * 2
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.sparkContext.setJobGroup("heavy keys", "counting keys")
+    try:
+        heavy_keys(frames)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    while tracker.getActiveJobsIds():
+        time.sleep(0.1)
+    storing = tracker.getJobInfo(max(tracker.getJobIdsForGroup("heavy keys")))
+    assert partitions in [tracker.getStageInfo(stage).numTasks for stage in storing.stageIds]
