@@ -15,6 +15,7 @@ not shuffle again.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,17 +75,17 @@ def orphan_source_rows(sources: Mapping[str, DataFrame], key: str = KEY,
     Matching is the join's: exact, NULL equal to NULL. One row per table and
     orphaned key with the number of rows it holds.
     """
-    left_keys = rows_per_key(sources[left], "left_rows", key).select(*_JOIN_KEYS)
-    parts = []
-    for name, df in sources.items():
-        if name == left:
-            continue
-        orphans = rows_per_key(df, "rows", key).join(left_keys, _JOIN_KEYS, "left_anti")
-        parts.append(orphans.select(F.lit(name).alias("table_name"), _original_key(key), "rows"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    names = [left, *[name for name in sources if name != left]]
+    keys = reduce(DataFrame.unionAll, [
+        sources[name].select(col(require_column(sources[name], key)).alias(key), F.lit(n).alias("table"))
+        for n, name in enumerate(names)])
+    # All tables are counted together: a task holds each key once, and nothing is joined.
+    counts = keys.groupBy(key).agg(
+        *[F.count_if(F.col("table") == n).alias(f"rows_{n}") for n in range(len(names))])
+    rows = F.inline(F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(f"rows_{n}").alias("rows"))
+                              for n, name in enumerate(names) if n]))
+    return (counts.where("rows_0 = 0").select(key, rows).where("rows > 0")
+            .select("table_name", key, "rows"))
 
 
 # Count columns of the fan-out report, per table.

@@ -48,3 +48,9 @@ def test_hot_join_keys_lists_the_largest_first(spark):
     sylph = [(r.sample_accession, r.rows) for r in rows if r.table_name == "sylph"]
     assert sorted(sylph, key=lambda r: -r[1]) == [("SAMN2", 3), ("SAMN1", 2)]
     assert all(len([r for r in rows if r.table_name == t]) <= 2 for t in SOURCES)
+
+
+def test_orphans_take_one_shuffle_and_no_join(spark, capsys):
+    orphan_source_rows(make_sources(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Exchange") == 1
