@@ -35,6 +35,9 @@ LEAST_GAIN = 2e-3
 END = np.uint64(1)
 # Distinct values that a task counts before it passes them on.
 COUNTED_TOGETHER = 1 << 21
+# Words, and neighbours of these, that a task works on at a time: tables of up to 20 MB.
+WORDS_TOGETHER = 256
+NEIGHBOURS_TOGETHER = 1 << 19
 
 
 def tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -123,6 +126,21 @@ def _neighbours(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 .agg(F.collect_list(F.struct("side.other", "times")).alias("others")))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of ``_neighbours`` in slices of bounded size, however frequent they are.
+
+    Only a single word may have more neighbours than that.
+    """
+    for batch in batches:
+        ends = batch.column("others").offsets.to_numpy()
+        start = 0
+        while start < batch.num_rows:
+            fits = int(np.searchsorted(ends, ends[start] + NEIGHBOURS_TOGETHER, side="right")) - 1
+            stop = min(max(fits, start + 1), start + WORDS_TOGETHER, batch.num_rows)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _histograms(batch: pa.RecordBatch, classes: np.ndarray, count: int
                 ) -> tuple[np.ndarray, np.ndarray]:
     """Words of a batch and, for each, how often every class stands before and after it."""
@@ -139,7 +157,7 @@ def class_pairs(neighbours: DataFrame, classes: np.ndarray, count: int) -> np.nd
     """How often each class (column) follows each class (row)."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((count, count))
-        for batch in batches:
+        for batch in _slices(batches):
             word, near = _histograms(batch, classes, count)
             np.add.at(total, classes[word], near[:, 1])
         full = np.flatnonzero(total)
@@ -199,7 +217,7 @@ def cluster(neighbours: DataFrame, vocabulary: Vocabulary, free: int
         moving = ~fixed & (random.random(len(fixed)) < 0.7)
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _slices(batches):
                 batch = batch.filter(pa.array(moving[batch.column("word").to_numpy()]))
                 word, better = best_classes(batch, classes, pairs, free)
                 yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(better)],

@@ -3,12 +3,14 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from genomeframe.llm.class_model import score_texts
+from genomeframe.llm.class_model import NEIGHBOURS_TOGETHER, _slices, best_classes, score_texts
 
 SCHEMA = "doc_id bigint, text string, score string"
 
@@ -72,3 +74,25 @@ def test_empty_tables(spark):
     assert score_texts(table.where("false"), F.lit(True)).count() == 0
     rows = score_texts(table, F.lit(True)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(1, 3, 0, 0), (2, 1, 0, 0)}
+
+
+def test_memory_of_choosing_classes_is_bounded():
+    """Frequent words stand beside all classes, and some have very many neighbours."""
+    rng = np.random.default_rng(5)
+    classes = np.arange(4000) % 64
+    sizes = np.full(3000, 300)
+    sizes[[5, 6, 2000]] = NEIGHBOURS_TOGETHER // 2, NEIGHBOURS_TOGETHER + 1, NEIGHBOURS_TOGETHER // 2
+    others = pa.ListArray.from_arrays(
+        pa.array(np.insert(np.cumsum(sizes), 0, 0), pa.int32()),
+        pa.StructArray.from_arrays([pa.array(rng.integers(0, 8000, sizes.sum())),
+                                    pa.array(np.ones(sizes.sum(), np.int64))], names=["other", "times"]))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(3000, dtype=np.int32)), others],
+                                       names=["word", "others"])
+    pairs = rng.integers(1, 10**6, (64, 64)).astype(float)
+    tracemalloc.start()
+    found = [best_classes(part, classes, pairs, 64) for part in _slices([batch])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    whole = best_classes(batch, classes, pairs, 64)
+    assert all(np.array_equal(np.concatenate(part), all_) for part, all_ in zip(zip(*found), whole))
