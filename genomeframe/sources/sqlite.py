@@ -132,10 +132,13 @@ class SQLiteReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         if self.row_number is None:
             return [RowidRange(None, None)]
+        table = _ident(self.table)
         with _connect(self.path) as connection:
             try:
+                # Asked for both at once, SQLite reads the whole table; each alone it looks up.
                 low, high = connection.execute(
-                    f"SELECT min({self.row_number}), max({self.row_number}) FROM {_ident(self.table)}").fetchone()
+                    f"SELECT (SELECT min({self.row_number}) FROM {table}), "
+                    f"(SELECT max({self.row_number}) FROM {table})").fetchone()
             except sqlite3.OperationalError:
                 return [RowidRange(None, None)]
         if low is None:
